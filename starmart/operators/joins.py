@@ -1,0 +1,20 @@
+"""Joins against dimension tables with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it holds at most this many rows.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` is proven small by counting it, else ``df`` unchanged.
+
+    Counting a stored Parquet table reads only file footers.  Above the bound
+    the join falls back to a shuffle join, which adaptive execution may still
+    turn into a broadcast from runtime sizes, and whose skewed partitions it
+    splits.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
