@@ -24,10 +24,19 @@ def parse_timestamp(col: Column | str) -> Column:
     return F.when(text.rlike(ISO_LAYOUT), text.try_cast("timestamp_ntz"))
 
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_EPOCH_DAY = "DATE'1970-01-01'"
 
 
 def epoch_micros(col: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, independent of any time zone."""
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, whatever the session time zone.
+
+    Built from the calendar day and the time-of-day fields, which a
+    ``timestamp_ntz`` holds without any zone, so wall-clock gaps are exact
+    even across daylight-saving changes.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), c)
+    days = F.datediff(c.cast("date"), F.expr(_EPOCH_DAY)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (days * F.lit(86_400_000_000) + F.hour(c).cast("long") * F.lit(3_600_000_000)
+            + F.minute(c).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
