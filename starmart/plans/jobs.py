@@ -15,7 +15,7 @@ from starmart.functions.hashing import seeded_key
 from starmart.functions.scoring import severity_score
 from starmart.functions.timestamps import parse_timestamp
 from starmart.operators.keys import lookup_key
-from starmart.plans import audits, dimensions, fact, reports, staging
+from starmart.plans import audits, dimensions, fact, incremental, reports, staging
 from starmart.plans.refresh import RefreshOutput, warehouse_refresh as run_refresh
 from starmart.plans.store import Warehouse
 from starmart.session import fresh_dir
@@ -299,3 +299,9 @@ approx_distinct_locations_by_month = _report("approx_distinct_locations_by_month
 
 def approx_match_gap_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_match_gap_quantiles(_attached(spark, source_dir))
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Build from the rows landed before ``cutoff``, merge the later ones, return the fact."""
+    tables = incremental.incremental_refresh(spark, read_sources(spark, source_dir), new_warehouse(spark), cutoff)
+    return tables["Fact_Accidents"]

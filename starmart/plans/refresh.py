@@ -26,7 +26,8 @@ class RefreshOutput:
 def warehouse_refresh(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Warehouse,
                       policy: fact.KeyPolicy = fact.KeyPolicy(),
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                      on_written: Callable[[str], None] | None = None) -> RefreshOutput:
+                      on_written: Callable[[str], None] | None = None,
+                      keep_state: bool = False) -> RefreshOutput:
     """Rebuild every warehouse table from the three sheet tables and publish them together.
 
     Steps: parse both time columns; merge repeated accident reports; write
@@ -35,7 +36,8 @@ def warehouse_refresh(spark: SparkSession, sources: dict[str, DataFrame], wareho
     commit all of them in one manifest.  Staged intermediates are written into
     the run's own folder, which cuts the lineage the later steps recompute
     after a lost executor.  ``on_written`` is called with each table name once
-    it is stored.
+    it is stored.  With ``keep_state`` the state tables that later
+    incremental merges start from are published too.
     """
     notify = on_written or (lambda name: None)
     run = warehouse.begin()
@@ -63,6 +65,9 @@ def warehouse_refresh(spark: SparkSession, sources: dict[str, DataFrame], wareho
     store("rejected_accidents", staging.rejected_accidents(merged))
     store("imputed_conditions", audits.imputed_conditions(keyed))
 
+    if keep_state:
+        from starmart.plans.incremental import write_state
+        write_state(run, parsed, readings)
     manifest = run.commit()
     tables = {name: warehouse.table(name, manifest) for name in manifest}
     return RefreshOutput(manifest, tables, audits.table_row_counts(tables))

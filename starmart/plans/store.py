@@ -80,13 +80,20 @@ class Warehouse:
         self._fs = _FileSystem(spark, self.root)
 
     # -- reading -----------------------------------------------------------
-    def manifest(self) -> dict[str, str]:
-        """Table name -> folder of the newest published version; empty before the first publish."""
+    def _latest(self) -> dict:
         names = sorted(n for n in self._fs.list_names(f"{self.root}/{COMMITS}")
                        if n.endswith(".json"))
         if not names:
-            return {}
-        return json.loads(self._fs.read_text(f"{self.root}/{COMMITS}/{names[-1]}"))["tables"]
+            return {"tables": {}, "meta": {}}
+        return json.loads(self._fs.read_text(f"{self.root}/{COMMITS}/{names[-1]}"))
+
+    def manifest(self) -> dict[str, str]:
+        """Table name -> folder of the newest published version; empty before the first publish."""
+        return self._latest()["tables"]
+
+    def meta(self) -> dict:
+        """Free-form facts recorded with the newest version, such as the last applied batch."""
+        return self._latest().get("meta", {})
 
     def tables(self) -> list[str]:
         return sorted(self.manifest())
@@ -130,7 +137,7 @@ class Run:
         df.write.mode("overwrite").parquet(path)
         return self.warehouse.spark.read.parquet(path)
 
-    def commit(self, carry_over: bool = False) -> dict[str, str]:
+    def commit(self, carry_over: bool = False, meta: dict | None = None) -> dict[str, str]:
         """Publish every table written by this run in one manifest.
 
         With ``carry_over`` the tables of the current version that this run did
@@ -138,6 +145,6 @@ class Run:
         """
         tables = dict(self.warehouse.manifest()) if carry_over else {}
         tables.update(self.written)
-        body = json.dumps({"run": self.run_id, "tables": tables}, sort_keys=True)
+        body = json.dumps({"run": self.run_id, "tables": tables, "meta": meta or {}}, sort_keys=True)
         self.warehouse._fs.write_new(f"{self.warehouse.root}/{COMMITS}/{self.run_id}.json", body)
         return tables
