@@ -55,8 +55,12 @@ def reading_state(parsed_readings: DataFrame) -> DataFrame:
             .select("Location", "RecordedAt", F.col("_m.o").alias(staging.ORDER), F.col("_m.ConditionID")))
 
 
-def write_state(run: Run, parsed_accidents: DataFrame, parsed_readings: DataFrame) -> None:
+def write_state(run: Run, parsed_accidents: DataFrame, parsed_readings: DataFrame,
+                fact_path: str, dim_date: DataFrame) -> None:
+    """Write the tables later merges start from, including the maintained daily counts."""
     run.write(ACCIDENT_STATE, accident_state(parsed_accidents))
+    facts = run.warehouse.spark.read.parquet(fact_path)
+    run.write("daily_counts", daily_counts(facts.join(small_side(dim_date.select("DateID", "Date")), "DateID")))
     run.write(READING_STATE, reading_state(parsed_readings))
     run.write(PLACE_STATE, parsed_readings.select("Location").distinct())
 
@@ -69,6 +73,13 @@ def _extend(existing: DataFrame, members: DataFrame, value: str, dim_value: str,
     return first_seen_keys(fresh, value, staging.ORDER, key, start=top + 1)
 
 
+def daily_counts(facts_with_dates: DataFrame) -> DataFrame:
+    """Facts and severe facts per calendar ``Date``."""
+    return (facts_with_dates.groupBy("Date")
+            .agg(F.count(F.lit(1)).alias("Accidents"),
+                 F.count(F.when(F.col("SeverityScore") == 3, 1)).alias("SevereAccidents")))
+
+
 def apply_increment(spark: SparkSession, warehouse: Warehouse, sources: dict[str, DataFrame],
                     policy: fact.KeyPolicy = fact.KeyPolicy(), meta: dict | None = None) -> dict[str, DataFrame]:
     """Merge the rows of ``sources`` into the published warehouse and publish the result.
@@ -116,6 +127,14 @@ def apply_increment(spark: SparkSession, warehouse: Warehouse, sources: dict[str
         sources["road_conditions"].select("Location")).distinct())
     run.write("unmatched_locations", t["unmatched_locations"].unionByName(
         sources["accidents"].select("Location")).subtract(places))
+    if "daily_counts" in t:
+        old_days = (t["Fact_Accidents"].join(affected, "AccidentID", "left_semi")
+                    .join(t["Dim_Date"].select("DateID", "Date"), "DateID").select("Date"))
+        touched = old_days.unionByName(keyed.select("Date")).distinct()
+        fact_now = warehouse.spark.read.parquet(run.written["Fact_Accidents"])
+        recount = daily_counts(fact_now.join(small_side(dim_date.select("DateID", "Date")), "DateID")
+                               .join(touched, "Date", "left_semi"))
+        run.write("daily_counts", t["daily_counts"].join(touched, "Date", "left_anti").unionByName(recount))
     manifest = run.commit(carry_over=True, meta=meta)
     return {name: warehouse.table(name, manifest) for name in manifest}
 

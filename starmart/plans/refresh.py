@@ -27,7 +27,7 @@ def warehouse_refresh(spark: SparkSession, sources: dict[str, DataFrame], wareho
                       policy: fact.KeyPolicy = fact.KeyPolicy(),
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                       on_written: Callable[[str], None] | None = None,
-                      keep_state: bool = False) -> RefreshOutput:
+                      keep_state: bool = False, meta: dict | None = None) -> RefreshOutput:
     """Rebuild every warehouse table from the three sheet tables and publish them together.
 
     Steps: parse both time columns; merge repeated accident reports; write
@@ -67,7 +67,7 @@ def warehouse_refresh(spark: SparkSession, sources: dict[str, DataFrame], wareho
 
     if keep_state:
         from starmart.plans.incremental import write_state
-        write_state(run, parsed, readings)
-    manifest = run.commit()
+        write_state(run, parsed, readings, run.written["Fact_Accidents"], dim_date)
+    manifest = run.commit(meta=meta)
     tables = {name: warehouse.table(name, manifest) for name in manifest}
     return RefreshOutput(manifest, tables, audits.table_row_counts(tables))
