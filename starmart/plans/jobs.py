@@ -15,7 +15,7 @@ from starmart.functions.hashing import seeded_key
 from starmart.functions.scoring import severity_score
 from starmart.functions.timestamps import parse_timestamp
 from starmart.operators.keys import lookup_key
-from starmart.plans import audits, dimensions, fact, incremental, reports, staging
+from starmart.plans import audits, dimensions, fact, incremental, model, reports, staging
 from starmart.plans.refresh import RefreshOutput, warehouse_refresh as run_refresh
 from starmart.plans.store import Warehouse
 from starmart.session import fresh_dir
@@ -49,10 +49,7 @@ def _attached(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _publish_one(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    warehouse = new_warehouse(spark)
-    run = warehouse.begin()
-    run.write(name, df)
-    return warehouse.table(name, run.commit(carry_over=True))
+    return new_warehouse(spark).replace(name, df)
 
 
 # -- staging and matching ---------------------------------------------------------------
@@ -305,3 +302,8 @@ def incremental_refresh(spark: SparkSession, source_dir: str, cutoff: str = "202
     """Build from the rows landed before ``cutoff``, merge the later ones, return the fact."""
     tables = incremental.incremental_refresh(spark, read_sources(spark, source_dir), new_warehouse(spark), cutoff)
     return tables["Fact_Accidents"]
+
+
+def severity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out accuracy of the severity model trained on the refreshed warehouse."""
+    return model.evaluate(refreshed(spark, source_dir).tables)

@@ -108,6 +108,12 @@ class Warehouse:
     def begin(self) -> "Run":
         return Run(self, new_run_id())
 
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as table ``name``, replacing its rows and schema; other tables stay as they are."""
+        run = self.begin()
+        run.write(name, df)
+        return self.table(name, run.commit(carry_over=True))
+
 
 class Run:
     """One publishing attempt: writes tables privately, then commits them together."""
