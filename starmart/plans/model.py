@@ -40,7 +40,7 @@ def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.where(~held), df.where(held)
 
 
-def train(rows: DataFrame, num_features: int = 1 << 18, reg: float = 0.01, iters: int = 50) -> PipelineModel:
+def train(rows: DataFrame, num_features: int = 1 << 18, reg: float = 0.3, iters: int = 50) -> PipelineModel:
     filled = rows.fillna("none", subset=FEATURES)
     pipeline = Pipeline(stages=[
         FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=num_features),
