@@ -69,10 +69,8 @@ def nearest_in_time(probes: DataFrame, events: DataFrame, by: str, probe_time: s
                        F.last("_hi", ignorenulls=True).over(earlier).alias("_prev"),
                        F.last("_lo", ignorenulls=True).over(later).alias("_next"))
                .where("_probe"))
-    carried = (borders.where(F.col("_prev").isNotNull())
-               .select("_by", "_b", F.col("_prev").alias("_p"))
-               .unionByName(borders.where(F.col("_next").isNotNull())
-                            .select("_by", "_b", F.col("_next").alias("_p"))))
+    carried = (borders.select("_by", "_b", F.explode(F.array("_prev", "_next")).alias("_p"))
+               .where(F.col("_p").isNotNull()))
 
     rows = (ev.select("_by", "_b", "_us", F.lit(0).alias("_k"), point.alias("_p"))
             .unionByName(carried.select("_by", "_b", F.col("_p._us").alias("_us"),
