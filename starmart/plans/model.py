@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +42,25 @@ def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.where(~held), df.where(held)
 
 
-def train(rows: DataFrame, num_features: int = 1 << 18, reg: float = 0.3, iters: int = 50) -> PipelineModel:
+REG_GRID = [0.01, 0.1, 0.3, 1.0, 3.0]
+
+
+def train(rows: DataFrame, num_features: int = 1 << 18, reg_grid: list[float] | None = None,
+          iters: int = 50, seed: int = 42) -> PipelineModel:
+    """Fit the hashed-feature logistic regression, choosing its regularisation on a validation split.
+
+    The grid reaches strengths at which the model falls back to the class
+    frequencies, so a situation that does not help prediction cannot make the
+    chosen model worse than always predicting the most frequent score.
+    """
     filled = rows.fillna("none", subset=FEATURES)
-    pipeline = Pipeline(stages=[
-        FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=num_features),
-        LogisticRegression(family="multinomial", regParam=reg, maxIter=iters),
-    ])
-    return pipeline.fit(filled)
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=num_features)
+    lr = LogisticRegression(family="multinomial", maxIter=iters)
+    grid = ParamGridBuilder().addGrid(lr.regParam, reg_grid or REG_GRID).build()
+    search = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.75, seed=seed,
+                                  evaluator=MulticlassClassificationEvaluator(metricName="accuracy"))
+    chosen = Pipeline(stages=[hasher, search]).fit(filled)
+    return PipelineModel(stages=[chosen.stages[0], chosen.stages[1].bestModel])
 
 
 def evaluate(tables: dict[str, DataFrame]) -> DataFrame:
