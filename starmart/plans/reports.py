@@ -179,13 +179,18 @@ def location_monthly_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def accident_star_view(tables: dict[str, DataFrame]) -> DataFrame:
-    """Each fact with the attributes of its four dimensions (left joins; repeated keys multiply)."""
+    """Each fact with the attributes of its four dimensions (left joins; repeated keys multiply).
+
+    Every dimension is broadcast when its counted size allows; above the bound
+    the join shuffles and adaptive execution splits the partitions of hot keys
+    (the ring road's location, the 200 synthetic vehicle keys).
+    """
     fact, locations, vehicles, conditions, dates = _tables(tables)
     return (fact
             .join(small_side(dates.select("DateID", "Date", "Year", "Month")), "DateID", "left")
-            .join(locations, "LocationID", "left")
-            .join(vehicles, "VehicleID", "left")
-            .join(conditions, F.col("RoadConditionID") == F.col("ConditionID"), "left")
+            .join(small_side(locations), "LocationID", "left")
+            .join(small_side(vehicles), "VehicleID", "left")
+            .join(small_side(conditions), F.col("RoadConditionID") == F.col("ConditionID"), "left")
             .select("AccidentID", "Date", "Year", "Month", "LocationName", "VehicleType",
                     "Surface", "Visibility", "VehiclesInvolved", "SeverityScore"))
 

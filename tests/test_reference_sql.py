@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import audits, fact, reports, staging
+from starmart.plans import audits, fact, incremental, reports, staging
 from starmart.plans.jobs import snapshots
 from starmart.plans.refresh import warehouse_refresh
 from starmart.plans.sql import available, reference_sql
@@ -83,6 +83,8 @@ def jobs_under_test(spark, b):
         "manifest_reconciliation": lambda: audits.manifest_reconciliation(b.manifest, s),
         "source_contract": lambda: audits.missing_sheets(b.manifest),
         "sheet_schema_check": lambda: audits.missing_columns(b.manifest),
+        "incremental_refresh": lambda: incremental.incremental_refresh(
+            spark, b.sources, Warehouse(spark, fresh_dir(spark, "sqltest-inc")))["Fact_Accidents"],
         "unmatched_dates": lambda: audits.unmatched_dates(
             b.merged, audits.stale_date_dimension(t["Dim_Date"])),
         **{name: (lambda fn=getattr(reports, name): fn(t)) for name in [
