@@ -108,6 +108,21 @@ class Warehouse:
     def begin(self) -> "Run":
         return Run(self, new_run_id())
 
+    def declare(self, declared: dict) -> dict[str, str]:
+        """Publish an empty table with its declared schema for every name not yet published.
+
+        ``declared`` maps table names to ``StructType``s; tables already
+        published are left as they are.
+        """
+        current = self.manifest()
+        missing = {name: schema for name, schema in declared.items() if name not in current}
+        if not missing:
+            return current
+        run = self.begin()
+        for name, schema in missing.items():
+            run.write(name, self.spark.createDataFrame([], schema))
+        return run.commit(carry_over=True)
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as table ``name``, replacing its rows and schema; other tables stay as they are."""
         run = self.begin()

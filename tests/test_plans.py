@@ -26,11 +26,22 @@ def test_fact_plan_has_no_pairwise_join_and_no_python(spark, sources):
         assert banned not in text
 
 
-def test_report_scan_reads_only_needed_columns(spark, sources):
-    fact_df = spark.createDataFrame([], "AccidentID long, DateID long, LocationID long, VehicleID long, "
-                                        "RoadConditionID long, VehiclesInvolved long, SeverityScore int")
-    accidents = sources["accidents"]
-    text = accidents.select("AccidentID").where("AccidentID > 5")._jdf.queryExecution().executedPlan().toString()
+def test_scans_prune_columns_and_push_filters(spark, sources):
+    text = plan_text(sources["accidents"].select("AccidentID").where("AccidentID > 5"))
     assert "PushedFilters: [IsNotNull(AccidentID), GreaterThan(AccidentID,5)]" in text
     assert "ReadSchema: struct<AccidentID:bigint>" in text
-    assert reports.SEVERE == 3 and fact_df.count() == 0
+
+
+def test_report_aggregates_the_fact_before_the_dimension_join(spark, sources):
+    parsed = staging.parse_accidents(sources["accidents"])
+    merged = staging.merge_accidents(parsed)
+    dim_location = dimensions.dim_location(parsed)
+    dim_date = dimensions.dim_date(parsed)
+    keyed = fact.keyed_accidents(staging.loadable_accidents(merged),
+                                 staging.parse_readings(sources["road_conditions"]), dim_location, dim_date)
+    tables = {"Fact_Accidents": fact.fact_accidents(keyed), "Dim_Location": dim_location,
+              "Dim_Vehicle": dimensions.dim_vehicle(sources["vehicles"]),
+              "Dim_RoadCondition": dimensions.dim_road_condition(sources["road_conditions"]),
+              "Dim_Date": dim_date}
+    text = plan_text(reports.vehicles_by_location(tables))
+    assert "partial_sum(VehiclesInvolved" in text
