@@ -12,7 +12,8 @@ A merge recomputes only the affected accidents: those with rows in the new
 batch and those at a location that received new readings.  Existing location
 and date members keep their keys; new members are numbered after the current
 maximum in first-seen order among the new rows.  Vehicle and road-condition
-rows are appended.
+rows are appended.  Tables that only grow (the four dimensions and the set of
+reading locations) take each batch as a new part instead of being rewritten.
 """
 
 from __future__ import annotations
@@ -94,13 +95,12 @@ def apply_increment(spark: SparkSession, warehouse: Warehouse, sources: dict[str
 
     new_locations = _extend(t["Dim_Location"], parsed.select("Location", staging.ORDER), "Location",
                             "LocationName", "LocationID")
-    dim_location = run.write("Dim_Location", t["Dim_Location"].unionByName(
-        new_locations.select("LocationID", F.col("Location").alias("LocationName"))))
+    dim_location = run.append("Dim_Location", new_locations.select(
+        "LocationID", F.col("Location").alias("LocationName")))
     new_dates = _extend(t["Dim_Date"], dimensions.date_members(parsed), "Date", "Date", "DateID")
-    dim_date = run.write("Dim_Date", t["Dim_Date"].unionByName(dimensions.with_date_parts(new_dates)))
-    run.write("Dim_Vehicle", t["Dim_Vehicle"].unionByName(dimensions.dim_vehicle(sources["vehicles"])))
-    run.write("Dim_RoadCondition", t["Dim_RoadCondition"].unionByName(
-        dimensions.dim_road_condition(sources["road_conditions"])))
+    dim_date = run.append("Dim_Date", dimensions.with_date_parts(new_dates))
+    run.append("Dim_Vehicle", dimensions.dim_vehicle(sources["vehicles"]))
+    run.append("Dim_RoadCondition", dimensions.dim_road_condition(sources["road_conditions"]))
 
     state = run.write(ACCIDENT_STATE, combine_accident_state(t[ACCIDENT_STATE], accident_state(parsed)))
     new_readings = reading_state(readings)
@@ -123,8 +123,7 @@ def apply_increment(spark: SparkSession, warehouse: Warehouse, sources: dict[str
     replace("Fact_Accidents", fact.fact_accidents(keyed))
     replace("rejected_accidents", staging.rejected_accidents(changed))
     replace("imputed_conditions", audits.imputed_conditions(keyed))
-    places = run.write(PLACE_STATE, t[PLACE_STATE].unionByName(
-        sources["road_conditions"].select("Location")).distinct())
+    places = run.append(PLACE_STATE, sources["road_conditions"].select("Location").distinct())
     run.write("unmatched_locations", t["unmatched_locations"].unionByName(
         sources["accidents"].select("Location")).subtract(places))
     if "daily_counts" in t:

@@ -87,8 +87,8 @@ class Warehouse:
             return {"tables": {}, "meta": {}}
         return json.loads(self._fs.read_text(f"{self.root}/{COMMITS}/{names[-1]}"))
 
-    def manifest(self) -> dict[str, str]:
-        """Table name -> folder of the newest published version; empty before the first publish."""
+    def manifest(self) -> dict[str, str | list[str]]:
+        """Table name -> folder (or list of part folders) of the newest version; empty before any publish."""
         return self._latest()["tables"]
 
     def meta(self) -> dict:
@@ -98,11 +98,11 @@ class Warehouse:
     def tables(self) -> list[str]:
         return sorted(self.manifest())
 
-    def table(self, name: str, manifest: dict[str, str] | None = None) -> DataFrame:
+    def table(self, name: str, manifest: dict | None = None) -> DataFrame:
         found = (manifest if manifest is not None else self.manifest()).get(name)
         if found is None:
             raise KeyError(f"no published table {name!r} in {self.root}")
-        return self.spark.read.parquet(found)
+        return self.spark.read.parquet(*parts_of(found))
 
     # -- writing -----------------------------------------------------------
     def begin(self) -> "Run":
@@ -130,6 +130,15 @@ class Warehouse:
         return self.table(name, run.commit(carry_over=True))
 
 
+def parts_of(entry: str | list[str]) -> list[str]:
+    """Folders holding a table: one for a rewritten table, several for an appended one."""
+    return [entry] if isinstance(entry, str) else list(entry)
+
+
+# An appended table is rewritten as one part once it has this many.
+MAX_PARTS = 32
+
+
 class Run:
     """One publishing attempt: writes tables privately, then commits them together."""
 
@@ -152,13 +161,31 @@ class Run:
         self.written[name] = path
         return self.warehouse.spark.read.parquet(path)
 
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add the rows of ``df`` to table ``name`` as a new part; the earlier parts are not rewritten.
+
+        Returns the whole table (all parts) read back.  Past ``MAX_PARTS`` parts
+        the table is compacted into one part of this run.
+        """
+        current = self.written.get(name) or self.warehouse.manifest().get(name)
+        parts = parts_of(current) if current else []
+        path = self.path(name)
+        if len(parts) + 1 > MAX_PARTS:
+            whole = self.warehouse.spark.read.parquet(*parts).unionByName(df)
+            whole.write.mode("overwrite").parquet(path)
+            self.written[name] = [path]
+        else:
+            df.write.mode("overwrite").parquet(path)
+            self.written[name] = parts + [path]
+        return self.warehouse.spark.read.parquet(*self.written[name])
+
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate of this run, not published, and return it read back."""
         path = f"{self.warehouse.root}/{DATA}/{self.run_id}/_staged/{name}"
         df.write.mode("overwrite").parquet(path)
         return self.warehouse.spark.read.parquet(path)
 
-    def commit(self, carry_over: bool = False, meta: dict | None = None) -> dict[str, str]:
+    def commit(self, carry_over: bool = False, meta: dict | None = None) -> dict:
         """Publish every table written by this run in one manifest.
 
         With ``carry_over`` the tables of the current version that this run did

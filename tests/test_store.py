@@ -44,3 +44,19 @@ def test_missing_table_is_an_error(spark):
     wh = Warehouse(spark, fresh_dir(spark, "store"))
     with pytest.raises(KeyError):
         wh.table("Nope")
+
+
+def test_appends_add_parts_and_compact(spark, monkeypatch):
+    from starmart.plans import store
+    monkeypatch.setattr(store, "MAX_PARTS", 3)
+    wh = Warehouse(spark, fresh_dir(spark, "store"))
+    run = wh.begin()
+    run.write("T", spark.range(2))
+    run.commit()
+    for i in range(4):
+        r = wh.begin()
+        r.append("T", spark.range(10 * (i + 1), 10 * (i + 1) + 2))
+        r.commit(carry_over=True)
+        entry = wh.manifest()["T"]
+        assert len(store.parts_of(entry)) <= 3
+    assert sorted(x.id for x in wh.table("T").collect()) == [0, 1, 10, 11, 20, 21, 30, 31, 40, 41]
