@@ -31,12 +31,10 @@ class MissingSheetsError(RuntimeError):
     """Raised when landed workbooks lack required sheets."""
 
 
-def require_sheets(manifest: DataFrame, required: list[str] | None = None) -> DataFrame:
-    """Return the missing-sheet list, raising :class:`MissingSheetsError` when it is not empty."""
-    missing = missing_sheets(manifest, required)
+def raise_if_missing(missing: DataFrame, where: str) -> None:
+    """Stop the load with :class:`MissingSheetsError` when the missing-sheet list has any row."""
     if missing.limit(1).count():
-        raise MissingSheetsError("landed workbooks lack required sheets; see the missing-sheet list")
-    return missing
+        raise MissingSheetsError(f"landed workbooks lack required sheets; see {where}")
 
 
 def missing_columns(manifest: DataFrame, required: dict[str, list[str]] | None = None) -> DataFrame:

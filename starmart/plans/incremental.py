@@ -25,13 +25,11 @@ from starmart.operators.joins import small_side
 from starmart.operators.keys import first_seen_keys
 from starmart.operators.merge import first_non_null_with_order
 from starmart.plans import audits, dimensions, fact, staging
-from starmart.plans.refresh import AUDIT_TABLES
 from starmart.plans.store import Run, Warehouse
 
 ACCIDENT_STATE = "_state_accidents"
 READING_STATE = "_state_readings"
 PLACE_STATE = "_state_reading_locations"
-DIMENSION_TABLES = ["Dim_Location", "Dim_Vehicle", "Dim_RoadCondition", "Dim_Date"]
 
 
 def accident_state(parsed: DataFrame) -> DataFrame:
@@ -149,5 +147,3 @@ def incremental_refresh(spark: SparkSession, sources: dict[str, DataFrame], ware
     warehouse_refresh(spark, before, warehouse, policy, keep_state=True)
     return apply_increment(spark, warehouse, after, policy)
 
-
-__all__ = ["apply_increment", "incremental_refresh", "AUDIT_TABLES", "DIMENSION_TABLES"]

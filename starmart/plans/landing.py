@@ -26,8 +26,7 @@ def land_workbooks(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
     audits.missing_columns(manifest).write.mode("overwrite").parquet(f"{out}/missing_columns")
     missing_path = f"{out}/missing_sheets"
     audits.missing_sheets(manifest).write.mode("overwrite").parquet(missing_path)
-    if spark.read.parquet(missing_path).limit(1).count():
-        raise audits.MissingSheetsError(f"workbooks lack required sheets; see {missing_path}")
+    audits.raise_if_missing(spark.read.parquet(missing_path), missing_path)
     staged = f"{out}/_staged/workbook_rows"
     workbooks.read_workbook_rows(spark, folder).write.mode("overwrite").parquet(staged)
     landed_at = manifest.groupBy(F.col("file_name").alias("src_file")).agg(F.max("landed_at").alias("landed_at"))

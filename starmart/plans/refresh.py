@@ -11,7 +11,6 @@ from starmart.operators.nearest import DEFAULT_BUCKET_SECONDS
 from starmart.plans import audits, dimensions, fact, staging
 from starmart.plans.store import Warehouse
 
-AUDIT_TABLES = ["unmatched_locations", "rejected_accidents", "imputed_conditions"]
 
 
 @dataclass

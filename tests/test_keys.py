@@ -2,7 +2,6 @@
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from starmart.operators import keys
 from starmart.operators.merge import first_non_null
@@ -55,4 +54,4 @@ def test_lookup_key_matches_null_to_null(spark):
     dim = spark.createDataFrame([(10, None), (11, "A")], "k long, name string")
     out = keys.lookup_key(df, dim, "v", "name", "k").orderBy("id")
     assert [r.k for r in out.collect()] == [10, 11]
-    assert "name" not in out.columns and F is not None
+    assert "name" not in out.columns
