@@ -12,7 +12,6 @@ from starmart.plans import audits, dimensions, fact, staging
 from starmart.plans.store import Warehouse
 
 
-
 @dataclass
 class RefreshOutput:
     """What a refresh published: the manifest and the tables read back from storage."""
