@@ -256,3 +256,19 @@ def load_reconciliation(accidents: DataFrame, rejected: DataFrame, keyed: DataFr
     return (as_rows(source, ["source_rows", "null_id_rows", "distinct_ids"])
             .unionByName(as_rows(skipped, ["rejected"]))
             .unionByName(as_rows(loaded, ["facts", "imputed", "matched"])))
+
+
+def condition_match_coverage(matched: DataFrame, within_seconds: int = 3600) -> DataFrame:
+    """Per street: loadable accidents, those matched to any reading, those matched within the window.
+
+    ``Coverage`` is the share matched within ``within_seconds``; a low share
+    means the street's road data is too sparse for the condition key to be
+    trusted.  A grouped count, reduced map-side, so the busiest street is not
+    one task.
+    """
+    close = F.col("GapMicros") <= F.lit(within_seconds * 1_000_000)
+    return (matched.groupBy("Location")
+            .agg(F.count(F.lit(1)).alias("Accidents"),
+                 F.count(F.when(F.col("Matched"), 1)).alias("Matched"),
+                 F.count(F.when(close, 1)).alias("WithinHour"))
+            .withColumn("Coverage", (F.col("WithinHour") / F.col("Accidents")).cast("double")))

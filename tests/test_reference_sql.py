@@ -78,6 +78,7 @@ def jobs_under_test(spark, b):
         "conflicting_duplicates": lambda: audits.conflicting_duplicates(b.parsed),
         "duplicate_source_rows": lambda: audits.duplicate_source_rows(s),
         "match_gap_profile": lambda: audits.match_gap_profile(spark, b.attached),
+        "condition_match_coverage": lambda: audits.condition_match_coverage(b.attached),
         "late_accident_reports": lambda: audits.late_accident_reports(b.parsed),
         "load_reconciliation": lambda: audits.load_reconciliation(s["accidents"], t["rejected_accidents"], keyed),
         "manifest_reconciliation": lambda: audits.manifest_reconciliation(b.manifest, s),
