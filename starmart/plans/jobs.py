@@ -290,6 +290,7 @@ vehicle_type_severity_mix = _report("vehicle_type_severity_mix")
 severity_by_vehicle_type = _report("severity_by_vehicle_type")
 daily_accident_counts = _report("daily_accident_counts")
 location_monthly_counts = _report("location_monthly_counts")
+location_severity_trend = _report("location_severity_trend")
 approx_top_locations = _report("approx_top_locations")
 approx_distinct_locations_by_month = _report("approx_distinct_locations_by_month")
 

@@ -9,7 +9,7 @@ key with few values (``VehicleID`` has 200).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import small_side
@@ -235,3 +235,20 @@ REPORTS = {
     "accidents_by_visibility": accidents_by_visibility,
     "vehicles_by_location": vehicles_by_location,
 }
+
+
+def location_severity_trend(tables: dict[str, DataFrame]) -> DataFrame:
+    """Severe accidents per street and month beside the previous calendar month's, with the change.
+
+    Built on :func:`location_monthly_counts`, so the window runs over one row
+    per street and month present (bounded by the calendar, not the data); a
+    range frame of exactly one month back gives the previous calendar month,
+    zero when that month had no accidents there.
+    """
+    monthly = location_monthly_counts(tables).withColumn(
+        "_m", F.col("Year").cast("long") * 12 + F.col("Month"))
+    previous = Window.partitionBy("LocationName").orderBy("_m").rangeBetween(-1, -1)
+    prior = F.coalesce(F.sum("SevereAccidents").over(previous), F.lit(0)).cast("long")
+    return monthly.select("LocationName", "Year", "Month", "SevereAccidents",
+                          prior.alias("PreviousSevere"),
+                          (F.col("SevereAccidents") - prior).alias("Change"))

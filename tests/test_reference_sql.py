@@ -94,7 +94,8 @@ def jobs_under_test(spark, b):
             "accidents_by_month_severity", "accidents_by_visibility", "vehicles_by_location",
             "accident_prone_locations", "severity_by_road_condition", "monthly_accident_frequency",
             "accident_star_view", "severity_by_surface_visibility", "vehicle_type_severity_mix",
-            "severity_by_vehicle_type", "daily_accident_counts", "location_monthly_counts"]},
+            "severity_by_vehicle_type", "daily_accident_counts", "location_monthly_counts",
+            "location_severity_trend"]},
     }
 
 
