@@ -58,3 +58,12 @@ def test_ties_go_to_earliest_event(spark):
 def test_far_events_are_found_across_empty_buckets(spark):
     events = [("A", 0, 1), ("A", 60 * 24 * 3, 2)]
     assert run(spark, [("A", 60 * 30)], events, 60) == {("A", 60 * 30): (0, 1)}
+
+
+def test_hot_group_with_repeated_rows_matches_brute_force(spark):
+    # one group holds most rows: 60 copies of one reading time, plus spread readings and probes
+    events = [("HOT", 600, i % 5) for i in range(60)] + [("HOT", m, 7) for m in range(0, 3000, 97)]
+    events += [("COLD", 5, 1)]
+    probes = [("HOT", 600)] * 40 + [("HOT", m) for m in range(0, 3000, 41)] + [("COLD", 2999)]
+    assert run(spark, probes, events, 3600) == brute_force(probes, events)
+    assert run(spark, probes, events, 60) == brute_force(probes, events)
