@@ -26,9 +26,14 @@ def row_reasons(accidents: DataFrame) -> DataFrame:
 
 
 def _apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    failing = row_reasons(split_landing(batch)["accidents"]).dropDuplicates(["src_file", "src_row"])
+    accidents = split_landing(batch)["accidents"]
+    failing = row_reasons(accidents).dropDuplicates(["src_file", "src_row"])
+    # a repeated position always repeats its file, so only this batch's files can hold earlier copies;
+    # their number is bounded by the files read per trigger
+    files = F.broadcast(accidents.select("src_file").distinct())
     try:
-        earlier = spark.read.parquet(root).where(F.col("batch_id") < batch_id).select("src_file", "src_row")
+        earlier = (spark.read.parquet(root).where(F.col("batch_id") < batch_id)
+                   .select("src_file", "src_row").join(files, "src_file", "left_semi"))
         failing = failing.join(earlier, ["src_file", "src_row"], "left_anti")
     except Exception as err:  # no earlier batch written yet
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
@@ -43,7 +48,8 @@ def start_quarantine_stream(spark: SparkSession, landing_dir: str, quarantine_di
 
     Each batch writes its own partition, overwritten if the batch is replayed,
     and leaves out positions already quarantined by earlier batches, so a
-    restart never duplicates a row.
+    restart never duplicates a row.  The check against earlier batches only
+    looks at the files of the current batch.
     """
     stream = (spark.readStream.schema(LANDING_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
