@@ -102,10 +102,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     prints = staged(docs.select(F.col(id_col).cast("long").alias("id"),
                                 fingerprint(F.col(text_col), width).alias("bits")), "simhash")
-    nodes = prints.groupBy("bits").agg(F.min("id").alias("node"))
+    nodes = staged(prints.groupBy("bits").agg(F.min("id").alias("node")), "prints")
     groups = connected_components(near_links(nodes, max_bits))
-    found = nodes.join(groups, "node", "left").select(
-        "bits", F.coalesce("component", "node").alias("component_id"))
+    found = staged(nodes.join(groups, "node", "left").select(
+        "bits", F.coalesce("component", "node").alias("component_id")), "groups")
     return prints.join(found, "bits").select("id", "bits", "component_id")
 
 
