@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import exact_dedup, langid, mixing, packing, simhash
+from starmart.llm import exact_dedup, html_text, imatch, langid, licenses, mixing, packing, quality, simhash
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -60,3 +60,24 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return packing.pack(read(spark, source_dir, "documents"), tokenizer_path()).withColumnRenamed("id", "doc_id")
+
+
+def fingerprint_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's fingerprint beside that of a half-exchanged copy and of the next document."""
+    docs = read(spark, source_dir, "documents")
+    return imatch.edit_resistance(docs, imatch.lexicon(docs)).withColumnRenamed("id", "doc_id")
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences that every document names."""
+    return licenses.scan_licenses(read(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every landed web page."""
+    return html_text.extract(read(spark, source_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document and whether it is good enough to keep."""
+    return quality.classify(read(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")
