@@ -45,16 +45,18 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float,
     ``tolerance`` of itself.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 1
-    fitted = staged(cells.withColumn("weight", F.col("tokens") * F.lit(min(1.0, budget / total))), "cells")
+    fitted = cells.withColumn("weight", F.col("tokens") * F.lit(min(1.0, budget / total)))
+    for column, target in targets.items():
+        fitted = fitted.join(target.select(F.col("value").alias(column), F.col("share").alias(f"share of {column}")),
+                             column, "left")
+    fitted = staged(fitted, "cells")
     for _ in range(max_rounds):
         moved = fitted.withColumn("was", F.col("weight"))
-        for column, target in targets.items():
-            held = moved.groupBy(column).agg(F.sum("weight").alias("_held"))
-            factor = held.join(target.withColumnRenamed("value", column), column).select(
-                column, (F.col("share") * F.lit(float(budget)) / F.col("_held")).alias("_factor"))
-            moved = moved.join(factor, column, "left").withColumn(
-                "weight", F.least(F.col("weight") * F.coalesce("_factor", F.lit(1.0)), F.col("tokens").cast("double"))
-            ).drop("_factor")
+        for column in targets:
+            held = moved.groupBy(column).agg(F.sum("weight").alias("held"))
+            wanted = F.col("weight") * F.col(f"share of {column}") * F.lit(float(budget)) / F.col("held")
+            moved = moved.join(held, column).withColumn("weight", F.least(
+                F.coalesce(wanted, "weight"), F.col("tokens").cast("double"))).drop("held")
         moved = staged(moved, "cells")
         change = moved.agg(F.max(F.abs(F.col("weight") - F.col("was")) / F.greatest("weight", F.lit(1e-9)))).first()[0]
         fitted = moved.drop("was")

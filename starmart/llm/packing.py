@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter, deque
 from collections.abc import Iterator
@@ -17,32 +18,52 @@ from starmart.llm.staging import staged
 
 PIECES = ("id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "task int, nth bigint")
-KNOWN_WORDS = 400_000
+#: Parts remembered at a time, about 200 MB of them.
+KNOWN_PARTS = 1_000_000
+TOGETHER = 128
+#: Latin letters in UTF-8, and ASCII signs other than the apostrophe.
+LETTER, SIGN = rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])", rb"[!-&(-/:-@\[-`{-~]"
+LETTERS = re.compile(LETTER + rb"+")
+#: A word of letters, then the signs that end it; any other word whole.
+PARTS = re.compile(LETTER + rb"++(?=" + SIGN + rb"*+(?:[ \t-\r]|\Z))|(?<=[a-z\x80-\xbf])" + SIGN
+                   + rb"++(?=[ \t-\r]|\Z)|[^ \t-\r]+")
 _encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
     """Token ids of texts, from a tokenizer file, remembering the ids of words already met.
 
-    The tokenizer must not carry anything across ASCII white space: then the ids of a
-    text are those of its words in a row.
+    For tokenizers that ignore case, carry nothing across ASCII white space nor between a run of
+    letters and the ASCII signs after it, and mark the last token of a run with ``</w>``. The
+    ids of a text are then those of its parts in a row, and new parts are learned many at a time.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.last = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>")
+                              for i in range(self.tokenizer.get_vocab_size())])
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = text.encode("utf-8", "replace").split()
-            new = list({w for w in words if w not in self.known})
-            if new:
-                if len(self.known) > KNOWN_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        for at in range(0, len(texts), TOGETHER):
+            raw = [text.encode("utf-8", "replace") for text in texts[at:at + TOGETHER]]
+            split = [PARTS.findall(r if b"<|" in r else r.lower()) for r in raw]  # special tokens heed case
+            if len(self.known) > KNOWN_PARTS:
+                self.known.clear()
+            self.learn({part for parts in split for part in parts if part not in self.known})
+            for parts in split:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4")
+
+    def learn(self, parts: set[bytes]) -> None:
+        runs = [part for part in parts if LETTERS.fullmatch(part)]
+        ids = self.ids(b" ".join(runs))
+        ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+        raw = ids.tobytes()
+        self.known.update(zip(runs, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        self.known.update((part, self.ids(part).tobytes()) for part in parts.difference(runs))
+
+    def ids(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
 
 
 def cut(docs: DataFrame, tokenizer_path: str, window: int, end_id: int,
