@@ -49,10 +49,13 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     hashed = staged(marked.select(
         "id", "survives", F.unhex(digest if digest_all else F.when(F.col("survives"), digest)).alias("digest")),
         "digests")
-    groups = hashed.where("survives").groupBy("digest").agg(
-        F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
-    return hashed.join(groups, "digest", "left").select(
-        "id", F.when(F.col("rows").isNull(), F.col("id")).otherwise(F.col("first")).alias("keep_id"),
-        F.coalesce("rows", F.lit(1)).cast("long").alias("group_size"),
+    groups = staged(hashed.where("survives").groupBy("digest").agg(
+        F.min("id").alias("first"), F.count("*").alias("rows")).where("rows > 1"), "copies")
+    # joined apart, so that the texts without a digest do not meet in one task
+    lone = hashed.where("not survives").withColumns({"first": F.col("id"), "rows": F.lit(1).cast("long")})
+    compared = hashed.where("survives").join(groups, "digest", "left").withColumn(
+        "first", F.when(F.col("rows").isNull(), F.col("id")).otherwise(F.col("first")))
+    return compared.unionByName(lone).select(
+        "id", F.col("first").alias("keep_id"), F.coalesce("rows", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("id") == F.col("first"), F.lit(True)).alias("kept"),
         F.lower(F.hex("digest")).alias("digest"))
