@@ -56,7 +56,9 @@ class WordEncoder:
 
     def learn(self, parts: set[bytes]) -> None:
         runs = [part for part in parts if LETTERS.fullmatch(part)]
-        ids = self.ids(b" ".join(runs))
+        found = self.tokenizer.encode_batch_fast(
+            [b" ".join(runs[i:i + 256]).decode() for i in range(0, len(runs), 256)], add_special_tokens=False)
+        ids = np.array([i for e in found for i in e.ids], "<u4")
         ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
         raw = ids.tobytes()
         self.known.update(zip(runs, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
