@@ -162,7 +162,7 @@ def late_accident_reports(parsed_accidents: DataFrame, threshold_days: int = 30)
 # -- warehouse checks -----------------------------------------------------------
 def unmatched_locations(accidents: DataFrame, road_conditions: DataFrame) -> DataFrame:
     """Accident locations, null included, that no road reading names (exact, null-safe)."""
-    return accidents.select("Location").subtract(road_conditions.select("Location"))
+    return accidents.select("Location").distinct().subtract(road_conditions.select("Location").distinct())
 
 
 def unmatched_dates(merged: DataFrame, dim_date: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def apply_increment(spark: SparkSession, warehouse: Warehouse, sources: dict[str
     replace("imputed_conditions", audits.imputed_conditions(keyed))
     places = run.append(PLACE_STATE, sources["road_conditions"].select("Location").distinct())
     run.write("unmatched_locations", t["unmatched_locations"].unionByName(
-        sources["accidents"].select("Location")).subtract(places))
+        sources["accidents"].select("Location").distinct()).distinct().subtract(places.distinct()))
     if "daily_counts" in t:
         old_days = (t["Fact_Accidents"].join(affected, "AccidentID", "left_semi")
                     .join(t["Dim_Date"].select("DateID", "Date"), "DateID").select("Date"))

@@ -66,7 +66,8 @@ def dedupe_accidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_accidents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.rejected_accidents(_merged(spark, source_dir))
+    """The audit table that a refresh stores beside the warehouse."""
+    return refreshed(spark, source_dir).tables["rejected_accidents"]
 
 
 def severity_score_job(spark: SparkSession, source_dir: str) -> DataFrame:

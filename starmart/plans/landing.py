@@ -23,6 +23,8 @@ def land_workbooks(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
     manifest_path = f"{out}/sheet_manifest.parquet"
     workbooks.scan_workbooks(spark, folder).write.mode("overwrite").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
+    if manifest.isEmpty():
+        raise FileNotFoundError(f"no workbook below {folder}")
     audits.missing_columns(manifest).write.mode("overwrite").parquet(f"{out}/missing_columns")
     missing_path = f"{out}/missing_sheets"
     audits.missing_sheets(manifest).write.mode("overwrite").parquet(missing_path)

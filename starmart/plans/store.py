@@ -189,10 +189,13 @@ class Run:
         """Publish every table written by this run in one manifest.
 
         With ``carry_over`` the tables of the current version that this run did
-        not write stay published as they are.
+        not write stay published as they are, and so do recorded facts that
+        ``meta`` does not name.  Versions are ordered by their commits, not by
+        when their runs began.
         """
-        tables = dict(self.warehouse.manifest()) if carry_over else {}
+        current = self.warehouse._latest() if carry_over else {"tables": {}}
+        tables, meta = dict(current["tables"]), {**current.get("meta", {}), **(meta or {})}
         tables.update(self.written)
-        body = json.dumps({"run": self.run_id, "tables": tables, "meta": meta or {}}, sort_keys=True)
-        self.warehouse._fs.write_new(f"{self.warehouse.root}/{COMMITS}/{self.run_id}.json", body)
+        body = json.dumps({"run": self.run_id, "tables": tables, "meta": meta}, sort_keys=True)
+        self.warehouse._fs.write_new(f"{self.warehouse.root}/{COMMITS}/{new_run_id()}.json", body)
         return tables

@@ -7,6 +7,7 @@ import pytest
 from helpers import accidents, readings, rows_of, vehicles
 from starmart.plans import audits, reports
 from starmart.plans.fact import KeyPolicy
+from starmart.plans.jobs import run_report_suite
 from starmart.plans.refresh import warehouse_refresh
 from starmart.plans.store import Warehouse
 from starmart.session import fresh_dir
@@ -95,6 +96,13 @@ def test_reports(built):
         ("B", 5), ("E", 2), ("A", 1), ("D", None)]
 
 
+def test_report_suite_counts_every_report(spark, built):
+    counts = run_report_suite(spark, built[1].tables, fresh_dir(spark, "suite"))
+    assert rows_of(counts, "ReportName", "RowCount") == [
+        ("accidents_by_month_severity", 3), ("accidents_by_vehicle_type", 1), ("accidents_by_visibility", 1),
+        ("avg_severity_by_surface", 1), ("top_severe_locations", 2), ("vehicles_by_location", 4)]
+
+
 def test_row_counts(built):
     _, out = built
     assert {r.TableName: r.RowCount for r in out.row_counts.collect()} == {

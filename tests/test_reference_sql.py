@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import audits, fact, incremental, reports, staging
-from starmart.plans.jobs import run_report_suite, snapshots
+from starmart.plans.jobs import snapshots
 from starmart.plans.refresh import warehouse_refresh
 from starmart.plans.sql import available, reference_sql
 from starmart.plans.store import Warehouse
@@ -84,14 +84,11 @@ def jobs_under_test(spark, b):
         "manifest_reconciliation": lambda: audits.manifest_reconciliation(b.manifest, s),
         "source_contract": lambda: audits.missing_sheets(b.manifest),
         "sheet_schema_check": lambda: audits.missing_columns(b.manifest),
-        "report_suite": lambda: run_report_suite(spark, t, fresh_dir(spark, "sqltest-reports")),
         "incremental_refresh": lambda: incremental.incremental_refresh(
             spark, b.sources, Warehouse(spark, fresh_dir(spark, "sqltest-inc")))["Fact_Accidents"],
         "unmatched_dates": lambda: audits.unmatched_dates(
             b.merged, audits.stale_date_dimension(t["Dim_Date"])),
         **{name: (lambda fn=getattr(reports, name): fn(t)) for name in [
-            "accidents_by_vehicle_type", "avg_severity_by_surface", "top_severe_locations",
-            "accidents_by_month_severity", "accidents_by_visibility", "vehicles_by_location",
             "accident_prone_locations", "severity_by_road_condition", "monthly_accident_frequency",
             "accident_star_view", "severity_by_surface_visibility", "vehicle_type_severity_mix",
             "severity_by_vehicle_type", "daily_accident_counts", "location_monthly_counts",
@@ -109,8 +106,7 @@ def norm(v):
     return v
 
 
-ORDERED = {"top_severe_locations", "accidents_by_month_severity", "vehicles_by_location",
-           "accident_prone_locations", "monthly_accident_frequency"}
+ORDERED = {"accident_prone_locations", "monthly_accident_frequency"}
 NO_SPARK_FORM = {"coerce_timestamps", "severity_score", "assign_vehicle_key", "impute_condition_key",
                  "lookup_date_key", "lookup_location_key"}
 

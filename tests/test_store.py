@@ -60,3 +60,14 @@ def test_appends_add_parts_and_compact(spark, monkeypatch):
         entry = wh.manifest()["T"]
         assert len(store.parts_of(entry)) <= 3
     assert sorted(x.id for x in wh.table("T").collect()) == [0, 1, 10, 11, 20, 21, 30, 31, 40, 41]
+
+
+def test_versions_follow_commits_and_keep_recorded_facts(spark):
+    warehouse = Warehouse(spark, fresh_dir(spark, "order"))
+    first, second = warehouse.begin(), warehouse.begin()
+    first.write("t", spark.createDataFrame([(1,)], "a int"))
+    second.write("t", spark.createDataFrame([(2,)], "a int"))
+    second.commit(meta={"batch": 4})
+    first.commit(carry_over=True)
+    assert warehouse.table("t").first()["a"] == 1
+    assert warehouse.meta() == {"batch": 4}
