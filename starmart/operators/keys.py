@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Members first seen in one file are numbered in blocks of this many source rows;
-# it bounds the rows one window task sorts.
-BLOCK_ROWS = 1 << 16
-
+from starmart.session import fresh_dir
 
 def first_seen_keys(df: DataFrame, value: str, order: str, key: str,
                     start: int | Column = 1) -> DataFrame:
@@ -19,19 +16,23 @@ def first_seen_keys(df: DataFrame, value: str, order: str, key: str,
     without gaps.
 
     A global ``row_number`` would sort every member in one task.  Instead the
-    members are cut into blocks by the file and row block of their first
-    position; only the small table of block sizes is ranked globally, and each
-    block is numbered on its own, offset by the members of all earlier blocks.
+    members are range-partitioned by first position and stored with the number
+    of their range below ``spark.checkpoint.dir``; each range is numbered on
+    its own, offset by the members of all earlier ranges.  The only global step
+    sums one row per range, however many members or source files there are.
     """
-    members = (df.groupBy(value).agg(F.min(order).alias("_first"))
-               .withColumn("_bf", F.col("_first.file"))
-               .withColumn("_bb", F.floor(F.col("_first.row") / F.lit(BLOCK_ROWS)).cast("long")))
-    blocks = members.groupBy("_bf", "_bb").agg(F.count(F.lit(1)).alias("_n"))
-    ahead = Window.orderBy("_bf", "_bb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_bf", "_bb", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_bf", "_bb").orderBy("_first")
+    spark = df.sparkSession
+    path = fresh_dir(spark, "members")
+    (df.groupBy(value).agg(F.min(order).alias("_first"))
+     .repartitionByRange("_first").withColumn("_range", F.spark_partition_id())
+     .write.parquet(path))
+    members = spark.read.parquet(path)
+    ahead = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (members.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_range", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_off")))
+    within = Window.partitionBy("_range").orderBy("_first")
     base = start if isinstance(start, Column) else F.lit(start)
-    return (members.join(offsets, ["_bf", "_bb"])
+    return (members.join(offsets, "_range")
             .select((base.cast("long") - 1 + F.col("_off") + F.row_number().over(within)).alias(key),
                     F.col(value), F.col("_first")))
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starmart.functions.hashing import (CONDITION_RANGE, CONDITION_SALT, DEFAULT_SEED,
                                         VEHICLE_RANGE, VEHICLE_SALT, seeded_key)
 from starmart.functions.scoring import DEFAULT_SCORE, severity_score
-from starmart.operators.joins import small_side
 from starmart.operators.nearest import DEFAULT_BUCKET_SECONDS, nearest_in_time
 from starmart.plans.staging import ORDER
 
@@ -67,8 +66,8 @@ def keyed_accidents(loadable: DataFrame, parsed_readings: DataFrame, dim_locatio
                     dim_date: DataFrame, policy: KeyPolicy = KeyPolicy(),
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Loadable accidents with every fact column plus ``Date``, ``Location`` and ``Imputed``."""
-    dates = small_side(dim_date.select("Date", "DateID"))
-    places = small_side(dim_location.select(F.col("LocationName").alias("Location"), "LocationID"))
+    dates = dim_date.select("Date", "DateID")
+    places = dim_location.select(F.col("LocationName").alias("Location"), "LocationID")
     base = (attach_nearest(loadable, parsed_readings, bucket_seconds)
             .withColumn("Date", F.to_date("ReportedAt"))
             .join(dates, "Date", "left")

@@ -14,6 +14,7 @@ and date members keep their keys; new members are numbered after the current
 maximum in first-seen order among the new rows.  Vehicle and road-condition
 rows are appended.  Tables that only grow (the four dimensions and the set of
 reading locations) take each batch as a new part instead of being rewritten.
+Merges of landed files also record them in ``_state_landed_files``.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import small_side
 from starmart.operators.keys import first_seen_keys
 from starmart.operators.merge import first_non_null_with_order
 from starmart.plans import audits, dimensions, fact, staging
@@ -30,6 +30,7 @@ from starmart.plans.store import Run, Warehouse
 ACCIDENT_STATE = "_state_accidents"
 READING_STATE = "_state_readings"
 PLACE_STATE = "_state_reading_locations"
+FILE_STATE = "_state_landed_files"
 
 
 def accident_state(parsed: DataFrame) -> DataFrame:
@@ -59,14 +60,15 @@ def write_state(run: Run, parsed_accidents: DataFrame, parsed_readings: DataFram
     """Write the tables later merges start from, including the maintained daily counts."""
     run.write(ACCIDENT_STATE, accident_state(parsed_accidents))
     facts = run.warehouse.spark.read.parquet(fact_path)
-    run.write("daily_counts", daily_counts(facts.join(small_side(dim_date.select("DateID", "Date")), "DateID")))
+    run.write("daily_counts", daily_counts(facts.join(dim_date.select("DateID", "Date"), "DateID")))
     run.write(READING_STATE, reading_state(parsed_readings))
     run.write(PLACE_STATE, parsed_readings.select("Location").distinct())
 
 
 def _extend(existing: DataFrame, members: DataFrame, value: str, dim_value: str, key: str) -> DataFrame:
     """New members of ``members`` (``value``, ``_order``) absent from ``existing``, keyed after its maximum."""
-    known = existing.select(F.col(dim_value).alias("_known")).distinct()
+    known = existing.select(F.col(dim_value).alias("_known"))
+    members = members.groupBy(value).agg(F.min(staging.ORDER).alias(staging.ORDER))
     fresh = members.join(known, members[value].eqNullSafe(known["_known"]), "left_anti")
     top = existing.agg(F.max(key).alias("m")).first()["m"] or 0
     return first_seen_keys(fresh, value, staging.ORDER, key, start=top + 1)
@@ -80,10 +82,12 @@ def daily_counts(facts_with_dates: DataFrame) -> DataFrame:
 
 
 def apply_increment(spark: SparkSession, warehouse: Warehouse, sources: dict[str, DataFrame],
-                    policy: fact.KeyPolicy = fact.KeyPolicy(), meta: dict | None = None) -> dict[str, DataFrame]:
+                    policy: fact.KeyPolicy = fact.KeyPolicy(),
+                    landed_files: DataFrame | None = None) -> dict[str, DataFrame]:
     """Merge the rows of ``sources`` into the published warehouse and publish the result.
 
-    Returns the newly published tables read back.
+    ``landed_files`` names the files the rows came from.  Returns the newly
+    published tables read back.
     """
     current = warehouse.manifest()
     t = {name: warehouse.table(name, current) for name in current}
@@ -105,7 +109,7 @@ def apply_increment(spark: SparkSession, warehouse: Warehouse, sources: dict[str
     events = run.write(READING_STATE, reading_state(t[READING_STATE].unionByName(new_readings)))
 
     merged = merged_from_state(state)
-    touched_places = small_side(new_readings.select("Location").distinct().where(F.col("Location").isNotNull()))
+    touched_places = new_readings.select("Location").distinct().where(F.col("Location").isNotNull())
     affected = (parsed.select("AccidentID").where(F.col("AccidentID").isNotNull())
                 .unionByName(merged.join(touched_places, "Location", "left_semi").select("AccidentID"))
                 .distinct())
@@ -129,10 +133,12 @@ def apply_increment(spark: SparkSession, warehouse: Warehouse, sources: dict[str
                     .join(t["Dim_Date"].select("DateID", "Date"), "DateID").select("Date"))
         touched = old_days.unionByName(keyed.select("Date")).distinct()
         fact_now = warehouse.spark.read.parquet(run.written["Fact_Accidents"])
-        recount = daily_counts(fact_now.join(small_side(dim_date.select("DateID", "Date")), "DateID")
+        recount = daily_counts(fact_now.join(dim_date.select("DateID", "Date"), "DateID")
                                .join(touched, "Date", "left_semi"))
         run.write("daily_counts", t["daily_counts"].join(touched, "Date", "left_anti").unionByName(recount))
-    manifest = run.commit(carry_over=True, meta=meta)
+    if landed_files is not None:
+        run.append(FILE_STATE, landed_files)
+    manifest = run.commit(carry_over=True)
     return {name: warehouse.table(name, manifest) for name in manifest}
 
 
@@ -146,4 +152,3 @@ def incremental_refresh(spark: SparkSession, sources: dict[str, DataFrame], ware
     after = {k: v.where(F.col("landed_at") >= limit) for k, v in sources.items()}
     warehouse_refresh(spark, before, warehouse, policy, keep_state=True)
     return apply_increment(spark, warehouse, after, policy)
-

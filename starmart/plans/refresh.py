@@ -25,7 +25,8 @@ def warehouse_refresh(spark: SparkSession, sources: dict[str, DataFrame], wareho
                       policy: fact.KeyPolicy = fact.KeyPolicy(),
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                       on_written: Callable[[str], None] | None = None,
-                      keep_state: bool = False, meta: dict | None = None) -> RefreshOutput:
+                      keep_state: bool = False,
+                      landed_files: DataFrame | None = None) -> RefreshOutput:
     """Rebuild every warehouse table from the three sheet tables and publish them together.
 
     Steps: parse both time columns; merge repeated accident reports; write
@@ -35,7 +36,8 @@ def warehouse_refresh(spark: SparkSession, sources: dict[str, DataFrame], wareho
     the run's own folder, which cuts the lineage the later steps recompute
     after a lost executor.  ``on_written`` is called with each table name once
     it is stored.  With ``keep_state`` the state tables that later
-    incremental merges start from are published too.
+    incremental merges start from are published too, with ``landed_files`` as
+    the files merged so far.
     """
     notify = on_written or (lambda name: None)
     run = warehouse.begin()
@@ -64,8 +66,10 @@ def warehouse_refresh(spark: SparkSession, sources: dict[str, DataFrame], wareho
     store("imputed_conditions", audits.imputed_conditions(keyed))
 
     if keep_state:
-        from starmart.plans.incremental import write_state
+        from starmart.plans.incremental import FILE_STATE, write_state
         write_state(run, parsed, readings, run.written["Fact_Accidents"], dim_date)
-    manifest = run.commit(meta=meta)
+        if landed_files is not None:
+            run.write(FILE_STATE, landed_files)
+    manifest = run.commit()
     tables = {name: warehouse.table(name, manifest) for name in manifest}
     return RefreshOutput(manifest, tables, audits.table_row_counts(tables))

@@ -9,11 +9,11 @@ key with few values (``VehicleID`` has 200).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import small_side
-
 SEVERE = 3
 
 
@@ -24,7 +24,7 @@ def _tables(tables: dict[str, DataFrame]):
 
 def _with_dates(fact: DataFrame, dim_date: DataFrame, *cols: str) -> DataFrame:
     """Inner join of the fact to the date dimension, which is bounded by the calendar."""
-    dates = small_side(dim_date.select("DateID", *cols))
+    dates = dim_date.select("DateID", *cols)
     return fact.join(dates, "DateID")
 
 
@@ -181,16 +181,16 @@ def location_monthly_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def accident_star_view(tables: dict[str, DataFrame]) -> DataFrame:
     """Each fact with the attributes of its four dimensions (left joins; repeated keys multiply).
 
-    Every dimension is broadcast when its counted size allows; above the bound
-    the join shuffles and adaptive execution splits the partitions of hot keys
+    Spark broadcasts a dimension when its size in bytes allows; otherwise the
+    join shuffles and adaptive execution splits the partitions of hot keys
     (the ring road's location, the 200 synthetic vehicle keys).
     """
     fact, locations, vehicles, conditions, dates = _tables(tables)
     return (fact
-            .join(small_side(dates.select("DateID", "Date", "Year", "Month")), "DateID", "left")
-            .join(small_side(locations), "LocationID", "left")
-            .join(small_side(vehicles), "VehicleID", "left")
-            .join(small_side(conditions), F.col("RoadConditionID") == F.col("ConditionID"), "left")
+            .join(dates.select("DateID", "Date", "Year", "Month"), "DateID", "left")
+            .join(locations, "LocationID", "left")
+            .join(vehicles, "VehicleID", "left")
+            .join(conditions, F.col("RoadConditionID") == F.col("ConditionID"), "left")
             .select("AccidentID", "Date", "Year", "Month", "LocationName", "VehicleType",
                     "Surface", "Visibility", "VehiclesInvolved", "SeverityScore"))
 
@@ -218,13 +218,24 @@ def approx_distinct_locations_by_month(tables: dict[str, DataFrame], rsd: float
 QUANTILES = [0.5, 0.9, 0.99]
 
 
-def approx_match_gap_quantiles(matched: DataFrame, accuracy: int = 200_000) -> DataFrame:
-    """Approximate quantiles of the gap, in seconds, between accidents and their matched readings."""
-    gaps = matched.where(F.col("Matched")).select((F.col("GapMicros") / F.lit(1_000_000.0)).alias("g"))
-    values = gaps.agg(F.percentile_approx("g", QUANTILES, accuracy).alias("_q"))
-    return values.select(F.posexplode("_q").alias("_i", "GapSeconds")).select(
-        F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), F.col("_i") + 1).alias("Quantile"),
-        F.col("GapSeconds").cast("double"))
+def approx_match_gap_quantiles(matched: DataFrame, error: float = 0.005) -> DataFrame:
+    """Quantiles of the gap, in seconds, between accidents and their matched readings.
+
+    Gaps are counted in buckets whose bounds grow by ``1 + 2 * error``, so each
+    value lies within a share ``error`` of the exact quantile, and one row per
+    bucket (a few thousand at most) is all that the last step ranks.
+    """
+    growth = math.log1p(2 * error)
+    gap = F.col("GapMicros").cast("double")
+    # bucket -1 holds the gaps of zero; a microsecond is the smallest other gap
+    bucket = F.when(gap > 0, F.floor(F.log(gap) / growth)).otherwise(-1)
+    counts = matched.where(F.col("Matched")).groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+    running = counts.select("_b", F.sum("_n").over(Window.orderBy("_b")).alias("_upto"),
+                            F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_all"))
+    middle = F.when(F.col("_b") < 0, 0.0).otherwise(F.exp((F.col("_b") + 0.5) * growth) / 1e6)
+    return (running.select("*", F.explode(F.array(*[F.lit(q) for q in QUANTILES])).alias("Quantile"))
+            .where(F.col("_upto") >= F.col("Quantile") * F.col("_all"))
+            .groupBy("Quantile").agg(F.min(middle).alias("GapSeconds")))
 
 
 REPORTS = {

@@ -84,17 +84,13 @@ class Warehouse:
         names = sorted(n for n in self._fs.list_names(f"{self.root}/{COMMITS}")
                        if n.endswith(".json"))
         if not names:
-            return {"tables": {}, "meta": {}}
+            return {"tables": {}}
         return json.loads(self._fs.read_text(f"{self.root}/{COMMITS}/{names[-1]}"))
 
     def manifest(self) -> dict[str, str | list[str]]:
         """Table name -> folder (or list of part folders) of the newest version; empty before any publish."""
         return self._latest()["tables"]
 
-    def meta(self) -> dict:
-        """Free-form facts recorded with the newest version, such as the last applied batch."""
-        return self._latest().get("meta", {})
-
     def tables(self) -> list[str]:
         return sorted(self.manifest())
 
@@ -129,16 +125,16 @@ class Warehouse:
         run.write(name, df)
         return self.table(name, run.commit(carry_over=True))
 
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite an appended table as one part; worth a call when many small appends slow its reads."""
+        return self.replace(name, self.table(name))
+
 
 def parts_of(entry: str | list[str]) -> list[str]:
     """Folders holding a table: one for a rewritten table, several for an appended one."""
     return [entry] if isinstance(entry, str) else list(entry)
 
 
-# An appended table is rewritten as one part once it has this many.
-MAX_PARTS = 32
-
-
 class Run:
     """One publishing attempt: writes tables privately, then commits them together."""
 
@@ -164,19 +160,13 @@ class Run:
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add the rows of ``df`` to table ``name`` as a new part; the earlier parts are not rewritten.
 
-        Returns the whole table (all parts) read back.  Past ``MAX_PARTS`` parts
-        the table is compacted into one part of this run.
+        Returns the whole table (all parts) read back.
         """
         current = self.written.get(name) or self.warehouse.manifest().get(name)
         parts = parts_of(current) if current else []
         path = self.path(name)
-        if len(parts) + 1 > MAX_PARTS:
-            whole = self.warehouse.spark.read.parquet(*parts).unionByName(df)
-            whole.write.mode("overwrite").parquet(path)
-            self.written[name] = [path]
-        else:
-            df.write.mode("overwrite").parquet(path)
-            self.written[name] = parts + [path]
+        df.write.mode("overwrite").parquet(path)
+        self.written[name] = parts + [path]
         return self.warehouse.spark.read.parquet(*self.written[name])
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
@@ -185,17 +175,14 @@ class Run:
         df.write.mode("overwrite").parquet(path)
         return self.warehouse.spark.read.parquet(path)
 
-    def commit(self, carry_over: bool = False, meta: dict | None = None) -> dict:
+    def commit(self, carry_over: bool = False) -> dict:
         """Publish every table written by this run in one manifest.
 
         With ``carry_over`` the tables of the current version that this run did
-        not write stay published as they are, and so do recorded facts that
-        ``meta`` does not name.  Versions are ordered by their commits, not by
-        when their runs began.
+        not write stay published as they are.  Versions are ordered by their
+        commits, not by when their runs began.
         """
-        current = self.warehouse._latest() if carry_over else {"tables": {}}
-        tables, meta = dict(current["tables"]), {**current.get("meta", {}), **(meta or {})}
-        tables.update(self.written)
-        body = json.dumps({"run": self.run_id, "tables": tables, "meta": meta}, sort_keys=True)
+        tables = {**(self.warehouse.manifest() if carry_over else {}), **self.written}
+        body = json.dumps({"run": self.run_id, "tables": tables}, sort_keys=True)
         self.warehouse._fs.write_new(f"{self.warehouse.root}/{COMMITS}/{new_run_id()}.json", body)
         return tables

@@ -10,6 +10,8 @@ from starmart.functions.timestamps import parse_timestamp
 from starmart.streaming.landing import LANDING_SCHEMA, split_landing
 
 REASONS = ["null AccidentID", "missing ReportedAt", "unparseable ReportedAt", "missing Location"]
+POSITION = ["src_file", "src_row"]
+QUARANTINE_SCHEMA = "src_file string, src_row int, AccidentID bigint, Reasons array<string>"
 
 
 def row_reasons(accidents: DataFrame) -> DataFrame:
@@ -25,36 +27,26 @@ def row_reasons(accidents: DataFrame) -> DataFrame:
             .where(F.size("Reasons") > 0))
 
 
-def _apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    accidents = split_landing(batch)["accidents"]
-    failing = row_reasons(accidents).dropDuplicates(["src_file", "src_row"])
-    # a repeated position always repeats its file, so only this batch's files can hold earlier copies;
-    # their number is bounded by the files read per trigger
-    files = F.broadcast(accidents.select("src_file").distinct())
-    try:
-        earlier = (spark.read.parquet(root).where(F.col("batch_id") < batch_id)
-                   .select("src_file", "src_row").join(files, "src_file", "left_semi"))
-        failing = failing.join(earlier, ["src_file", "src_row"], "left_anti")
-    except Exception as err:  # no earlier batch written yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-    failing.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+def _apply_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    failing = row_reasons(split_landing(batch)["accidents"]).dropDuplicates(POSITION)
+    held = spark.read.schema(QUARANTINE_SCHEMA).parquet(root).select(POSITION)
+    failing.join(held, POSITION, "left_anti").write.mode("append").parquet(root)
 
 
 def start_quarantine_stream(spark: SparkSession, landing_dir: str, quarantine_dir: str,
                             checkpoint_dir: str, files_per_batch: int = 50,
                             available_now: bool = False) -> StreamingQuery:
-    """Start the stream that writes failing accident rows, with every reason, to ``quarantine_dir``.
+    """Start the stream that appends failing accident rows, with every reason, to ``quarantine_dir``.
 
-    Each batch writes its own partition, overwritten if the batch is replayed,
-    and leaves out positions already quarantined by earlier batches, so a
-    restart never duplicates a row.  The check against earlier batches only
-    looks at the files of the current batch.
+    Each batch adds only the positions that the quarantine does not hold yet.
+    A replayed batch, or a stream with a new checkpoint that reads old files
+    again, therefore repeats no row, and rows once quarantined stay.
     """
+    spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("append").parquet(quarantine_dir)
     stream = (spark.readStream.schema(LANDING_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: _apply_batch(spark, quarantine_dir, df, batch_id))
+              .foreachBatch(lambda df, batch_id: _apply_batch(spark, quarantine_dir, df))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -62,4 +54,4 @@ def start_quarantine_stream(spark: SparkSession, landing_dir: str, quarantine_di
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    return spark.read.parquet(quarantine_dir).select("src_file", "src_row", "AccidentID", "Reasons")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_dir)

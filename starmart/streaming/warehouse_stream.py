@@ -1,43 +1,44 @@
 """Keep the warehouse current while workbooks land, with Structured Streaming.
 
-The landing folder receives one Parquet file per workbook (rows of all three
-sheets, see :mod:`starmart.streaming.landing`).  A file stream reads it in
-arrival order and ``foreachBatch`` folds each micro-batch into the warehouse:
-the first batch builds it, later ones merge through
+The landing folder receives Parquet files of workbook rows (all three sheets,
+see :mod:`starmart.streaming.landing`).  A file stream reads them in arrival
+order and ``foreachBatch`` folds each micro-batch into the warehouse: the first
+batch builds it, later ones merge through
 :func:`starmart.plans.incremental.apply_increment`, which revises re-sent
-accidents and matches that a nearer reading changes.  Each batch publishes a
-new warehouse version recording its batch id; a batch replayed after a
-restart finds its id already published and is skipped, so nothing is lost or
-counted twice.  The merge is order-independent, so arrival order and batch
-sizes do not change the final tables.
+accidents and matches that a nearer reading changes.  Each batch publishes its
+tables and the names of its files in one version.  Files already merged are
+left out of later batches, so a batch replayed after a restart, or read again
+by a stream with a new checkpoint, counts nothing twice and loses nothing.  The
+merge is order-independent, so arrival order and batch sizes do not change the
+final tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.joins import small_side
+from starmart import schemas
 from starmart.plans import fact, incremental
 from starmart.plans.refresh import warehouse_refresh
 from starmart.plans.store import Warehouse
 from starmart.streaming.landing import LANDING_SCHEMA, split_landing
 
 
-def _apply_batch(spark: SparkSession, warehouse: Warehouse, batch: DataFrame, batch_id: int,
-                 policy: fact.KeyPolicy) -> None:
-    done = warehouse.meta().get("batch")
-    if done is not None and done >= batch_id:
+def _apply_batch(spark: SparkSession, warehouse: Warehouse, batch: DataFrame, policy: fact.KeyPolicy) -> None:
+    current = warehouse.manifest()
+    if incremental.FILE_STATE in current:
+        batch = batch.join(warehouse.table(incremental.FILE_STATE, current), "file_path", "left_anti")
+    staged = warehouse.begin().stage("landing_batch", batch)
+    if staged.isEmpty():
         return
-    run = warehouse.begin()
-    staged = run.stage("landing_batch", batch)
-    sources = split_landing(staged)
-    meta = {"batch": batch_id}
-    if not warehouse.manifest():
-        warehouse_refresh(spark, sources, warehouse, policy, keep_state=True, meta=meta)
+    sources, files = split_landing(staged), staged.select("file_path").distinct()
+    if incremental.ACCIDENT_STATE in current:
+        incremental.apply_increment(spark, warehouse, sources, policy, landed_files=files)
+    elif all(warehouse.table(t, current).isEmpty() for t in schemas.WAREHOUSE_TABLES if t in current):
+        warehouse_refresh(spark, sources, warehouse, policy, keep_state=True, landed_files=files)
     else:
-        incremental.apply_increment(spark, warehouse, sources, policy, meta=meta)
+        raise ValueError(f"{warehouse.root} was refreshed without keep_state=True, so nothing can be merged into it")
 
 
 def start_warehouse_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
@@ -47,9 +48,9 @@ def start_warehouse_stream(spark: SparkSession, landing_dir: str, warehouse: War
     """Start the stream that folds landed workbooks into ``warehouse``."""
     stream = (spark.readStream.schema(LANDING_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_dir))
+              .parquet(landing_dir).select("*", "_metadata.file_path"))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: _apply_batch(spark, warehouse, df, batch_id, policy))
+              .foreachBatch(lambda df, batch_id: _apply_batch(spark, warehouse, df, policy))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -60,8 +61,8 @@ def current_facts(warehouse: Warehouse) -> DataFrame:
     """The streamed fact with natural values in place of the location and date keys."""
     m = warehouse.manifest()
     f = warehouse.table("Fact_Accidents", m)
-    dates = small_side(warehouse.table("Dim_Date", m).select("DateID", "Date"))
-    places = warehouse.table("Dim_Location", m).select("LocationID", F.col("LocationName").alias("Location"))
+    dates = warehouse.table("Dim_Date", m).select("DateID", "Date")
+    places = warehouse.table("Dim_Location", m).withColumnRenamed("LocationName", "Location")
     return (f.join(dates, "DateID", "left").join(places, "LocationID", "left")
             .select("AccidentID", "Date", "Location", "VehicleID", "RoadConditionID",
                     "VehiclesInvolved", "SeverityScore"))

@@ -32,12 +32,14 @@ def test_first_seen_keys_are_dense_and_ordered(spark, rows, parts):
     assert {r.v: r.k for r in got} == brute_keys(uniq)
 
 
-def test_small_blocks_still_number_densely(spark, monkeypatch):
-    monkeypatch.setattr(keys, "BLOCK_ROWS", 2)
-    rows = [("a", i, f"v{i % 7}") for i in range(1, 30)] + [("b", 1, "w")]
+def test_many_small_files_are_numbered_in_few_ranges(spark):
+    rows = [(f"f{i:04d}", 1 + i % 3, f"v{i % 700}") for i in range(1500)]
     df = spark.createDataFrame(rows, "src_file string, src_row int, v string")
-    got = keys.first_seen_keys(df.withColumn("_o", source_order()), "v", "_o", "k").collect()
-    assert {r.v: r.k for r in got} == brute_keys(rows)
+    out = keys.first_seen_keys(df.withColumn("_o", source_order()), "v", "_o", "k")
+    assert {r.v: r.k for r in out.collect()} == brute_keys(rows)
+    # the global step sees one row per range of members, not one per file
+    ranges = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in out.inputFiles()}).select("_range").distinct().count()
+    assert ranges <= int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_merge_takes_first_non_null_per_column(spark):

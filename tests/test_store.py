@@ -2,7 +2,7 @@
 
 import pytest
 
-from starmart.plans.store import Warehouse
+from starmart.plans.store import Warehouse, parts_of
 from starmart.session import fresh_dir
 
 
@@ -46,28 +46,23 @@ def test_missing_table_is_an_error(spark):
         wh.table("Nope")
 
 
-def test_appends_add_parts_and_compact(spark, monkeypatch):
-    from starmart.plans import store
-    monkeypatch.setattr(store, "MAX_PARTS", 3)
+def test_appends_add_parts_and_compaction_joins_them(spark):
     wh = Warehouse(spark, fresh_dir(spark, "store"))
-    run = wh.begin()
-    run.write("T", spark.range(2))
-    run.commit()
-    for i in range(4):
-        r = wh.begin()
-        r.append("T", spark.range(10 * (i + 1), 10 * (i + 1) + 2))
-        r.commit(carry_over=True)
-        entry = wh.manifest()["T"]
-        assert len(store.parts_of(entry)) <= 3
-    assert sorted(x.id for x in wh.table("T").collect()) == [0, 1, 10, 11, 20, 21, 30, 31, 40, 41]
+    for i in range(3):
+        run = wh.begin()
+        run.append("T", spark.range(10 * i, 10 * i + 2))
+        run.commit(carry_over=True)
+    assert len(parts_of(wh.manifest()["T"])) == 3
+    for table in (wh.table("T"), wh.compact("T")):
+        assert sorted(x.id for x in table.collect()) == [0, 1, 10, 11, 20, 21]
+    assert len(parts_of(wh.manifest()["T"])) == 1
 
 
-def test_versions_follow_commits_and_keep_recorded_facts(spark):
+def test_versions_follow_commits(spark):
     warehouse = Warehouse(spark, fresh_dir(spark, "order"))
     first, second = warehouse.begin(), warehouse.begin()
     first.write("t", spark.createDataFrame([(1,)], "a int"))
     second.write("t", spark.createDataFrame([(2,)], "a int"))
-    second.commit(meta={"batch": 4})
+    second.commit()
     first.commit(carry_over=True)
     assert warehouse.table("t").first()["a"] == 1
-    assert warehouse.meta() == {"batch": 4}

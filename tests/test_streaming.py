@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import accidents, readings, vehicles
+from starmart import schemas
 from starmart.plans.refresh import warehouse_refresh
 from starmart.plans.store import Warehouse
 from starmart.session import fresh_dir
@@ -17,6 +18,7 @@ from starmart.streaming.warehouse_stream import current_daily_counts, current_fa
 
 T1 = dt.datetime(2025, 1, 1)
 T2 = dt.datetime(2025, 3, 1)
+T3 = dt.datetime(2025, 4, 1)
 
 
 def sources(spark):
@@ -25,13 +27,17 @@ def sources(spark):
                     ).unionByName(accidents(spark, [
                         (1, "2025-01-09 10:00:00", "B", "Severe", None),   # re-send: fills nothing, later file
                         (2, "2025-01-12 08:00:00", None, None, 3),          # rescues accident 2's time
-                        (3, "2024-12-30", "", "Moderate", 1)], file_name="w2.xlsx", landed_at=T2))
+                        (3, "2024-12-30", "", "Moderate", 1)], file_name="w2.xlsx", landed_at=T2)
+                    ).unionByName(accidents(spark, [(4, "2025-03-05 09:00:00", "B", "Severe", 1),
+                                                    (None, "2025-03-06", "B", "Minor", 1)],
+                                            file_name="w3.xlsx", landed_at=T3))
     rc = readings(spark, [(10, "B", "2025-01-01 00:00:00", "Dry", "Clear")], file_name="w1.xlsx", landed_at=T1
                   ).unionByName(readings(spark, [(11, "B", "2025-01-10 09:45:00", "Wet", "Rainy"),
                                                  (12, "A", "2025-01-12 08:00:00", None, "Foggy")],
                                          file_name="w2.xlsx", landed_at=T2))
     vh = vehicles(spark, [(1, "Car")], file_name="w1.xlsx", landed_at=T1).unionByName(
-        vehicles(spark, [(2, "Bus")], file_name="w2.xlsx", landed_at=T2))
+        vehicles(spark, [(2, "Bus")], file_name="w2.xlsx", landed_at=T2)).unionByName(
+        vehicles(spark, [(3, "Van")], file_name="w3.xlsx", landed_at=T3))
     return {"accidents": acc, "road_conditions": rc, "vehicles": vh}
 
 
@@ -54,12 +60,14 @@ def land(spark, src, folder, file_name):
 @pytest.fixture(scope="module")
 def streamed(spark):
     src = sources(spark)
-    landing = fresh_dir(spark, "landing")
     warehouse = Warehouse(spark, fresh_dir(spark, "stream-wh"))
-    checkpoint = fresh_dir(spark, "stream-ck")
-    qdir, qck = fresh_dir(spark, "q"), fresh_dir(spark, "q-ck")
-    for name in ["w1.xlsx", "w2.xlsx"]:
+    warehouse.declare(schemas.WAREHOUSE_SCHEMAS)  # empty tables do not stop the first batch
+    qdir = fresh_dir(spark, "q")
+    old, new = fresh_dir(spark, "landing"), fresh_dir(spark, "landing")
+    # w2 lands beside w1 and both are read again with a new checkpoint; w3 lands when the old files are gone
+    for name, landing in [("w1.xlsx", old), ("w2.xlsx", old), ("w3.xlsx", new)]:
         land(spark, src, landing, name)
+        checkpoint, qck = fresh_dir(spark, "stream-ck"), fresh_dir(spark, "q-ck")
         for _ in range(2):  # the second start finds nothing new: a restart must not double-count
             start_warehouse_stream(spark, landing, warehouse, checkpoint, available_now=True).awaitTermination()
             start_quarantine_stream(spark, landing, qdir, qck, available_now=True).awaitTermination()
@@ -82,7 +90,8 @@ def test_streamed_fact_equals_batch_fact(streamed):
 def test_streamed_daily_counts(streamed):
     warehouse, batch, _ = streamed
     counts = {r.Date: (r.Accidents, r.SevereAccidents) for r in current_daily_counts(warehouse).collect()}
-    assert counts == {dt.date(2025, 1, 10): (1, 0), dt.date(2025, 1, 12): (1, 1), dt.date(2024, 12, 30): (1, 0)}
+    assert counts == {dt.date(2025, 1, 10): (1, 0), dt.date(2025, 1, 12): (1, 1), dt.date(2024, 12, 30): (1, 0),
+                      dt.date(2025, 3, 5): (1, 1)}
 
 
 def test_quarantine_lists_every_reason_once(streamed):
@@ -90,4 +99,11 @@ def test_quarantine_lists_every_reason_once(streamed):
     got = sorted((r.src_file, r.src_row, r.AccidentID, tuple(r.Reasons)) for r in quarantine.collect())
     assert got == [("w1.xlsx", 2, 2, ("unparseable ReportedAt",)),
                    ("w1.xlsx", 3, None, ("null AccidentID",)),
-                   ("w2.xlsx", 2, 2, ("missing Location",))]
+                   ("w2.xlsx", 2, 2, ("missing Location",)),
+                   ("w3.xlsx", 2, None, ("null AccidentID",))]
+
+
+def test_appended_rows_are_neither_lost_nor_repeated(streamed):
+    warehouse, _, _ = streamed
+    assert sorted(r.VehicleID for r in warehouse.table("Dim_Vehicle").collect()) == [1, 2, 3]
+    assert sorted(r.ConditionID for r in warehouse.table("Dim_RoadCondition").collect()) == [10, 11]
