@@ -307,8 +307,8 @@ def incremental_refresh(spark: SparkSession, source_dir: str, cutoff: str = "202
 
 
 def severity_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Held-out accuracy of the severity model trained on the refreshed warehouse."""
-    return model.evaluate(refreshed(spark, source_dir).tables)
+    """Situations ranked by the severity model trained on the refreshed warehouse."""
+    return model.rank_situations(refreshed(spark, source_dir).tables)
 
 
 def condition_match_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

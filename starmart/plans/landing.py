@@ -15,11 +15,17 @@ def land_workbooks(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
     Writes ``sheet_manifest`` (one row per sheet found), ``missing_columns``
     and ``missing_sheets``, and raises :class:`audits.MissingSheetsError`
     before any sheet table is written when a workbook lacks a required sheet.
+    A folder without a workbook, and two workbooks of one file name (rows are
+    known by file name and position), stop the load before anything is written.
     Then the workbooks are decoded once into a staged wide table, which is
     split into ``accidents``, ``vehicles`` and ``road_conditions``, each row
     carrying its file's landing time.  Returns the landed tables read back.
     """
     out = out_dir.rstrip("/")
+    clashes = [f"{row.file_name}: {', '.join(row.paths)}"
+               for row in workbooks.clashing_names(spark, folder).orderBy("file_name").limit(20).collect()]
+    if clashes:
+        raise FileExistsError("workbooks share a file name: " + "; ".join(clashes))
     manifest_path = f"{out}/sheet_manifest.parquet"
     workbooks.scan_workbooks(spark, folder).write.mode("overwrite").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)

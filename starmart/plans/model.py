@@ -1,4 +1,4 @@
-"""Severity model: predict an accident's severity score from its situation.
+"""Severity model: learn severity scores from situations, to rank the dangerous ones.
 
 Features are the road surface and visibility of the matched reading, the
 vehicle type, the calendar month and the street.  They are hashed into a
@@ -12,17 +12,18 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.plans.reports import accident_star_view
 
 FEATURES = ["Surface", "Visibility", "VehicleType", "MonthName", "LocationName"]
 HELD_OUT_SHARE = 5  # one accident in five, by id hash
+SEVERE_LABEL = 2  # labels are scores less one
 
 
 def situations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -49,46 +50,43 @@ def train(rows: DataFrame, num_features: int = 1 << 18, reg_grid: list[float] |
           iters: int = 50, seed: int = 42) -> PipelineModel:
     """Fit the hashed-feature logistic regression, choosing its regularisation on a validation split.
 
-    The grid reaches strengths at which the model falls back to the class
-    frequencies, so a situation that does not help prediction cannot make the
-    chosen model worse than always predicting the most frequent score.
+    Settings are judged by log loss, since ranking needs good probabilities, not
+    only the likeliest score.  The grid reaches strengths at which the model
+    falls back to the class frequencies, so features that do not help prediction
+    do no harm.
     """
     filled = rows.fillna("none", subset=FEATURES)
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=num_features)
     lr = LogisticRegression(family="multinomial", maxIter=iters)
     grid = ParamGridBuilder().addGrid(lr.regParam, reg_grid or REG_GRID).build()
     search = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.75, seed=seed,
-                                  evaluator=MulticlassClassificationEvaluator(metricName="accuracy"))
+                                  evaluator=MulticlassClassificationEvaluator(metricName="logLoss"))
     chosen = Pipeline(stages=[hasher, search]).fit(filled)
     return PipelineModel(stages=[chosen.stages[0], chosen.stages[1].bestModel])
 
 
-def evaluate(tables: dict[str, DataFrame]) -> DataFrame:
-    """Train on the training split; held-out accuracy beside the majority-class baseline.
+def rank_situations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Held-out situations from the most to the least dangerous by the model's judgement.
 
-    Returns ``(Metric, Value)`` rows: ``held_out_rows``, ``held_out_accuracy``
-    and ``majority_baseline_accuracy`` (always predicting the most frequent
-    training score).
+    Trains on the training split and scores the held-out accidents.  One row per
+    ``Surface``, ``Visibility``, ``VehicleType`` and ``MonthName``: the held-out
+    ``Accidents``, the mean ``PredictedSevereShare`` beside the
+    ``ObservedSevereShare``, and ``Rank``.  ``HeldOutAuc``, the same on every row,
+    says how far the ranking can be trusted: the chance that a severe held-out
+    accident is scored above another one (0.5 is no better than chance).
     """
-    rows = situations(tables)
-    training, held_out = split(rows)
-    model = train(training)
-    scored = model.transform(held_out.fillna("none", subset=FEATURES))
-    top = training.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()
-    majority = top["label"] if top else 0.0
-    stats = scored.agg(
-        F.count(F.lit(1)).cast("double").alias("held_out_rows"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("held_out_accuracy"),
-        F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("majority_baseline_accuracy"))
-    return stats.selectExpr(
-        "stack(3, 'held_out_rows', held_out_rows, 'held_out_accuracy', held_out_accuracy, "
-        "'majority_baseline_accuracy', majority_baseline_accuracy) as (Metric, Value)")
-
-
-def rank_situations(model: PipelineModel, rows: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` surface, visibility and vehicle-type combinations with the highest predicted severe share."""
-    scored = model.transform(rows.fillna("none", subset=FEATURES))
-    with_p = scored.withColumn("p_severe", vector_to_array("probability")[2])
-    return (with_p.groupBy("Surface", "Visibility", "VehicleType")
-            .agg(F.count(F.lit(1)).alias("Accidents"), F.avg("p_severe").alias("PredictedSevereShare"))
-            .orderBy(F.desc("PredictedSevereShare"), "Surface", "Visibility", "VehicleType").limit(k))
+    training, held_out = split(situations(tables))
+    scored = train(training).transform(held_out.fillna("none", subset=FEATURES)).select(
+        *FEATURES, severe_probability().alias("p"), (F.col("label") == SEVERE_LABEL).cast("double").alias("severe"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="severe").evaluate(scored)
+    ranked = scored.groupBy("Surface", "Visibility", "VehicleType", "MonthName").agg(
+        F.count(F.lit(1)).alias("Accidents"), F.avg("p").alias("PredictedSevereShare"),
+        F.avg("severe").alias("ObservedSevereShare"))
+    # one row per combination of four short label lists, so a single window is small
+    order = Window.orderBy(F.desc("PredictedSevereShare"), "Surface", "Visibility", "VehicleType", "MonthName")
+    return ranked.select(F.row_number().over(order).alias("Rank"), "*", F.lit(auc).alias("HeldOutAuc"))
+
+
+def severe_probability():
+    """The predicted chance of the severe score; zero if training met no severe accident."""
+    return F.coalesce(F.try_element_at(vector_to_array("probability"), F.lit(SEVERE_LABEL + 1)), F.lit(0.0))

@@ -3,7 +3,7 @@
 Spark has no spreadsheet source, so a ``binaryFile`` scan hands each task whole
 workbook files and ``mapInPandas`` decodes them with the standard library
 (``zipfile`` and ``xml.etree``): sheet list, shared and inline strings, numeric
-cells and blank cells.  A workbook cannot be split, so parallelism is one file
+cells, date-styled cells and blank cells.  A workbook cannot be split, so parallelism is one file
 per task slot; a workbook holds at most 1,048,576 rows, which bounds the work
 of one file.  All sheets are decoded in one pass into one wide row per sheet
 row; the per-sheet tables are column selections of it.
@@ -11,8 +11,10 @@ row; the per-sheet tables are column selections of it.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -32,6 +34,14 @@ PKG_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Text cells holding exactly one of these read as null, as blank cells do.
 NULL_TOKENS = frozenset(["", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "#N/A", "<NA>"])
 
+# Number formats that spreadsheets define without a pattern and that show a calendar date.
+DATE_FORMATS = frozenset([*range(14, 18), 22, *range(27, 37), *range(50, 59)])
+# Quoted text, escaped characters and bracketed colours or locales of a number format's pattern.
+FORMAT_LITERALS = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
+
+# Rows handed to Spark at a time.
+CHUNK_ROWS = 10_000
+
 WIDE_COLUMNS: list[StructField] = []
 for _sheet, (_table, _schema) in schemas.SHEETS.items():
     for _f in _schema.fields:
@@ -61,6 +71,24 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{MAIN_NS}t"))
 
 
+def _date_styles(styles: bytes) -> set[str]:
+    """The cell style numbers whose number format shows a day or a year."""
+    root = ElementTree.fromstring(styles)
+    custom = {f.get("numFmtId"): FORMAT_LITERALS.sub("", f.get("formatCode", "")).lower()
+              for f in root.iter(f"{MAIN_NS}numFmt")}
+    dated = {str(i) for i in DATE_FORMATS} | {i for i, code in custom.items() if set(code) & set("yd")}
+    formats = root.find(f"{MAIN_NS}cellXfs")
+    return {str(i) for i, xf in enumerate(formats if formats is not None else []) if xf.get("numFmtId") in dated}
+
+
+def _iso_time(serial: str, epoch: dt.datetime) -> str | None:
+    """ISO text of a date serial (days since ``epoch``) to the nearest millisecond; null outside years 1 to 9999."""
+    try:
+        return (epoch + dt.timedelta(milliseconds=round(float(serial) * 86_400_000))).isoformat(" ")
+    except (ValueError, OverflowError):
+        return None
+
+
 class Workbook:
     """Read-only view of one ``.xlsx`` file held in memory."""
 
@@ -74,6 +102,10 @@ class Workbook:
         rels = ElementTree.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{PKG_NS}Relationship")}
         book = ElementTree.fromstring(self.zip.read("xl/workbook.xml"))
+        properties = book.find(f"{MAIN_NS}workbookPr")
+        from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+        self.epoch = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)
+        self.date_styles = _date_styles(self.zip.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
         self.sheets: dict[str, str] = {}
         for sheet in book.iter(f"{MAIN_NS}sheet"):
             target = targets[sheet.get(REL_ID)]
@@ -82,7 +114,10 @@ class Workbook:
             self.sheets[sheet.get("name")] = path
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
-        """``(row number, {column: (kind, text)})`` for every row element of a sheet."""
+        """``(row number, {column: (kind, text)})`` for every row element of a sheet.
+
+        Kinds are ``s`` (text), ``n`` (number) and ``d`` (a number shown as a date).
+        """
         with self.zip.open(self.sheets[sheet]) as stream:
             for _, elem in ElementTree.iterparse(stream):
                 if elem.tag != f"{MAIN_NS}row":
@@ -104,29 +139,46 @@ class Workbook:
                     elif kind in ("str", "e"):
                         cells[col] = ("s", v.text)
                     else:
-                        cells[col] = ("n", v.text)
+                        dated = kind == "n" and c.get("s") in self.date_styles
+                        cells[col] = ("d" if dated else "n", v.text)
                 yield int(elem.get("r") or 0), cells
                 elem.clear()
 
 
-def _cell_value(kind: str, text: str, as_long: bool):
-    if kind == "s" and text in NULL_TOKENS:
-        return None
-    if as_long:
+def _long(text: str) -> int | None:
+    """The whole number that ``text`` states, if it fits 64 bits."""
+    try:
+        number = int(text)
+    except ValueError:
         try:
-            return int(text)
-        except ValueError:
-            pass
-        try:
-            number = float(text)
+            real = float(text)
         except ValueError:
             return None
-        return int(number) if number.is_integer() else None
+        if not real.is_integer():
+            return None
+        number = int(real)
+    return number if -(1 << 63) <= number < 1 << 63 else None
+
+
+def _cell_value(kind: str, text: str, as_long: bool, epoch: dt.datetime):
+    if kind == "s" and text in NULL_TOKENS:
+        return None
+    if as_long:
+        return _long(text)
+    if kind == "d":
+        return _iso_time(text, epoch)
     if kind == "n" and text.endswith(".0"):
         return text[:-2]
     return text
 
 
+def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
+    columns = dict(zip(names, zip(*rows)))
+    for name in _LONG_COLUMNS:  # straight to 64-bit integers: a detour over floats would round large ids
+        columns[name] = pd.array(columns[name], dtype="Int64")
+    return pd.DataFrame(columns).astype({"src_row": "int32"})
+
+
 def _decode(batches: Iterator[pd.DataFrame], wanted: dict[str, list[str]]) -> Iterator[pd.DataFrame]:
     names = [f.name for f in WIDE_SCHEMA.fields]
     for batch in batches:
@@ -149,14 +201,13 @@ def _decode(batches: Iterator[pd.DataFrame], wanted: dict[str, list[str]]) -> It
                     for i, name in header.items():
                         if name in columns and i in cells:
                             kind, text = cells[i]
-                            record[name] = _cell_value(kind, text, name in _LONG_COLUMNS)
+                            record[name] = _cell_value(kind, text, name in _LONG_COLUMNS, book.epoch)
                     out.append(tuple(record[n] for n in names))
+                    if len(out) == CHUNK_ROWS:
+                        yield _frame(out, names)
+                        out = []
             if out:
-                frame = pd.DataFrame(out, columns=names)
-                for name in _LONG_COLUMNS:
-                    frame[name] = frame[name].astype("Int64")
-                frame["src_row"] = frame["src_row"].astype("int32")
-                yield frame
+                yield _frame(out, names)
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,6 +236,13 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
             .option("recursiveFileLookup", "true").load(folder))
 
 
+def clashing_names(spark: SparkSession, folder: str) -> DataFrame:
+    """File names that several workbooks below ``folder`` share, with their paths."""
+    return (_files(spark, folder).select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"))
+            .groupBy("file_name").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+            .where(F.size("paths") > 1))
+
+
 def read_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every data row of the known sheets of every workbook below ``folder``, in one wide table.
 

@@ -1,11 +1,13 @@
 """Reading workbooks in parallel, the landing manifest, and the sheet contract."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from starmart.plans.audits import MissingSheetsError
 from starmart.plans.landing import land_workbooks
+from starmart.sources import workbooks
 from starmart.sources.workbooks import read_workbooks, scan_workbooks
 from starmart.session import fresh_dir
 from xlsx import workbook
@@ -93,3 +95,44 @@ def test_landing_stops_when_a_sheet_is_missing(spark):
     missing = sorted(tuple(r) for r in spark.read.parquet(f"{out}/missing_sheets").collect())
     assert missing == [("c.xlsx", "Accidents"), ("c.xlsx", "RoadConditions")]
     assert not os.path.exists(local(f"{out}/accidents.parquet"))
+
+
+def plain(accidents):
+    return {"Accidents": [ACC_HEADER, *accidents], "Vehicles": [["VehicleID", "VehicleType"]],
+            "RoadConditions": [["ConditionID", "Location", "RecordedAt", "Surface", "Visibility"]]}
+
+
+def test_dates_and_numbers_of_cells(spark):
+    path = fresh_dir(spark, "xlsx")
+    write(local(path), "d.xlsx", plain([
+        [2**63 - 1, dt.datetime(2025, 1, 21, 10, 30), "A", "Minor", None, 45678.4375],
+        [2**63, dt.datetime(2025, 1, 21), "A", "Minor", 10**400, None]]))
+    got = sorted(tuple(r)[2:] for r in read_workbooks(spark, path)["accidents"].orderBy("src_row").collect()[:1])
+    assert got == [(2**63 - 1, "2025-01-21 10:30:00", "A", "Minor", None, "45678.4375")]
+    second = read_workbooks(spark, path)["accidents"].where("src_row = 2").first()
+    assert (second.AccidentID, second.ReportedAt, second.VehiclesInvolved) == (None, "2025-01-21 00:00:00", None)
+
+
+def test_formats_that_show_no_date_keep_the_number():
+    book = workbooks.Workbook(workbook({"S": [["x"], [dt.datetime(2025, 1, 21)]]}, '[Red]0.00&quot; days&quot;'))
+    assert [cells for _, cells in book.rows("S")][1] == {0: ("n", "45678.0")}
+
+
+def test_long_sheets_come_in_chunks():
+    import pandas as pd
+    content = workbook(plain([[i, None, "A", "Minor", 1, None] for i in range(workbooks.CHUNK_ROWS + 5)]))
+    batch = pd.DataFrame({"path": ["x/big.xlsx"], "content": [content]})
+    frames = list(workbooks._decode(iter([batch]), {"Accidents": ACC_HEADER}))
+    assert [len(f) for f in frames] == [workbooks.CHUNK_ROWS, 5]
+
+
+def test_landing_stops_on_workbooks_of_one_name_and_on_an_empty_folder(spark):
+    path = fresh_dir(spark, "xlsx")
+    for sub in ["north", "south"]:
+        write(os.path.join(local(path), sub), "may.xlsx", plain([[1, None, sub, "Minor", 1, None]]))
+    with pytest.raises(FileExistsError, match="north/may.xlsx.*south/may.xlsx"):
+        land_workbooks(spark, path, fresh_dir(spark, "landed"))
+    empty = fresh_dir(spark, "xlsx")
+    os.makedirs(local(empty))
+    with pytest.raises(FileNotFoundError):
+        land_workbooks(spark, empty, fresh_dir(spark, "landed"))

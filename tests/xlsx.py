@@ -1,7 +1,8 @@
-"""A tiny .xlsx writer for tests: inline-string text cells, numeric cells, blanks."""
+"""A tiny .xlsx writer for tests: inline-string text cells, numeric cells, dates, blanks."""
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import zipfile
 from xml.sax.saxutils import escape
@@ -20,7 +21,7 @@ def _ref(col: int, row: int) -> str:
     return f"{letters}{row}"
 
 
-def workbook(sheets: dict[str, list[list]]) -> bytes:
+def workbook(sheets: dict[str, list[list]], date_format: str = "dd/mm/yyyy hh:mm") -> bytes:
     """``{sheet name: rows}``; the first row is the header."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
@@ -32,6 +33,9 @@ def workbook(sheets: dict[str, list[list]]) -> bytes:
                    f'<Relationships xmlns="{RELS}">'
                    + "".join(f'<Relationship Id="rId{i + 1}" Target="worksheets/s{i + 1}.xml" Type="worksheet"/>'
                              for i in range(len(sheets))) + "</Relationships>")
+        z.writestr("xl/styles.xml",
+                   f'<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="170" formatCode="{date_format}"/></numFmts>'
+                   '<cellXfs><xf numFmtId="0"/><xf numFmtId="170"/></cellXfs></styleSheet>')
         for i, rows in enumerate(sheets.values()):
             body = []
             for r, values in enumerate(rows, start=1):
@@ -39,7 +43,10 @@ def workbook(sheets: dict[str, list[list]]) -> bytes:
                 for c, v in enumerate(values):
                     if v is None:
                         continue
-                    if isinstance(v, (int, float)):
+                    if isinstance(v, dt.datetime):  # days since 1899-12-30, in the second cell style
+                        days = (v - dt.datetime(1899, 12, 30)) / dt.timedelta(days=1)
+                        cells.append(f'<c r="{_ref(c, r)}" s="1"><v>{days!r}</v></c>')
+                    elif isinstance(v, (int, float)):
                         cells.append(f'<c r="{_ref(c, r)}"><v>{v}</v></c>')
                     else:
                         cells.append(f'<c r="{_ref(c, r)}" t="inlineStr"><is><t xml:space="preserve">'
