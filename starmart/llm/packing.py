@@ -24,9 +24,8 @@ TOGETHER = 128
 #: Latin letters in UTF-8, and ASCII signs other than the apostrophe.
 LETTER, SIGN = rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])", rb"[!-&(-/:-@\[-`{-~]"
 LETTERS = re.compile(LETTER + rb"+")
-#: A word of letters, then the signs that end it; any other word whole.
-PARTS = re.compile(LETTER + rb"++(?=" + SIGN + rb"*+(?:[ \t-\r]|\Z))|(?<=[a-z\x80-\xbf])" + SIGN
-                   + rb"++(?=[ \t-\r]|\Z)|[^ \t-\r]+")
+#: Signs that end a word, right after a letter.
+ENDING = re.compile(SIGN + rb"(?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))" + SIGN + rb"*+(?=[ \t-\r]|\Z)")
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -47,10 +46,11 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for at in range(0, len(texts), TOGETHER):
             raw = [text.encode("utf-8", "replace") for text in texts[at:at + TOGETHER]]
-            split = [PARTS.findall(r if b"<|" in r else r.lower()) for r in raw]  # special tokens heed case
+            # special tokens heed case and may end in signs
+            split = [r.split() if b"<|" in r else ENDING.sub(rb" \g<0>", r.lower()).split() for r in raw]
             if len(self.known) > KNOWN_PARTS:
                 self.known.clear()
-            self.learn({part for parts in split for part in parts if part not in self.known})
+            self.learn(set().union(*split).difference(self.known))
             for parts in split:
                 yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4")
 
