@@ -80,4 +80,6 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document and whether it is good enough to keep."""
-    return quality.classify(read(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")
+    docs = read(spark, source_dir, "documents")
+    stems = quality.insulting_stems(docs, read(spark, source_dir, "labels"))
+    return quality.classify(docs, stems=stems).withColumnRenamed("id", "doc_id")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from operator import eq
 
 import numpy as np
@@ -13,9 +14,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.staging import staged
+
 BUCKETS = 1 << 18
 MEASURED = 9
 SYMBOLS = b"#*$%&|~^<>{}[]=\\_@"
+MARKS = SYMBOLS + b".,;:!?\"'()"
+#: Bytes at the start of a word that stand for all its forms.
+STEM = 5
 NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 #: Words that insult a person.
 INSULTS = frozenset(w.encode() for w in (
@@ -40,11 +46,18 @@ class Measures:
     insults: Counter
 
 
-def measure(text: str | None) -> Measures:
+def measure(text: str | None, stems: frozenset[bytes] = frozenset()) -> Measures:
+    """Measures of one text. Words with one of the ``stems`` count as insults if they are over 1% of
+    the text and more than one, since a harmless word may begin like an insult."""
     raw = (text or "").encode("utf-8", "replace")
     low = raw.lower()
     words, size = low.split(), max(1, len(raw))
     n = max(1, len(words))
+    plain = low.translate(None, MARKS).split()
+    insults = Counter(w for w in plain if w in INSULTS)
+    alike = [w for w in plain if w[:STEM] in stems] if stems else []
+    if len(alike) > max(1, 0.01 * n):
+        insults.update(alike)
     symbols = size - len(raw.translate(None, SYMBOLS)) if raw else 0
     return Measures(
         words, len(set(words)) / n ** 0.9, sum(map(eq, words, words[1:])) / n,
@@ -52,7 +65,7 @@ def measure(text: str | None) -> Measures:
         symbols / size, sum(w[-1] in SYMBOLS for w in words) / n if symbols else 0.0,
         len(raw.translate(None, NO_LETTERS)) / size, _changed(raw, low) / size,
         sum(w.isupper() and len(w) > 1 for w in raw.split()) / n, raw.count(b"!") / n,
-        Counter(w for w in low.translate(None, SYMBOLS + b".,;:!?\"'()").split() if w in INSULTS))
+        insults)
 
 
 def _changed(a: bytes, b: bytes) -> int:
@@ -154,15 +167,57 @@ def score(x: np.ndarray, weight: np.ndarray) -> float:
     return float(1 / (1 + np.exp(-np.clip(weight[x] @ emphasis(x), -50, 50))))
 
 
+def insulting_stems(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    toxic_col: str = "toxic", per_class: int = 5000, least: int = 10,
+                    lift: float = 10.0) -> frozenset[bytes]:
+    """Stems of words that insult, in any language, learned from texts that people marked.
+
+    ``labels`` gives ids and whether their text is toxic (0 or 1; nulls are ignored). About
+    ``per_class`` toxic and as many other texts are read, chosen by a hash of the id, which
+    bounds the cost at any corpus size. A stem counts once for each pair of a preceding word
+    and a word, so that copies of a text add nothing. It is insulting if it has at least
+    ``least`` such pairs in toxic texts and is ``lift`` times as frequent there as elsewhere.
+    """
+    marked = labels.where(F.col(id_col).isNotNull() & F.col(toxic_col).isNotNull()).groupBy(
+        F.col(id_col).alias("id")).agg(F.max(F.col(toxic_col).cast("int")).alias("toxic"))
+    sizes = {r.toxic: r.n for r in marked.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    if not sizes.get(1) or not sizes.get(0):
+        return frozenset()
+    share = F.when(F.col("toxic") == 1, per_class / sizes[1]).otherwise(per_class / sizes[0])
+    chosen = marked.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen = set()
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                words = text.encode("utf-8", "replace").lower().translate(None, MARKS).split()
+                seen.update(zip(repeat(toxic), words, words[1:]))
+            yield pd.DataFrame(list(seen), columns=["toxic", "before", "word"])
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    counts = staged(
+        texts.join(F.broadcast(chosen), "id").select("text", "toxic")
+        .mapInPandas(pairs, "toxic int, before binary, word binary").distinct()
+        .groupBy(F.substring("word", 1, STEM).alias("stem"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")), "stems")
+    total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).first()
+    if not total.toxic or not total.other:
+        return frozenset()
+    found = counts.where((F.col("toxic") >= least) & (
+        F.col("toxic") / total.toxic >= lift * (F.col("other") + 1) / total.other))
+    return frozenset(bytes(r.stem) for r in found.select("stem").collect())
+
+
 def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 20_000,
-             threshold: float = 0.5) -> DataFrame:
-    """``id, score, posterior, votes, kept`` for every row: how good its text is, without any given label.
+             threshold: float = 0.5, stems: frozenset[bytes] = frozenset()) -> DataFrame:
+    """``id, score, posterior, votes, kept`` for every row: how good its text is.
 
     The labellers vote on every text; their accuracies come from how all votes in the corpus
     agree, for form and tone apart, and ``posterior`` is the chance that both are good. The
     posteriors of about ``sample`` texts, chosen by a hash of the text, teach a linear
     scorer over hashed features, which gives every text its ``score``; texts below
-    ``threshold`` are not ``kept``. Null and empty texts count as empty. Only the number of
+    ``threshold`` are not ``kept``. No text needs a label; ``stems`` adds insults learned by
+    :func:`insulting_stems` to the English ones known here. Null and empty texts count as empty. Only the number of
     texts per pattern of votes (a few thousand at most) and the sample reach the driver.
     """
     spark = docs.sparkSession
@@ -170,7 +225,7 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sa
 
     @F.pandas_udf("string")
     def voted(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: votes(measure(t)))
+        return texts.map(lambda t: votes(measure(t, stems)))
 
     counted = {r.votes: r.n for r in rows.select(voted("text").alias("votes")).groupBy("votes").agg(
         F.count("*").alias("n")).collect()}
@@ -187,7 +242,7 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sa
 
     @F.pandas_udf("votes string, features array<bigint>")
     def described(texts: pd.Series) -> pd.DataFrame:
-        found = [measure(t) for t in texts]
+        found = [measure(t, stems) for t in texts]
         return pd.DataFrame({"votes": [votes(m) for m in found], "features": [features(m) for m in found]})
 
     taught = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).select(
@@ -198,7 +253,7 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sa
     @F.pandas_udf("score double, posterior double, votes string")
     def judged(texts: pd.Series) -> pd.DataFrame:
         learned, known = shared.value
-        found = [(m, votes(m)) for m in map(measure, texts)]
+        found = [(m, votes(m)) for m in (measure(t, stems) for t in texts)]
         return pd.DataFrame([(score(features(m), learned), known.get(v), v) for m, v in found],
                             columns=["score", "posterior", "votes"])
 

@@ -186,6 +186,23 @@ def test_quality_separates_noise(spark, empty):
     assert quality.classify(empty).count() == 0
 
 
+def test_insults_are_learned_from_marked_texts(spark, empty):
+    """Words made up for the test: texts marked toxic hold forms of "grobnik" again and again."""
+    rnd = random.Random(6)
+    word = lambda: "".join(rnd.choice("abcdeghilmnorstu") for _ in range(rnd.randint(3, 8)))
+    text = lambda insult: " ".join(" ".join(word() for _ in range(20)) + insult * f" grobnik{word()[:2]}" for _ in range(4)) + "."
+    rows = [(i, text(i % 4 == 0)) for i in range(200)]
+    marks = [(i, int(i % 4 == 0)) for i in range(100)] + [(3, 0), (None, 1), (999, 1), (5, None)]
+    docs = spark.createDataFrame([*rows, (200, None), (201, rows[1][1] + " grobnik")], "doc_id bigint, text string")
+    labels = spark.createDataFrame(marks, "doc_id bigint, toxic int")
+    stems = quality.insulting_stems(docs, labels)
+    assert stems == {b"grobn"}
+    kept = {r.id for r in quality.classify(docs, stems=stems).where("kept").collect()}
+    assert not kept & set(range(0, 200, 4)) and len(kept & {i for i in range(200) if i % 4}) >= 148
+    assert 201 in kept  # one such word alone may be chance
+    assert quality.insulting_stems(docs, labels.limit(0)) == quality.insulting_stems(empty, labels) == frozenset()
+
+
 def test_url_lists_by_time(spark):
     entries = spark.createDataFrame([("bad.org", "block", "2024-01-10"), ("bad.org", "drop", "2024-03-01"),
                                      ("ok.bad.org", "allow", "2024-01-20"), ("fine.org/ads", "block", "2024-01-01"),
