@@ -27,8 +27,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 #: An opening tag ends an open element of these kinds, up to the given ancestors.
 CLOSES = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
           "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
-#: Elements and class, id or role names of what surrounds an article.
-AROUND_TAGS = frozenset("nav footer aside form button select dialog menu head".split())
+#: Elements that never hold an article, and class, id or role names of what surrounds one.
+AROUND_TAGS = frozenset("nav footer aside button select dialog menu head".split())
 AROUND_NAMES = frozenset(
     "ad ads adbox advert advertisement advertising banner breadcrumb breadcrumbs captcha comment comments consent "
     "cookie cookies copyright disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices "
@@ -37,6 +37,9 @@ AROUND_NAMES = frozenset(
 SITE_HEADER = frozenset("header masthead topbar".split())
 READERS = frozenset("comment comments replies reply disqus".split())
 HEADINGS = frozenset("h1 h2".split())
+ARTICLE_TAGS = frozenset("article main".split())
+#: Beside an article, a suspect element is content only with so many times its text, and that of a short one.
+OUTWEIGHS, SHORT = 20, 20
 
 
 @dataclass
@@ -50,18 +53,24 @@ class PathStats:
 
 @dataclass
 class Page:
-    """Text nodes of a page in order, as (path, block, text), and the totals of every path."""
+    """Text nodes of a page in order, as (path, block, text, marks).
 
-    nodes: list[tuple[tuple[str, ...], int, str]] = field(default_factory=list)
-    paths: dict[tuple[str, ...], PathStats] = field(default_factory=dict)
+    The marks are the numbers of the elements around a node that are suspects or articles.
+    ``suspects`` maps those that by their name surround an article, and ``articles`` the
+    article and main elements, to their own marks.
+    """
+
+    nodes: list[tuple[tuple[str, ...], int, str, tuple[int, ...]]] = field(default_factory=list)
+    suspects: dict[int, tuple[int, ...]] = field(default_factory=dict)
+    articles: dict[int, tuple[int, ...]] = field(default_factory=dict)
 
 
-def surrounds(tag: str, attrs: str, inside: bool) -> bool:
-    """Whether an element holds navigation, notices, adverts, forms or reader comments.
+def suspect(tag: str, attrs: str, inside: bool) -> bool:
+    """Whether an element's name says that it holds notices, adverts, a form or reader comments.
 
     ``inside`` an article a header belongs to the text; elsewhere it is the site's.
     """
-    if tag in AROUND_TAGS or tag == "header" and not inside:
+    if tag == "form" or tag == "header" and not inside:
         return True
     names = {w for m in NAMES.finditer(attrs) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())}
     if tag in ("html", "body", "main", "article"):
@@ -70,32 +79,23 @@ def surrounds(tag: str, attrs: str, inside: bool) -> bool:
 
 
 def parse(source: str) -> Page:
-    """Read a page leniently; text in elements that :func:`surrounds` an article is left out."""
-    page, stack, block, shut = Page(), [], 0, 0  # stack of (tag, surrounds); shut counts the latter
+    """Read a page leniently; text in elements that never hold an article is left out."""
+    page, stack, block, shut = Page(), [], 0, 0  # stack of (tag, shuts, marks); shut counts what shuts text out
 
     def close(to: int) -> None:
         nonlocal shut
-        shut -= sum(around for _, around in stack[to:])
+        shut -= sum(shuts for _, shuts, _ in stack[to:])
         del stack[to:]
 
     for token in TOKEN.finditer(source):
-        if token["text"]:
-            text = html.unescape(token["text"])
+        tag = (token["tag"] or "").lower()
+        if token["text"] or tag == "br":
             if shut == 0:
-                path = tuple(tag for tag, _ in stack if tag not in INLINE)
-                page.nodes.append((path, block, text))
-                stats = page.paths.setdefault(path, PathStats())
-                stats.length += len("".join(text.split()))
-                stats.punctuation += len(PUNCTUATION.findall(text))
-                stats.nodes += bool(text.strip())
+                page.nodes.append((tuple(t for t, _, _ in stack if t not in INLINE), block,
+                                   html.unescape(token["text"] or " "), stack[-1][2] if stack else ()))
             continue
-        tag = (token["tag"] or "").lower()
         if not tag:
             continue
-        if tag == "br":
-            if shut == 0:
-                page.nodes.append((tuple(t for t, _ in stack if t not in INLINE), block, " "))
-            continue
         block += tag not in INLINE
         if token["end"]:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
@@ -110,36 +110,104 @@ def parse(source: str) -> Page:
                         break
                     if stack[i][0] in within.split():
                         break
-            stack.append((tag, surrounds(tag, token["attrs"], any(t in ("article", "main") for t, _ in stack))))
+            marks = stack[-1][2] if stack else ()
+            number = len(page.suspects) + len(page.articles)
+            if suspect(tag, token["attrs"], any(t in ARTICLE_TAGS for t, _, _ in stack)):
+                page.suspects[number] = marks
+                marks = (*marks, number)
+            elif tag in ARTICLE_TAGS and shut == 0:
+                page.articles[number] = marks
+                marks = (*marks, number)
+            stack.append((tag, tag in AROUND_TAGS, marks))
             shut += stack[-1][1]
     return page
 
 
+def size(text: str) -> int:
+    return len("".join(text.split()))
+
+
+def path_stats(nodes: list) -> dict[tuple[str, ...], PathStats]:
+    """The totals of every path, in page order."""
+    paths: dict[tuple[str, ...], PathStats] = {}
+    for path, _, text, _ in nodes:
+        stats = paths.setdefault(path, PathStats())
+        stats.length += size(text)
+        stats.punctuation += len(PUNCTUATION.findall(text))
+        stats.nodes += bool(text.strip())
+    return paths
+
+
+def content_nodes(page: Page) -> list:
+    """The text nodes outside of what surrounds the article.
+
+    A name alone does not shut text out: a suspect element stays if it holds more dense
+    text than all that is left without it, as a form or a ``has-sidebar`` block around the whole
+    page does. An article element beside it must be outweighed many times, so that a
+    short article does not let an advert or the comments in.
+    """
+    if not page.suspects:
+        return page.nodes
+    dense = set(content_paths(path_stats(page.nodes)))
+    groups: dict[tuple[int, ...], int] = {}  # dense text by its marks
+    held = dict.fromkeys([*page.suspects, *page.articles], 0)  # of articles all text, of suspects the dense
+    for path, _, text, marks in page.nodes:
+        length = size(text)
+        if path in dense:
+            groups[marks] = groups.get(marks, 0) + length
+        for mark in marks:
+            held[mark] += length if path in dense or mark in page.articles else 0
+    out = set(page.suspects)
+
+    def left(around: tuple[int, ...]) -> float:
+        """Dense text not shut out; that of suspects let in elsewhere than ``around`` counts little."""
+        return sum(n if page.suspects.keys() & set(marks) <= set(around) else n / OUTWEIGHS
+                   for marks, n in groups.items() if out.isdisjoint(marks))
+
+    least = left(())
+    for number in sorted(page.suspects, key=lambda n: (-held[n], n)):
+        if held[number] <= least:
+            break
+        if held[number] <= left(page.suspects[number]):
+            continue
+        beside = [held[a] for a, marks in page.articles.items()
+                  if number not in marks and a not in page.suspects[number] and out.isdisjoint(marks)]
+        if not beside or held[number] > OUTWEIGHS * max(SHORT, *beside):
+            out.discard(number)
+            least = left(())
+    return [node for node in page.nodes if out.isdisjoint(node[3])]
+
+
 def content_paths(paths: dict[tuple[str, ...], PathStats]) -> list[tuple[str, ...]]:
     """Paths whose text is dense: the mean text length and punctuation of a path's nodes,
-    each smoothed over its neighbours in page order, fused as a product, at least the mean."""
+    each smoothed over its neighbours in page order, fused as a product.
+
+    The product must reach the mean over the paths or, where most paths are dense, three
+    quarters of the mean over the text.
+    """
     order = [p for p, s in paths.items() if s.nodes]
 
     def smoothed(total) -> list[float]:
         ratio = [math.log1p(total(paths[p]) / paths[p].nodes) for p in order]
-        return [(2 * r + sum(ratio[max(0, i - 1):i] + ratio[i + 1:i + 2])) / 4 for i, r in enumerate(ratio)]
+        beside = [ratio[max(0, i - 1):i] + ratio[i + 1:i + 2] for i in range(len(ratio))]
+        return [(2 * r + sum(b)) / (2 + len(b)) for r, b in zip(ratio, beside)]
 
     scores = [(length + 1e-9) * (1 + marks) for length, marks in zip(
         smoothed(lambda s: s.length), smoothed(lambda s: s.punctuation))]
-    least = sum(scores) / max(1, len(scores)) * (1 - 1e-9)
+    typical = sum(score * paths[p].length for p, score in zip(order, scores)) / max(1, sum(paths[p].length for p in order))
+    least = min(sum(scores) / max(1, len(scores)), 0.75 * typical) * (1 - 1e-9)
     return [p for p, score in zip(order, scores) if score >= least]
 
 
-def container(page: Page) -> tuple[str, ...]:
-    """Path of the element that holds the content: the article or main part around most of it,
-    else the deepest element with nine tenths of it."""
-    chosen = {p: page.paths[p].length for p in content_paths(page.paths)}
+def container(dense: dict[tuple[str, ...], int]) -> tuple[str, ...]:
+    """Path of the element around the ``dense`` paths, given with their lengths: the article or
+    main part around most of their text, else the deepest element with nine tenths of it."""
     within: dict[tuple[str, ...], int] = {}
-    for path, length in chosen.items():
+    for path, length in dense.items():
         for depth in range(len(path) + 1):
             within[path[:depth]] = within.get(path[:depth], 0) + length
-    total = sum(chosen.values())
-    named = [p for p, n in within.items() if p and p[-1] in ("article", "main") and 2 * n >= total]
+    total = sum(dense.values())
+    named = [p for p, n in within.items() if p and p[-1] in ARTICLE_TAGS and 2 * n >= total]
     if named:
         return max(named, key=lambda p: (p[-1] == "article", -len(p)))
     held = [p for p, n in within.items() if 10 * n >= 9 * total and (not p or p[-1] not in ("p", "li", "td", *HEADINGS))]
@@ -149,14 +217,17 @@ def container(page: Page) -> tuple[str, ...]:
 def main_text(source: str | None) -> str:
     """The article of a page: its blocks in page order, one a line, white space made single.
 
-    Whatever lies in the content's container is kept whole, short paragraphs included, and so
-    are first- and second-level headings before it.
+    Text at dense tag paths is taken wherever it lies. So that headings, lists and captions
+    between it are not lost, the element around most of it is kept whole, and so are first-
+    and second-level headings before it.
     """
-    page = parse(source or "")
-    top = container(page)
+    nodes = content_nodes(parse(source or ""))
+    paths = path_stats(nodes)
+    dense = {p: paths[p].length for p in content_paths(paths)}
+    top = container(dense)
     blocks: dict[int, list[str]] = {}
-    for path, block, text in page.nodes:
-        if path[:len(top)] == top or path and path[-1] in HEADINGS and "article" not in top:
+    for path, block, text, _ in nodes:
+        if path in dense or path[:len(top)] == top or path and path[-1] in HEADINGS and "article" not in top:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

@@ -175,6 +175,26 @@ def test_main_text_by_hand():
     assert html_text.main_text("plain < text") == "plain < text"
 
 
+def test_main_text_is_whole_whatever_surrounds_it():
+    """Pages made up for the test."""
+    lines = [f"Paragraph {i} tells, at some length, what happened on that day; and why it did." for i in range(8)]
+    body = "".join(f"<p>{x}</p>" for x in lines)
+    around = "<nav><a href=/>Home</a></nav>", "<div class=sidebar><p>Most read, this week.</p></div><footer>Foot</footer>"
+    for start, end in [("<div class='content has-sidebar'>", "</div>"), ("<form id=aspnetForm>", "</form>"),
+                       ("<form><div class='share social'><article>", "</article></div></form>"),
+                       ("<main><div class='post comments-open'>", "</div></main>")]:
+        assert html_text.main_text(f"<body>{start}{around[0]}{body}{around[1]}{end}") == "\n".join(lines)
+    lead = "A lead paragraph, dense as the rest, says what the article is about."
+    assert html_text.main_text(f"<body><div><p>{lead}</p><section>{body}</section></div>") == "\n".join([lead, *lines])
+    assert html_text.main_text(f"<body><div><p>{lead}</p></div><article>{body}</article>") == "\n".join([lead, *lines])
+    comments = f"<div id=comments>{body}</div>"
+    assert html_text.main_text(f"<body><article><p>{lead}</p></article>{comments}") == lead
+    page = f"<body><div class='content has-sidebar'>{body}</div><div class=cookie>Cookies, yes.</div><div id=comments>{body}{body}</div>"
+    assert html_text.main_text(page).startswith("\n".join(lines)) and "Cookies" not in html_text.main_text(page)
+    links = "<ul>" + "".join(f"<li><a href=/{i}>Topic {i}</a></li>" for i in range(9)) + "</ul>"
+    assert html_text.main_text(f"<body><div>{links}</div><section>{body}</section>") == "\n".join(lines)
+
+
 def test_quality_separates_noise(spark, empty):
     rnd = random.Random(2)
     word = lambda: "".join(rnd.choice("abcdeghilmnorstu") for _ in range(rnd.randint(3, 8)))
