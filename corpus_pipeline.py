@@ -12,16 +12,12 @@ from pyspark.sql import functions as F
 from starmart.llm import exact_dedup, jobs, langid, mixing, packing, simhash
 from starmart.llm.staging import staged
 
-#: A document stays if a known language makes up at least this share of it.
-MIN_LANGUAGE_SHARE = 0.5
-
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: null texts, texts without a letter, even mixtures."""
+    """Drop documents in no known language: null texts and texts without a letter."""
     found = langid.language_of(F.col("text"), jobs.language_model(jobs.read(spark, sf_dir, "documents")))
     scored = docs.select(F.struct("*").alias("doc"), found.alias("found"))
-    return scored.where((F.col("found.lang_pred") != langid.UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE_SHARE)
-                        ).select("doc.*")
+    return scored.where(F.col("found.lang_pred") != langid.UNKNOWN).select("doc.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

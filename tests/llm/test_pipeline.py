@@ -21,3 +21,14 @@ def test_stages_keep_one_of_each_clean_document(spark, tmp_path):
     assert counts == [33, 31, 31]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert 0 < packed.select("doc_id").distinct().count() <= 31
+
+
+def test_mixed_languages_stay(spark, tmp_path):
+    """Three made-up languages, each with letters of its own, and a text with a third of each."""
+    rnd = random.Random(7)
+    text = lambda letters, n: " ".join("".join(rnd.choices(letters, k=5)) for _ in range(n))
+    rows = [(i, text(letters, 60), letters) for i, letters in enumerate(["abcde", "klmno", "uvwxy"] * 20)]
+    rows += [(60, " ".join(text(letters, 40) for letters in ("abcde", "klmno", "uvwxy")), None), (61, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id for r in corpus_pipeline.identified(spark, docs, str(tmp_path)).collect()} == set(range(61))
