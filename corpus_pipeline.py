@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from starmart.llm import exact_dedup, jobs, langid, mixing, packing, simhash
 from starmart.llm.staging import staged
 
+#: Column with the key of a row while a stage decides.
+ROW = "_row"
+
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language: null texts and texts without a letter."""
@@ -21,19 +24,25 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of every group of equal texts, and of rows that repeat both id and text one."""
-    once = _without(docs, exact_dedup.exact_groups(docs).where("not kept")).withColumn("_text", F.xxhash64("text"))
-    return once.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    """Keep the first of every group of equal texts."""
+    rows = _keyed(docs)
+    found = exact_dedup.exact_groups(rows, id_col=ROW).where("group_size > 1")
+    return _without(rows, _all_but_first(rows, found.select(F.col("id").alias(ROW), F.col("keep_id").alias("group"))))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of every group of near copies."""
-    return _without(docs, simhash.near_duplicates(docs).where("id <> component_id"))
+    rows = _keyed(docs)
+    found = simhash.near_duplicates(rows, id_col=ROW)
+    return _without(rows, _all_but_first(rows, found.select(F.col("id").alias(ROW), F.col("component_id").alias("group"))))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics come closer to equal shares."""
-    return _without(docs, mixing.mix(docs, mixing.corpus_columns()).where("not sampled"))
+    rows = _keyed(docs)
+    drawn = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    found = mixing.mix(rows, mixing.corpus_columns(), id_col=ROW, drawn=drawn)
+    return _without(rows, found.where("not sampled").select(F.col("id").alias(ROW)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +50,21 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack(docs, jobs.tokenizer_path()).withColumnRenamed("id", "doc_id")
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not in ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for every row, stored, since document ids may repeat or be missing."""
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _all_but_first(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Keys of the rows in ``groups`` (key and group) but the one with the smallest document id of each."""
+    members = staged(groups.join(rows.select(ROW, "doc_id"), ROW), "members")
+    first = members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return members.select(ROW).join(first.select(f"first.{ROW}"), ROW, "left_anti")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose key is not in ``dropped``."""
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)
 
 
 STAGES = [

@@ -66,19 +66,21 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float,
 
 
 def mix(docs: DataFrame, columns: dict[str, Column], targets: dict[str, DataFrame] | None = None,
-        keep: float = 0.7, seed: int = 17, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        keep: float = 0.7, seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
+        drawn: Column | None = None) -> DataFrame:
     """``id``, the mixing ``columns``, ``tokens``, ``probability`` and ``sampled`` for every row.
 
     Token weights are raked to the ``targets`` (value and share per column; by default
     :func:`tempered` shares), for a sample of ``keep`` of all tokens. A document's
-    probability is the share of its cell's tokens that is wanted; a hash of its id decides,
-    so a rerun takes the same documents. Tokens are runs of anything but white
+    probability is the share of its cell's tokens that is wanted; a hash of its id decides, or
+    of ``drawn`` where ids change from run to run, so a rerun takes the same documents. Tokens are runs of anything but white
     space, one at least. A null in a column is a value of its own, ``(none)``; a null text
     counts as one token. Rows that repeat an id share one decision where their columns agree.
     """
     names = list(columns)
     measured = staged(docs.select(
         F.col(id_col).cast("long").alias("id"),
+        F.xxhash64(F.col(id_col).cast("long") if drawn is None else drawn, F.lit(seed)).alias("draw"),
         *[F.coalesce(c.cast("string"), F.lit(MISSING)).alias(n) for n, c in columns.items()],
         F.greatest(F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+")), F.lit(1)).cast("long")
         .alias("tokens")), "measured")
@@ -86,6 +88,6 @@ def mix(docs: DataFrame, columns: dict[str, Column], targets: dict[str, DataFram
     budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     fitted = rake(cells, targets or {n: tempered(cells, n) for n in names}, budget)
     chance = fitted.select(*names, (F.col("weight") / F.col("tokens")).alias("probability"))
-    draw = F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(SCALE)) / SCALE
+    draw = F.pmod("draw", F.lit(SCALE)) / SCALE
     return measured.join(chance, names).select(
         "id", *names, "tokens", "probability", (draw < F.col("probability")).alias("sampled"))

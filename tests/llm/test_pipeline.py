@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from starmart.llm import mixing
 
 
 def test_stages_keep_one_of_each_clean_document(spark, tmp_path):
@@ -32,3 +33,20 @@ def test_mixed_languages_stay(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert {r.doc_id for r in corpus_pipeline.identified(spark, docs, str(tmp_path)).collect()} == set(range(61))
+
+
+def test_only_the_marked_rows_of_a_repeated_id_go(spark, tmp_path):
+    """Ids made up to clash, as in merged crawls, or to be missing."""
+    rnd = random.Random(8)
+    text = lambda: " ".join("".join(rnd.choice("abcdehilmnorstu") for _ in range(5)) for _ in range(200))
+    first, second, third, other, lone = (text() for _ in range(5))
+    rows = [(1, first), (2, first), (2, second), (3, third), (4, third + "!!"), (4, other), (None, third + "!!"), (None, lone)]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id bigint, text string, lang string, source string")
+    once = corpus_pipeline.without_copies(spark, docs, str(tmp_path))
+    assert {(r.doc_id, r.text) for r in once.collect()} == set(rows) - {(2, first), (None, third + "!!")}
+    apart = corpus_pipeline.without_near_copies(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in apart.collect()) == sorted([first, second, third, other, lone])
+    assert apart.columns == docs.columns
+    many = spark.createDataFrame([(i % 50, text(), "en", "s") for i in range(100)], docs.schema)
+    marked = mixing.mix(many, mixing.corpus_columns()).where("sampled").count()
+    assert corpus_pipeline.mixed(spark, many, str(tmp_path)).count() == marked
