@@ -37,9 +37,12 @@ def intervals(entries: DataFrame) -> DataFrame:
     ``allow``, or ``drop`` to take the key off the list) and ``dated``. An entry holds until
     the next one for its key; the last has a null ``until``. Of entries for the same key and
     time the first action in the alphabet counts. Entries without key, action or date are ignored.
+    Case counts in paths, not in hosts.
     """
+    key = F.regexp_replace("key", "/+$", "")
+    host = F.substring_index(key, "/", 1)
     once = entries.where("key is not null and action is not null and dated is not null").groupBy(
-        F.lower(F.regexp_replace("key", "/+$", "")).alias("key"), F.col("dated").alias("since")).agg(
+        F.concat(F.lower(host), F.substr(key, F.length(host) + 1)).alias("key"), F.col("dated").alias("since")).agg(
         F.min("action").alias("action"))
     return once.select("key", "action", "since", F.lead("since").over(
         Window.partitionBy("key").orderBy("since")).alias("until")).where("action <> 'drop'")

@@ -226,10 +226,13 @@ def test_insults_are_learned_from_marked_texts(spark, empty):
 def test_url_lists_by_time(spark):
     entries = spark.createDataFrame([("bad.org", "block", "2024-01-10"), ("bad.org", "drop", "2024-03-01"),
                                      ("ok.bad.org", "allow", "2024-01-20"), ("fine.org/ads", "block", "2024-01-01"),
+                                     ("Case.org/News/", "block", "2024-01-01"),
                                      (None, "block", "2024-01-01")], "key string, action string, dated string")
     captures = [(1, "http://www.bad.org/x", "2024-01-09"), (2, "http://WWW.bad.org:80/x", "2024-01-10"),
                 (3, "http://bad.org", "2024-03-01"), (4, "https://ok.bad.org/", "2024-02-01"), (5, "http://fine.org/ads/1?q", "2025-06-01"),
-                (6, "http://fine.org/adsx", "2025-06-01"), (7, None, "2024-02-01"), (8, "not a url", "2024-02-01"), (9, "http://bad.org", None)]
+                (6, "http://fine.org/adsx", "2025-06-01"), (7, None, "2024-02-01"), (8, "not a url", "2024-02-01"), (9, "http://bad.org", None),
+                (10, "http://CASE.org/News/1", "2024-02-01"), (11, "http://case.org/news/1", "2024-02-01")]
     got = url_filter.judge(spark.createDataFrame(captures, "page_id bigint, url string, fetched_at string"), entries)
-    assert {r.id: r.blocked for r in got.collect()} == {1: False, 2: True, 3: False, 4: False, 5: True, 6: False, 7: False, 8: False, 9: False}
+    assert {r.id: r.blocked for r in got.collect()} == {1: False, 2: True, 3: False, 4: False, 5: True, 6: False, 7: False, 8: False, 9: False,
+                                                            10: True, 11: False}
     assert url_filter.judge(spark.createDataFrame([], "page_id bigint, url string, fetched_at string"), entries).count() == 0
