@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -71,7 +72,6 @@ def test_near_links_equal_brute_force(spark):
 
 
 def test_exact_groups_equal_brute_force(docs, texts, empty):
-    import re
     plain = [re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for t in texts]
     first, size = {}, Counter(plain)
     for i, t in enumerate(plain):
@@ -164,6 +164,34 @@ def test_licenses_by_hand(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def spellings(parsed):
+    """Texts that a parsed pattern accepts: every branch, and the fewest and one more repeats."""
+    out = [""]
+    for kind, value in parsed:
+        name = str(kind)
+        if name == "LITERAL":
+            some = [chr(value)]
+        elif name == "IN":
+            some = [chr(value[0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0]) if str(value[0][0]) in ("LITERAL", "RANGE") else "x"]
+        elif name == "BRANCH":
+            some = [s for branch in value[1] for s in spellings(branch)]
+        elif name == "SUBPATTERN":
+            some = spellings(value[-1])
+        else:
+            assert name in ("MAX_REPEAT", "MIN_REPEAT"), name
+            some = [s * n for s in spellings(value[2]) for n in {value[0], max(1, value[0])}]
+        out = [a + b for a in out for b in some]
+    return out
+
+
+def test_keywords_let_every_spelling_of_their_licence_pass():
+    for file in ("license_rules.txt", "license_texts.txt"):
+        for label, keyword, pattern in licenses._entries(file):
+            assert all(keyword in s for s in spellings(re._parser.parse(pattern))), (label, keyword)
+    assert licenses.scan("Weights under CreativeML Open RAIL-M.")[5] == "openrail"
+    assert licenses.scan("Data: CC-0 1.0.")[5] == licenses.scan("Data: CC0.")[5] == "cc0-1.0"
+
+
 def test_main_text_by_hand():
     page = ("<html><head><title>T</title></head><body class='with sidebar'><nav><a href=/>Home</a></nav><header>Site</header>"
             "<div class='cookie-notice'>We use cookies, many of them, for all sorts of reasons.</div>"
