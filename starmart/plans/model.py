@@ -66,19 +66,19 @@ def train(rows: DataFrame, num_features: int = 1 << 18, reg_grid: list[float] |
 
 
 def rank_situations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Held-out situations from the most to the least dangerous by the model's judgement.
+    """All situations from the most to the least dangerous by the model's judgement.
 
-    Trains on the training split and scores the held-out accidents.  One row per
-    ``Surface``, ``Visibility``, ``VehicleType`` and ``MonthName``: the held-out
+    Trains on the training split and scores every accident.  One row per
+    ``Surface``, ``Visibility``, ``VehicleType`` and ``MonthName``: its
     ``Accidents``, the mean ``PredictedSevereShare`` beside the
     ``ObservedSevereShare``, and ``Rank``.  ``HeldOutAuc``, the same on every row,
     says how far the ranking can be trusted: the chance that a severe held-out
     accident is scored above another one (0.5 is no better than chance).
     """
-    training, held_out = split(situations(tables))
-    scored = train(training).transform(held_out.fillna("none", subset=FEATURES)).select(
-        *FEATURES, severe_probability().alias("p"), (F.col("label") == SEVERE_LABEL).cast("double").alias("severe"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="severe").evaluate(scored)
+    rows = situations(tables)
+    scored = train(split(rows)[0]).transform(rows.fillna("none", subset=FEATURES)).select(
+        "AccidentID", *FEATURES, severe_probability().alias("p"), (F.col("label") == SEVERE_LABEL).cast("double").alias("severe"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="severe").evaluate(split(scored)[1])
     ranked = scored.groupBy("Surface", "Visibility", "VehicleType", "MonthName").agg(
         F.count(F.lit(1)).alias("Accidents"), F.avg("p").alias("PredictedSevereShare"),
         F.avg("severe").alias("ObservedSevereShare"))

@@ -15,4 +15,4 @@ def test_dangerous_situations_rank_first(spark, monkeypatch):
     assert ranked[0].Surface == "Ice" and [r.Rank for r in ranked] == [1, 2, 3]
     assert ranked[0].HeldOutAuc > 0.8
     assert ranked[0].ObservedSevereShare > 0.7 > 0.4 > ranked[1].ObservedSevereShare
-    assert sum(r.Accidents for r in ranked) == model.split(situations)[1].count()
+    assert sum(r.Accidents for r in ranked) == 600  # those of the training split too
