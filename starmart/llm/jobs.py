@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import exact_dedup, html_text, imatch, langid, licenses, mixing, packing, quality, simhash
+from starmart.llm import exact_dedup, html_text, imatch, langid, licenses, mixing, packing, quality, simhash, toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -83,3 +83,12 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read(spark, source_dir, "documents")
     stems = quality.insulting_stems(docs, read(spark, source_dir, "labels"))
     return quality.classify(docs, stems=stems).withColumnRenamed("id", "doc_id")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each document is toxic, learned from four fifths of the marked ones."""
+    docs = read(spark, source_dir, "documents")
+    apart = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    model = toxicity.train(docs, read(spark, source_dir, "labels").where(~apart))
+    return toxicity.score(docs, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
