@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import exact_dedup, html_text, imatch, langid, licenses, mixing, packing, quality, simhash, toxicity
+from starmart.llm import (exact_dedup, html_text, imatch, langid, licenses, mixing, packing, quality, search, simhash,
+                          toxicity)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -92,3 +93,8 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.train(docs, read(spark, source_dir, "labels").where(~apart))
     return toxicity.score(docs, model).withColumnRenamed("id", "doc_id").select(
         "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best."""
+    return search.search(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
