@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from starmart.llm.imatch import PARTING
 from starmart.llm.staging import staged
 
-PROBES = 4
+PROBES = 6
 #: Signature bits for each term, at least; a signature's size is the next power of two.
-BITS = 12
+BITS = 20
 #: A block of signatures is closed when it holds so many bits.
 BLOCK = 1 << 23
 #: Documents whose bounds are computed together.
