@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,17 +13,40 @@ ISO_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
-def parse_timestamp(col: Column | str) -> Column:
+# Further layouts a caller can name, each parsed from trimmed text.
+DAY_FIRST = "DD/MM/YYYY HH:MM"
+DAY_NUMBER = "day number"
+
+
+def _day_first(text: Column) -> Column:
+    """A day-first date and time with every digit written."""
+    iso = F.regexp_replace(text, "^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$", "$3-$2-$1 $4:00")
+    return F.when(iso != text, iso.try_cast("timestamp_ntz"))
+
+
+def _day_number(text: Column) -> Column:
+    """Days since 1899-12-30 as spreadsheets count them, to the nearest second, halves up."""
+    seconds = F.round(text.try_cast("decimal(25,20)") * 86_400, 0).cast("long")
+    since = F.make_dt_interval((seconds / 86_400).cast("int"), secs=(seconds % 86_400).cast("decimal(18,6)"))
+    return F.when(text.rlike(r"^[0-9]{5}(\.[0-9]+)?$"), F.expr("TIMESTAMP_NTZ'1899-12-30 00:00:00'") + since)
+
+
+FURTHER_LAYOUTS = {DAY_FIRST: _day_first, DAY_NUMBER: _day_number}
+
+
+def parse_timestamp(col: Column | str, layouts: Sequence[str] = ()) -> Column:
     """Parse a raw time string into ``timestamp_ntz``, null when it is not accepted.
 
     Surrounding white space is ignored.  The layout is checked first, so every
     other spelling (``DD/MM/YYYY``, day serials, words) is null; ``try_cast``
     then rejects impossible dates and times such as 2024-02-30 or hour 25.  No
-    time zone is applied.
+    time zone is applied.  ``layouts`` names further ones of ``FURTHER_LAYOUTS`` to
+    accept where the text is in no ISO layout.
     """
     c = F.col(col) if isinstance(col, str) else col
     text = F.regexp_replace(c, _EDGE_SPACE, "")
-    return F.when(text.rlike(ISO_LAYOUT), text.try_cast("timestamp_ntz"))
+    iso = F.when(text.rlike(ISO_LAYOUT), text.try_cast("timestamp_ntz"))
+    return F.coalesce(iso, *[FURTHER_LAYOUTS[name](text) for name in layouts]) if layouts else iso
 
 
 _EPOCH_DAY = "DATE'1970-01-01'"

@@ -32,9 +32,13 @@ class MissingSheetsError(RuntimeError):
 
 
 def raise_if_missing(missing: DataFrame, where: str) -> None:
-    """Stop the load with :class:`MissingSheetsError` when the missing-sheet list has any row."""
-    if missing.limit(1).count():
-        raise MissingSheetsError(f"landed workbooks lack required sheets; see {where}")
+    """Stop the load with :class:`MissingSheetsError`, which names every missing sheet, when there is any.
+
+    A workbook lacks three sheets at most, so the list is as short as that of the workbooks.
+    """
+    found = [f"{r.missing_sheet} in {r.file_name}" for r in missing.orderBy("file_name", "missing_sheet").toLocalIterator()]
+    if found:
+        raise MissingSheetsError(f"landed workbooks lack required sheets (see {where}): {', '.join(found)}")
 
 
 def missing_columns(manifest: DataFrame, required: dict[str, list[str]] | None = None) -> DataFrame:

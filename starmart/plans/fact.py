@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,17 +28,17 @@ class KeyPolicy:
 
 
 def attach_nearest(loadable: DataFrame, parsed_readings: DataFrame,
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Loadable accidents with ``ConditionID``, ``RecordedAt``, ``Matched`` and ``GapMicros`` of the nearest reading.
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS, payload: Sequence[str] = ("ConditionID",)) -> DataFrame:
+    """Loadable accidents with ``RecordedAt``, ``Matched``, ``GapMicros`` and the ``payload`` of the nearest reading.
 
     Readings with null surface, visibility or id still count; ties in time go
     to the reading earliest in source order.  The match is computed once per
     distinct (location, time) and joined back.
     """
     matches = nearest_in_time(loadable.select("Location", "ReportedAt"),
-                              parsed_readings.select("Location", "RecordedAt", ORDER, "ConditionID"),
+                              parsed_readings.select("Location", "RecordedAt", ORDER, *payload),
                               by="Location", probe_time="ReportedAt", event_time="RecordedAt",
-                              event_order=ORDER, payload=["ConditionID"],
+                              event_order=ORDER, payload=list(payload),
                               bucket_seconds=bucket_seconds)
     return (loadable.join(matches, ["Location", "ReportedAt"], "left")
             .withColumn("Matched", F.col("GapMicros").isNotNull()))
@@ -88,3 +89,11 @@ FACT_COLUMNS = ["AccidentID", "DateID", "LocationID", "VehicleID", "RoadConditio
 def fact_accidents(keyed: DataFrame) -> DataFrame:
     """The fact columns of :func:`keyed_accidents`."""
     return keyed.select(*FACT_COLUMNS)
+
+
+def named_facts(tables: dict[str, DataFrame]) -> DataFrame:
+    """The stored fact with calendar date and location name in place of their keys."""
+    dates = tables["Dim_Date"].select("DateID", "Date")
+    places = tables["Dim_Location"].select("LocationID", F.col("LocationName").alias("Location"))
+    return (tables["Fact_Accidents"].join(dates, "DateID", "left").join(places, "LocationID", "left")
+            .select("AccidentID", "Date", "Location", "VehicleID", "RoadConditionID", "VehiclesInvolved", "SeverityScore"))

@@ -8,24 +8,29 @@ landing order.  ``_state_readings`` holds the road readings collapsed to one
 per (location, time), earliest in source order, which is all the nearest-time
 match needs.
 
-A merge recomputes only the affected accidents: those with rows in the new
-batch and those at a location that received new readings.  Existing location
+A merge recomputes the accidents it reports and those at a street that received new readings, and
+replaces those that changed.  Tables with one row per accident are sliced by its id, and
+only slices that hold a changed accident are written again.  Existing location
 and date members keep their keys; new members are numbered after the current
-maximum in first-seen order among the new rows.  Vehicle and road-condition
-rows are appended.  Tables that only grow (the four dimensions and the set of
-reading locations) take each batch as a new part instead of being rewritten.
+maximum in first-seen order among the new rows.  The dimensions, the readings and the set of
+reading locations take each batch as a further folder instead of being rewritten.
 Merges of landed files also record them in ``_state_landed_files``.
+
+A merge publishes only on top of the version it has read.  If another one was faster, it is
+done again on the newest version, so overlapping merges lose nothing and number no member twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import first_seen_keys
 from starmart.operators.merge import first_non_null_with_order
 from starmart.plans import audits, dimensions, fact, staging
-from starmart.plans.store import Run, Warehouse
+from starmart.plans.store import Run, VersionTaken, Warehouse, slice_of
 
 ACCIDENT_STATE = "_state_accidents"
 READING_STATE = "_state_readings"
@@ -55,12 +60,10 @@ def reading_state(parsed_readings: DataFrame) -> DataFrame:
             .select("Location", "RecordedAt", F.col("_m.o").alias(staging.ORDER), F.col("_m.ConditionID")))
 
 
-def write_state(run: Run, parsed_accidents: DataFrame, parsed_readings: DataFrame,
-                fact_path: str, dim_date: DataFrame) -> None:
+def write_state(run: Run, parsed_accidents: DataFrame, parsed_readings: DataFrame) -> None:
     """Write the tables later merges start from, including the maintained daily counts."""
-    run.write(ACCIDENT_STATE, accident_state(parsed_accidents))
-    facts = run.warehouse.spark.read.parquet(fact_path)
-    run.write("daily_counts", daily_counts(facts.join(dim_date.select("DateID", "Date"), "DateID")))
+    run.write_slices(ACCIDENT_STATE, accident_state(parsed_accidents), "AccidentID")
+    run.write("daily_counts", daily_counts(run.table("Fact_Accidents").join(run.table("Dim_Date"), "DateID")))
     run.write(READING_STATE, reading_state(parsed_readings))
     run.write(PLACE_STATE, parsed_readings.select("Location").distinct())
 
@@ -81,65 +84,99 @@ def daily_counts(facts_with_dates: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("SeverityScore") == 3, 1)).alias("SevereAccidents")))
 
 
+def _upsert(run: Run, name: str, ids: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Replace the rows of the accidents ``ids`` by ``fresh`` ones; slices that hold none of them keep their files."""
+    slices = run.base[name]["slices"]
+    changed = [r.s for r in ids.select(slice_of("AccidentID", slices).alias("s")).distinct().collect()]
+    if not changed:
+        return run.table(name)
+    kept = run.table(name, changed).join(ids, "AccidentID", "left_anti")
+    return run.write_slices(name, kept.unionByName(fresh), "AccidentID", changed)
+
+
+def revise(run: Run, ids: DataFrame, state: DataFrame, places: DataFrame, events: DataFrame,
+           policy: fact.KeyPolicy) -> None:
+    """Bring all tables with one row per accident in line with changed reports and readings.
+
+    ``ids`` names the accidents whose reports changed and ``state`` holds their merged values; an accident
+    without a row there is gone.  At the streets ``places`` readings came or went, ``events`` are all readings there are now.
+    The dimensions of ``run`` must be complete.
+    """
+    state = run.stage("changed_state", state)
+    merged = merged_from_state(_upsert(run, ACCIDENT_STATE, ids, state))
+    reported = merged_from_state(state)
+    beside = merged.join(places, "Location", "left_semi").join(ids, "AccidentID", "left_anti")
+    again = run.stage("accidents_to_match", staging.loadable_accidents(reported.unionByName(beside)))
+    near = events.join(again.select("Location").distinct(), "Location", "left_semi")
+    keyed = run.stage("keyed_accidents", fact.keyed_accidents(
+        again, near, run.table("Dim_Location"), run.table("Dim_Date"), policy))
+
+    before = run.table("Fact_Accidents").select("AccidentID", F.col("RoadConditionID").alias("_key")).join(
+        run.table("imputed_conditions").select("AccidentID", F.lit(True).alias("_imputed")), "AccidentID", "left")
+    same = F.col("RoadConditionID").eqNullSafe(F.col("_key")) & (F.col("Imputed") == F.coalesce("_imputed", F.lit(False)))
+    moved = keyed.join(ids, "AccidentID", "left_anti").join(before, "AccidentID").where(~same).select("AccidentID")
+    changed = run.stage("changed_ids", ids.unionByName(moved))
+    now = keyed.join(changed, "AccidentID", "left_semi")
+
+    if "daily_counts" in run.base:
+        dates = run.warehouse.table("Dim_Date", run.base)
+        old_days = run.table("Fact_Accidents").join(ids, "AccidentID", "left_semi").join(dates, "DateID").select("Date")
+        days = run.stage("changed_days", old_days.unionByName(keyed.join(ids, "AccidentID", "left_semi").select("Date")).distinct())
+    facts = _upsert(run, "Fact_Accidents", changed, fact.fact_accidents(now))
+    _upsert(run, "rejected_accidents", ids, staging.rejected_accidents(reported))
+    _upsert(run, "imputed_conditions", changed, audits.imputed_conditions(now))
+    if "daily_counts" in run.base:
+        recount = daily_counts(facts.join(run.table("Dim_Date").join(days, "Date", "left_semi"), "DateID"))
+        run.write("daily_counts", run.table("daily_counts").join(days, "Date", "left_anti").unionByName(recount))
+
+
 def apply_increment(spark: SparkSession, warehouse: Warehouse, sources: dict[str, DataFrame],
                     policy: fact.KeyPolicy = fact.KeyPolicy(),
-                    landed_files: DataFrame | None = None) -> dict[str, DataFrame]:
+                    landed_files: DataFrame | None = None,
+                    before_commit: Callable[[], None] | None = None) -> dict[str, DataFrame]:
     """Merge the rows of ``sources`` into the published warehouse and publish the result.
 
     ``landed_files`` names the files the rows came from.  Returns the newly
-    published tables read back.
+    published tables read back.  Merges may overlap: one that finds another published first starts
+    again from there.  ``before_commit`` is called once, when the first attempt is about to publish.
     """
-    current = warehouse.manifest()
-    t = {name: warehouse.table(name, current) for name in current}
-    run = warehouse.begin()
+    while True:
+        run = warehouse.begin()
+        _merge(run, sources, policy, landed_files)
+        if before_commit:
+            before_commit()
+            before_commit = None
+        try:
+            manifest = run.commit(carry_over=True, on_base=True)
+        except VersionTaken:
+            continue
+        return {name: warehouse.table(name, manifest) for name in manifest}
+
+
+def _merge(run: Run, sources: dict[str, DataFrame], policy: fact.KeyPolicy, landed_files: DataFrame | None) -> None:
     parsed = staging.parse_accidents(sources["accidents"])
     readings = staging.parse_readings(sources["road_conditions"])
 
-    new_locations = _extend(t["Dim_Location"], parsed.select("Location", staging.ORDER), "Location",
+    new_locations = _extend(run.table("Dim_Location"), parsed.select("Location", staging.ORDER), "Location",
                             "LocationName", "LocationID")
-    dim_location = run.append("Dim_Location", new_locations.select(
-        "LocationID", F.col("Location").alias("LocationName")))
-    new_dates = _extend(t["Dim_Date"], dimensions.date_members(parsed), "Date", "Date", "DateID")
-    dim_date = run.append("Dim_Date", dimensions.with_date_parts(new_dates))
+    run.append("Dim_Location", new_locations.select("LocationID", F.col("Location").alias("LocationName")))
+    new_dates = _extend(run.table("Dim_Date"), dimensions.date_members(parsed), "Date", "Date", "DateID")
+    run.append("Dim_Date", dimensions.with_date_parts(new_dates))
     run.append("Dim_Vehicle", dimensions.dim_vehicle(sources["vehicles"]))
     run.append("Dim_RoadCondition", dimensions.dim_road_condition(sources["road_conditions"]))
 
-    state = run.write(ACCIDENT_STATE, combine_accident_state(t[ACCIDENT_STATE], accident_state(parsed)))
-    new_readings = reading_state(readings)
-    events = run.write(READING_STATE, reading_state(t[READING_STATE].unionByName(new_readings)))
-
-    merged = merged_from_state(state)
-    touched_places = new_readings.select("Location").distinct().where(F.col("Location").isNotNull())
-    affected = (parsed.select("AccidentID").where(F.col("AccidentID").isNotNull())
-                .unionByName(merged.join(touched_places, "Location", "left_semi").select("AccidentID"))
-                .distinct())
-    affected = run.stage("affected_ids", affected)
-    changed = merged.join(affected, "AccidentID", "left_semi")
-    keyed = run.stage("keyed_accidents", fact.keyed_accidents(
-        staging.loadable_accidents(changed), events, dim_location, dim_date, policy))
-
-    def replace(name: str, fresh: DataFrame) -> DataFrame:
-        kept = t[name].join(affected, "AccidentID", "left_anti")
-        return run.write(name, kept.unionByName(fresh))
+    new_state = run.stage("reported_state", accident_state(parsed))
+    ids = new_state.select("AccidentID")
+    known = run.table(ACCIDENT_STATE).join(ids, "AccidentID", "left_semi")
+    new_readings = run.stage("new_readings", reading_state(readings))
+    events = run.append(READING_STATE, new_readings)
+    revise(run, ids, combine_accident_state(known, new_state), new_readings.select("Location").distinct(), events, policy)
 
-    replace("Fact_Accidents", fact.fact_accidents(keyed))
-    replace("rejected_accidents", staging.rejected_accidents(changed))
-    replace("imputed_conditions", audits.imputed_conditions(keyed))
     places = run.append(PLACE_STATE, sources["road_conditions"].select("Location").distinct())
-    run.write("unmatched_locations", t["unmatched_locations"].unionByName(
+    run.write("unmatched_locations", run.table("unmatched_locations").unionByName(
         sources["accidents"].select("Location").distinct()).distinct().subtract(places.distinct()))
-    if "daily_counts" in t:
-        old_days = (t["Fact_Accidents"].join(affected, "AccidentID", "left_semi")
-                    .join(t["Dim_Date"].select("DateID", "Date"), "DateID").select("Date"))
-        touched = old_days.unionByName(keyed.select("Date")).distinct()
-        fact_now = warehouse.spark.read.parquet(run.written["Fact_Accidents"])
-        recount = daily_counts(fact_now.join(dim_date.select("DateID", "Date"), "DateID")
-                               .join(touched, "Date", "left_semi"))
-        run.write("daily_counts", t["daily_counts"].join(touched, "Date", "left_anti").unionByName(recount))
     if landed_files is not None:
         run.append(FILE_STATE, landed_files)
-    manifest = run.commit(carry_over=True)
-    return {name: warehouse.table(name, manifest) for name in manifest}
 
 
 def incremental_refresh(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Warehouse,
@@ -152,3 +189,20 @@ def incremental_refresh(spark: SparkSession, sources: dict[str, DataFrame], ware
     after = {k: v.where(F.col("landed_at") >= limit) for k, v in sources.items()}
     warehouse_refresh(spark, before, warehouse, policy, keep_state=True)
     return apply_increment(spark, warehouse, after, policy)
+
+
+def overlapping_merges(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Warehouse,
+                       cutoff: str = "2025-01-01 00:00:00",
+                       policy: fact.KeyPolicy = fact.KeyPolicy()) -> dict[str, DataFrame]:
+    """Build from rows landed before ``cutoff``, then merge the rest in two merges at once; returns the final tables.
+
+    One merge brings the rows that landed in odd calendar months, the other those of even ones. The second runs
+    from start to end while the first is about to publish, so the first has to take its work in.
+    """
+    from starmart.plans.refresh import warehouse_refresh
+    limit = F.lit(cutoff).cast("timestamp_ntz")
+    warehouse_refresh(spark, {k: v.where(F.col("landed_at") < limit) for k, v in sources.items()}, warehouse, policy, keep_state=True)
+    odd, even = ({k: v.where((F.col("landed_at") >= limit) & (F.month("landed_at") % 2 == rest)) for k, v in sources.items()}
+                 for rest in (1, 0))
+    return apply_increment(spark, warehouse, odd, policy,
+                           before_commit=lambda: apply_increment(spark, warehouse, even, policy))

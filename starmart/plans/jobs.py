@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.hashing import seeded_key
 from starmart.functions.scoring import severity_score
-from starmart.functions.timestamps import parse_timestamp
+from starmart.functions.timestamps import FURTHER_LAYOUTS, parse_timestamp
 from starmart.operators.keys import lookup_key
-from starmart.plans import audits, dimensions, fact, incremental, model, reports, staging
+from starmart.operators.ordering import source_order
+from starmart.plans import (audits, dimensions, fact, incremental, late_reports, links, model, places, reports, safety,
+                            staging, withdrawal)
 from starmart.plans.refresh import RefreshOutput, warehouse_refresh as run_refresh
 from starmart.plans.store import Warehouse
 from starmart.session import fresh_dir
@@ -314,3 +316,54 @@ def severity_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def condition_match_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per street, the share of loadable accidents matched to a reading within one hour."""
     return audits.condition_match_coverage(_attached(spark, source_dir))
+
+
+def recovered_accidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accidents that day-first dates and spreadsheet day numbers make loadable."""
+    return staging.recovered_accidents(read_landed(spark, source_dir, "accidents"), list(FURTHER_LAYOUTS))
+
+
+def crash_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return safety.crash_chains(staging.loadable_accidents(_merged(spark, source_dir)))
+
+
+def condition_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return safety.condition_risk(staging.loadable_accidents(_merged(spark, source_dir)), _readings(spark, source_dir))
+
+
+def conformed_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts of a warehouse in which every street has one name."""
+    return fact.named_facts(places.conformed_warehouse(spark, read_sources(spark, source_dir), new_warehouse(spark)).tables)
+
+
+def withdraw_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after workbooks with incomplete sheet headers were taken back out of the warehouse."""
+    sources, warehouse = read_sources(spark, source_dir), new_warehouse(spark)
+    run_refresh(spark, sources, warehouse, keep_state=True)
+    wrong = audits.missing_columns(read_landed(spark, source_dir, "sheet_manifest")).select("file_name")
+    return withdrawal.withdraw_workbooks(spark, warehouse, sources, wrong)["Fact_Accidents"]
+
+
+def late_report_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_reports.late_report_impact(_parsed(spark, source_dir), _readings(spark, source_dir))
+
+
+def overlapping_merges(spark: SparkSession, source_dir: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    """The fact after two merges that ran at the same time."""
+    return fact.named_facts(incremental.overlapping_merges(spark, read_sources(spark, source_dir), new_warehouse(spark), cutoff))
+
+
+def _linked(spark: SparkSession, source_dir: str) -> RefreshOutput:
+    return run_refresh(spark, read_sources(spark, source_dir), new_warehouse(spark),
+                       accident_vehicles=read_landed(spark, source_dir, "accident_vehicles"))
+
+
+def linked_vehicle_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts with the vehicles that the register links to them."""
+    return _linked(spark, source_dir).tables["Fact_Accidents"]
+
+
+def vehicle_type_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = _linked(spark, source_dir).tables
+    vehicles = read_landed(spark, source_dir, "vehicles").withColumn(staging.ORDER, source_order())
+    return safety.vehicle_type_collisions(tables["Fact_Accidents"], tables[links.LINKS], vehicles)

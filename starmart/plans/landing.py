@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import audits
+from starmart.plans import audits, fact
+from starmart.plans.refresh import RefreshOutput, warehouse_refresh
+from starmart.plans.store import Warehouse
 from starmart.sources import workbooks
 
 
@@ -44,3 +46,15 @@ def land_workbooks(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
         df.join(landed_at, "src_file", "left").write.mode("overwrite").parquet(path)
         tables[table] = spark.read.parquet(path)
     return tables
+
+
+def refresh_from_workbooks(spark: SparkSession, folder: str, out_dir: str, warehouse: Warehouse,
+                           policy: fact.KeyPolicy = fact.KeyPolicy()) -> RefreshOutput:
+    """Build the warehouse straight from the workbooks below ``folder``, by way of the landed tables in ``out_dir``.
+
+    Where the folder holds no workbook, or one lacks a required sheet, the load stops before the warehouse is
+    touched. The row count of every table is read back and published as ``table_row_counts``.
+    """
+    built = warehouse_refresh(spark, land_workbooks(spark, folder, out_dir), warehouse, policy)
+    counts = warehouse.replace("table_row_counts", built.row_counts)
+    return RefreshOutput(warehouse.manifest(), built.tables | {"table_row_counts": counts}, counts)

@@ -3,7 +3,8 @@
 Each ``<name>.sql`` holds the final ``SELECT`` of one job; ``warehouse.sql``
 defines the shared steps as common table expressions, written the plain way
 (the nearest reading by join-and-rank, keys by a global ``row_number``) so that
-they check the Spark plans independently.
+they check the Spark plans independently.  ``<name>.sources.sql``, where present, puts
+changed source tables before these steps.
 """
 
 from __future__ import annotations
@@ -11,14 +12,19 @@ from __future__ import annotations
 from importlib import resources
 
 PRELUDE = "warehouse.sql"
+SOURCES = ".sources.sql"
 
 
 def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
-                  if p.name.endswith(".sql") and p.name != PRELUDE)
+                  if p.name.endswith(".sql") and p.name != PRELUDE and not p.name.endswith(SOURCES))
 
 
 def reference_sql(name: str) -> str:
     """Complete SQL of job ``name``: the shared steps followed by its final query."""
     folder = resources.files(__name__)
-    return folder.joinpath(PRELUDE).read_text() + "\n" + folder.joinpath(f"{name}.sql").read_text()
+    steps = folder.joinpath(PRELUDE).read_text()
+    sources = folder.joinpath(name + SOURCES)
+    if sources.is_file():
+        steps = f"WITH\n{sources.read_text()},\n{steps.removeprefix('WITH')}"
+    return steps + "\n" + folder.joinpath(f"{name}.sql").read_text()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +15,20 @@ ORDER = "_order"
 MERGED_COLUMNS = ["ReportedAt", "Location", "Severity", "VehiclesInvolved"]
 
 
-def parse_accidents(accidents: DataFrame) -> DataFrame:
-    """Accident rows with ``ReportedAt`` parsed and a source-order column ``_order``."""
+def parse_accidents(accidents: DataFrame, layouts: Sequence[str] = ()) -> DataFrame:
+    """Accident rows with ``ReportedAt`` parsed and a source-order column ``_order``.
+
+    ``layouts`` names the time layouts accepted beside ISO.
+    """
     return (accidents
-            .withColumn("ReportedAt", parse_timestamp("ReportedAt"))
+            .withColumn("ReportedAt", parse_timestamp("ReportedAt", layouts))
             .withColumn(ORDER, source_order()))
 
 
-def parse_readings(road_conditions: DataFrame) -> DataFrame:
+def parse_readings(road_conditions: DataFrame, layouts: Sequence[str] = ()) -> DataFrame:
     """Road readings with ``RecordedAt`` parsed and a source-order column ``_order``."""
     return (road_conditions
-            .withColumn("RecordedAt", parse_timestamp("RecordedAt"))
+            .withColumn("RecordedAt", parse_timestamp("RecordedAt", layouts))
             .withColumn(ORDER, source_order()))
 
 
@@ -50,3 +55,13 @@ def rejected_accidents(merged: DataFrame) -> DataFrame:
 def loadable_accidents(merged: DataFrame) -> DataFrame:
     """Merged accidents with both a time and a location."""
     return merged.where(F.col("ReportedAt").isNotNull() & F.col("Location").isNotNull())
+
+
+def recovered_accidents(accidents: DataFrame, layouts: Sequence[str]) -> DataFrame:
+    """Accidents that can be loaded only if ``layouts`` are accepted beside ISO, with the values they then have.
+
+    Both readings of the time are merged in one aggregation over the reports.
+    """
+    parsed = parse_accidents(accidents.withColumn("_iso", parse_timestamp("ReportedAt")), layouts)
+    merged = first_non_null(parsed, "AccidentID", ["ReportedAt", "Location", "_iso"], ORDER)
+    return loadable_accidents(merged).where(F.col("_iso").isNull()).select("AccidentID", "ReportedAt", "Location")

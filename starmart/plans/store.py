@@ -1,30 +1,47 @@
-"""Warehouse storage: Parquet tables published together through commit manifests.
+"""Warehouse storage: Parquet tables published together as numbered versions.
 
 Layout below the warehouse root::
 
     data/<run>/<Table>/        Parquet files written by one run
-    _commits/<run>.json        manifest naming the folder of every table
+    _commits/<number>.json     the folders of every table in that version
 
 A run writes its tables into its own ``data/<run>`` folder and only then adds
-its manifest, written to a temporary name and renamed into place (atomic on
-HDFS and local file systems; on object stores the single small write is itself
-atomic).  Readers resolve table names through the newest manifest, so they see
+its version, written to a temporary name and renamed into place.  Readers
+resolve table names through the newest version, so they see
 either the previous complete set of tables or the new one, never a mix, and a
 run stopped part-way leaves nothing visible.  A new run needs no clean-up: it
 takes a fresh run folder.  Old run folders are kept; removing them is left to
 the storage's retention policy.
+
+A version's number can be taken once.  A run that builds on what it read
+publishes only if no other run got there first, and is told so otherwise.
+
+A table is one or more folders.  Sliced tables have one for each slice of their key,
+so a run replaces the slices it changes and lets the others stand.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import uuid
+from collections.abc import Iterable
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 DATA = "data"
+SLICE = "_slice"
+DEFAULT_SLICES = 16
+_PUBLISHING = threading.Lock()
+
+
+class VersionTaken(RuntimeError):
+    """Another run published since this one read the warehouse; build on the newest version and try again."""
 
 
 def new_run_id() -> str:
@@ -51,8 +68,12 @@ class _FileSystem:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(p)]
 
-    def write_new(self, path: str, text: str) -> None:
-        """Create ``path`` with ``text``; fails if it exists.  Written aside, then renamed."""
+    def create_once(self, path: str, text: str) -> bool:
+        """Create ``path`` with ``text``; false if it exists already.  Written aside, then renamed.
+
+        On HDFS the rename itself refuses to replace a file.  A local file system
+        replaces it, so there the check before it counts, under a lock for the threads of this process.
+        """
         final = self._path(path)
         tmp = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
         out = self._fs.create(tmp, False)
@@ -60,8 +81,11 @@ class _FileSystem:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if not self._fs.rename(tmp, final):
-            raise OSError(f"could not publish {path}")
+        with _PUBLISHING:
+            if not self._fs.exists(final) and self._fs.rename(tmp, final):
+                return True
+        self._fs.delete(tmp, False)
+        return False
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -71,40 +95,51 @@ class _FileSystem:
             stream.close()
 
 
+def slice_of(key: Column | str, slices: int) -> Column:
+    """The slice, from 0, that holds a row with this key."""
+    return F.pmod(F.xxhash64(key), F.lit(slices)).cast("int")
+
+
 class Warehouse:
-    """A folder of Parquet tables whose current version is named by the newest manifest."""
+    """A folder of Parquet tables whose current version has the highest number.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``slices`` is the number of folders that sliced tables are first written in; tables keep theirs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, slices: int = DEFAULT_SLICES):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.slices = slices
         self._fs = _FileSystem(spark, self.root)
 
     # -- reading -----------------------------------------------------------
-    def _latest(self) -> dict:
-        names = sorted(n for n in self._fs.list_names(f"{self.root}/{COMMITS}")
-                       if n.endswith(".json"))
-        if not names:
-            return {"tables": {}}
-        return json.loads(self._fs.read_text(f"{self.root}/{COMMITS}/{names[-1]}"))
+    def version(self) -> int:
+        """Number of the newest version, 0 before any publish."""
+        return max((int(n[:-5]) for n in self._fs.list_names(f"{self.root}/{COMMITS}") if n.endswith(".json")), default=0)
 
-    def manifest(self) -> dict[str, str | list[str]]:
-        """Table name -> folder (or list of part folders) of the newest version; empty before any publish."""
-        return self._latest()["tables"]
+    def manifest(self, version: int | None = None) -> dict[str, dict]:
+        """Table name -> its folders and schema in a version, by default the newest; empty before any publish."""
+        number = self.version() if version is None else version
+        return json.loads(self._fs.read_text(f"{self.root}/{COMMITS}/{number:012d}.json"))["tables"] if number else {}
 
     def tables(self) -> list[str]:
         return sorted(self.manifest())
 
-    def table(self, name: str, manifest: dict | None = None) -> DataFrame:
+    def table(self, name: str, manifest: dict | None = None, slices: Iterable[int] | None = None) -> DataFrame:
+        """A published table, or only those of its ``slices``."""
         found = (manifest if manifest is not None else self.manifest()).get(name)
         if found is None:
             raise KeyError(f"no published table {name!r} in {self.root}")
-        return self.spark.read.parquet(*parts_of(found))
+        wanted = None if slices is None else {str(s) for s in slices}
+        folders = [path for part, path in found["folders"].items() if wanted is None or part in wanted]
+        schema = StructType.fromJson(found["schema"])
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     # -- writing -----------------------------------------------------------
     def begin(self) -> "Run":
         return Run(self, new_run_id())
 
-    def declare(self, declared: dict) -> dict[str, str]:
+    def declare(self, declared: dict) -> dict[str, dict]:
         """Publish an empty table with its declared schema for every name not yet published.
 
         ``declared`` maps table names to ``StructType``s; tables already
@@ -125,15 +160,6 @@ class Warehouse:
         run.write(name, df)
         return self.table(name, run.commit(carry_over=True))
 
-    def compact(self, name: str) -> DataFrame:
-        """Rewrite an appended table as one part; worth a call when many small appends slow its reads."""
-        return self.replace(name, self.table(name))
-
-
-def parts_of(entry: str | list[str]) -> list[str]:
-    """Folders holding a table: one for a rewritten table, several for an appended one."""
-    return [entry] if isinstance(entry, str) else list(entry)
-
 
 class Run:
     """One publishing attempt: writes tables privately, then commits them together."""
@@ -141,11 +167,21 @@ class Run:
     def __init__(self, warehouse: Warehouse, run_id: str):
         self.warehouse = warehouse
         self.run_id = run_id
-        self.written: dict[str, str] = {}
+        self.base_version = warehouse.version()
+        self.written: dict[str, dict] = {}
+
+    @cached_property
+    def base(self) -> dict[str, dict]:
+        """The tables of the version that this run builds on."""
+        return self.warehouse.manifest(self.base_version)
 
     def path(self, name: str) -> str:
         return f"{self.warehouse.root}/{DATA}/{self.run_id}/{name}"
 
+    def table(self, name: str, slices: Iterable[int] | None = None) -> DataFrame:
+        """A table as this run would publish it."""
+        return self.warehouse.table(name, {**self.base, **self.written}, slices)
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` of this run and return it read back from storage.
 
@@ -154,35 +190,53 @@ class Run:
         """
         path = self.path(name)
         df.write.mode("overwrite").parquet(path)
-        self.written[name] = path
-        return self.warehouse.spark.read.parquet(path)
+        self.written[name] = {"folders": {"": path}, "schema": df.schema.jsonValue()}
+        return self.table(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add the rows of ``df`` to table ``name`` as a new part; the earlier parts are not rewritten.
+        """Add the rows of ``df`` to table ``name`` in a folder of their own; returns the whole table."""
+        entry = self.written.get(name) or self.base.get(name) or {"folders": {}, "schema": df.schema.jsonValue()}
+        path = self.path(name)
+        df.write.mode("overwrite").parquet(path)
+        self.written[name] = {**entry, "folders": {**entry["folders"], self.run_id: path}}
+        return self.table(name)
 
-        Returns the whole table (all parts) read back.
+    def write_slices(self, name: str, df: DataFrame, key: str, changed: Iterable[int] | None = None) -> DataFrame:
+        """Write ``df`` as a table sliced by ``key``; returns the whole table.
+
+        With ``changed``, ``df`` holds all rows of these slices, and the published files of the others stay as they are.
         """
-        current = self.written.get(name) or self.warehouse.manifest().get(name)
-        parts = parts_of(current) if current else []
+        entry = self.base[name] if changed is not None else {"slices": self.warehouse.slices, "folders": {}}
         path = self.path(name)
-        df.write.mode("overwrite").parquet(path)
-        self.written[name] = parts + [path]
-        return self.warehouse.spark.read.parquet(*self.written[name])
+        (df.withColumn(SLICE, slice_of(key, entry["slices"])).hint("rebalance", SLICE)
+         .write.mode("overwrite").partitionBy(SLICE).parquet(path))
+        replaced = {str(s) for s in changed or ()}
+        folders = {part: folder for part, folder in entry["folders"].items() if part not in replaced}
+        filled = [n.split("=")[1] for n in self.warehouse._fs.list_names(path) if n.startswith(f"{SLICE}=")]
+        self.written[name] = {"slices": entry["slices"], "schema": df.schema.jsonValue(),
+                              "folders": folders | {part: f"{path}/{SLICE}={part}" for part in filled}}
+        return self.table(name)
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate of this run, not published, and return it read back."""
         path = f"{self.warehouse.root}/{DATA}/{self.run_id}/_staged/{name}"
         df.write.mode("overwrite").parquet(path)
-        return self.warehouse.spark.read.parquet(path)
+        return self.warehouse.spark.read.schema(df.schema).parquet(path)
 
-    def commit(self, carry_over: bool = False) -> dict:
-        """Publish every table written by this run in one manifest.
+    def commit(self, carry_over: bool = False, on_base: bool = False) -> dict[str, dict]:
+        """Publish every table written by this run in one version.
 
-        With ``carry_over`` the tables of the current version that this run did
-        not write stay published as they are.  Versions are ordered by their
+        With ``carry_over`` the tables of the newest version that this run did
+        not write stay published as they are.  With ``on_base`` the run has built on the
+        tables it read: it fails with :class:`VersionTaken`, and publishes nothing, if
+        any other run has published since.  Versions are ordered by their
         commits, not by when their runs began.
         """
-        tables = {**(self.warehouse.manifest() if carry_over else {}), **self.written}
-        body = json.dumps({"run": self.run_id, "tables": tables}, sort_keys=True)
-        self.warehouse._fs.write_new(f"{self.warehouse.root}/{COMMITS}/{new_run_id()}.json", body)
-        return tables
+        while True:
+            newest = self.base_version if on_base else self.warehouse.version()
+            tables = {**(self.warehouse.manifest(newest) if carry_over else {}), **self.written}
+            body = json.dumps({"run": self.run_id, "tables": tables}, sort_keys=True)
+            if self.warehouse._fs.create_once(f"{self.warehouse.root}/{COMMITS}/{newest + 1:012d}.json", body):
+                return tables
+            if on_base:
+                raise VersionTaken(f"version {newest + 1} of {self.warehouse.root} is taken")

@@ -69,6 +69,11 @@ SHEET_MANIFEST = StructType([
     StructField("landed_at", TimestampNTZType(), False),
 ])
 
+ACCIDENT_VEHICLES = landed(StructType([
+    StructField("AccidentID", LongType()),
+    StructField("VehicleID", LongType()),
+]))
+
 DIM_LOCATION = StructType([
     StructField("LocationID", LongType()),
     StructField("LocationName", StringType()),

@@ -11,6 +11,7 @@ LANDED = {
     "vehicles": schemas.VEHICLES,
     "road_conditions": schemas.ROAD_CONDITIONS,
     "sheet_manifest": schemas.SHEET_MANIFEST,
+    "accident_vehicles": schemas.ACCIDENT_VEHICLES,
 }
 
 

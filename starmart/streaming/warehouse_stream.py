@@ -60,12 +60,7 @@ def start_warehouse_stream(spark: SparkSession, landing_dir: str, warehouse: War
 def current_facts(warehouse: Warehouse) -> DataFrame:
     """The streamed fact with natural values in place of the location and date keys."""
     m = warehouse.manifest()
-    f = warehouse.table("Fact_Accidents", m)
-    dates = warehouse.table("Dim_Date", m).select("DateID", "Date")
-    places = warehouse.table("Dim_Location", m).withColumnRenamed("LocationName", "Location")
-    return (f.join(dates, "DateID", "left").join(places, "LocationID", "left")
-            .select("AccidentID", "Date", "Location", "VehicleID", "RoadConditionID",
-                    "VehiclesInvolved", "SeverityScore"))
+    return fact.named_facts({name: warehouse.table(name, m) for name in ("Fact_Accidents", "Dim_Date", "Dim_Location")})
 
 
 def current_daily_counts(warehouse: Warehouse) -> DataFrame:

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import audits, fact, incremental, reports, staging
+from starmart.plans import audits, fact, incremental, jobs, late_reports, reports, safety, staging
 from starmart.plans.jobs import snapshots
 from starmart.plans.refresh import warehouse_refresh
 from starmart.plans.sql import available, reference_sql
@@ -15,7 +15,7 @@ from starmart.plans.store import Warehouse
 from starmart.session import fresh_dir
 from starmart.sources.tables import read_landed, read_sources
 
-TABLES = ["accidents", "road_conditions", "vehicles", "sheet_manifest"]
+TABLES = ["accidents", "road_conditions", "vehicles", "sheet_manifest", "accident_vehicles"]
 
 
 def datasets():
@@ -88,6 +88,13 @@ def jobs_under_test(spark, b):
             spark, b.sources, Warehouse(spark, fresh_dir(spark, "sqltest-inc")))["Fact_Accidents"],
         "unmatched_dates": lambda: audits.unmatched_dates(
             b.merged, audits.stale_date_dimension(t["Dim_Date"])),
+        "crash_chains": lambda: safety.crash_chains(staging.loadable_accidents(b.merged)),
+        "condition_risk": lambda: safety.condition_risk(
+            staging.loadable_accidents(b.merged), staging.parse_readings(s["road_conditions"])),
+        "late_report_impact": lambda: late_reports.late_report_impact(b.parsed, staging.parse_readings(s["road_conditions"])),
+        **{name: (lambda fn=getattr(jobs, name): fn(spark, b.folder)) for name in [
+            "recovered_accidents", "conformed_warehouse", "withdraw_workbooks", "overlapping_merges",
+            "linked_vehicle_warehouse", "vehicle_type_collisions"]},
         **{name: (lambda fn=getattr(reports, name): fn(t)) for name in [
             "accident_prone_locations", "severity_by_road_condition", "monthly_accident_frequency",
             "accident_star_view", "severity_by_surface_visibility", "vehicle_type_severity_mix",

@@ -1,8 +1,9 @@
 """Publishing tables together, restarts, and replacing a table with another schema."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.plans.store import Warehouse, parts_of
+from starmart.plans.store import VersionTaken, Warehouse, slice_of
 from starmart.session import fresh_dir
 
 
@@ -46,16 +47,39 @@ def test_missing_table_is_an_error(spark):
         wh.table("Nope")
 
 
-def test_appends_add_parts_and_compaction_joins_them(spark):
+def test_appended_rows_get_a_folder_of_their_own(spark):
     wh = Warehouse(spark, fresh_dir(spark, "store"))
     for i in range(3):
         run = wh.begin()
         run.append("T", spark.range(10 * i, 10 * i + 2))
         run.commit(carry_over=True)
-    assert len(parts_of(wh.manifest()["T"])) == 3
-    for table in (wh.table("T"), wh.compact("T")):
-        assert sorted(x.id for x in table.collect()) == [0, 1, 10, 11, 20, 21]
-    assert len(parts_of(wh.manifest()["T"])) == 1
+    assert len(wh.manifest()["T"]["folders"]) == 3
+    assert sorted(x.id for x in wh.table("T").collect()) == [0, 1, 10, 11, 20, 21]
+
+
+def test_only_changed_slices_are_written_again(spark):
+    wh = Warehouse(spark, fresh_dir(spark, "store"), slices=4)
+    run = wh.begin()
+    run.write_slices("T", spark.range(40).withColumn("v", F.lit("old")), "id")
+    before = run.commit()["T"]["folders"]
+    run = wh.begin()
+    slices = [r.s for r in spark.range(1, 2).select(slice_of("id", 4).alias("s")).collect()]
+    run.write_slices("T", run.table("T", slices).withColumn("v", F.when(F.col("id") == 1, "new").otherwise("old")), "id", slices)
+    after = run.commit(carry_over=True)["T"]["folders"]
+    assert {part for part in before if before[part] != after[part]} == {str(s) for s in slices}
+    assert {r.id: r.v for r in wh.table("T").collect()} == {i: "new" if i == 1 else "old" for i in range(40)}
+    assert wh.table("T").columns == ["id", "v"]
+
+
+def test_a_run_built_on_an_older_version_is_told_so(spark):
+    wh = Warehouse(spark, fresh_dir(spark, "store"))
+    first, second = wh.begin(), wh.begin()
+    first.write("T", spark.range(1))
+    second.write("T", spark.range(2))
+    second.commit(carry_over=True, on_base=True)
+    with pytest.raises(VersionTaken):
+        first.commit(carry_over=True, on_base=True)
+    assert wh.table("T").count() == 2
 
 
 def test_versions_follow_commits(spark):
