@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from starmart.llm import (exact_dedup, html_text, imatch, langid, licenses, mixi
                           toxicity)
 
 TOKENIZER = "word_bpe_49k.json"
+#: DuckDB SQL with the result of :func:`benchmark_matches`.
+BENCHMARK_MATCHES_SQL = Path(__file__).with_name("benchmark_matches.sql")
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
