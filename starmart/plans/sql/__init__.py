@@ -20,11 +20,14 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name != PRELUDE and not p.name.endswith(SOURCES))
 
 
+def with_steps(final: str, sources: str = "") -> str:
+    """``final`` after the shared steps, which read the tables that ``sources`` defines where it names them."""
+    steps = resources.files(__name__).joinpath(PRELUDE).read_text()
+    return (f"WITH\n{sources},\n{steps.removeprefix('WITH')}" if sources else steps) + "\n" + final
+
+
 def reference_sql(name: str) -> str:
     """Complete SQL of job ``name``: the shared steps followed by its final query."""
     folder = resources.files(__name__)
-    steps = folder.joinpath(PRELUDE).read_text()
     sources = folder.joinpath(name + SOURCES)
-    if sources.is_file():
-        steps = f"WITH\n{sources.read_text()},\n{steps.removeprefix('WITH')}"
-    return steps + "\n" + folder.joinpath(f"{name}.sql").read_text()
+    return with_steps(folder.joinpath(f"{name}.sql").read_text(), sources.read_text() if sources.is_file() else "")

@@ -68,7 +68,8 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{MAIN_NS}t"))
+    """Text of a string item: plain or in formatted runs, without the reading aids beside it."""
+    return "".join(t.text or "" for path in ("t", "r/t") for t in node.findall(path, {"": MAIN_NS[1:-1]}))
 
 
 def _date_styles(styles: bytes) -> set[str]:
@@ -82,9 +83,9 @@ def _date_styles(styles: bytes) -> set[str]:
 
 
 def _iso_time(serial: str, epoch: dt.datetime) -> str | None:
-    """ISO text of a date serial (days since ``epoch``) to the nearest millisecond; null outside years 1 to 9999."""
+    """ISO text of a date serial (days since ``epoch``) to the nearest second; null outside years 1 to 9999."""
     try:
-        return (epoch + dt.timedelta(milliseconds=round(float(serial) * 86_400_000))).isoformat(" ")
+        return (epoch + dt.timedelta(seconds=round(float(serial) * 86_400))).isoformat(" ")
     except (ValueError, OverflowError):
         return None
 
@@ -116,16 +117,20 @@ class Workbook:
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
         """``(row number, {column: (kind, text)})`` for every row element of a sheet.
 
-        Kinds are ``s`` (text), ``n`` (number) and ``d`` (a number shown as a date).
+        Kinds are ``s`` (text), ``n`` (number) and ``d`` (a number shown as a date). A row or cell
+        that leaves out its place follows the one before.
         """
+        number = 0
         with self.zip.open(self.sheets[sheet]) as stream:
             for _, elem in ElementTree.iterparse(stream):
                 if elem.tag != f"{MAIN_NS}row":
                     continue
+                number = int(elem.get("r") or number + 1)
                 cells: dict[int, tuple[str, str]] = {}
-                for pos, c in enumerate(elem.iter(f"{MAIN_NS}c")):
+                col = -1
+                for c in elem.iter(f"{MAIN_NS}c"):
                     ref = c.get("r")
-                    col = _column_index(ref) if ref else pos
+                    col = _column_index(ref) if ref else col + 1
                     kind = c.get("t", "n")
                     if kind == "inlineStr":
                         is_node = c.find(f"{MAIN_NS}is")
@@ -141,7 +146,7 @@ class Workbook:
                     else:
                         dated = kind == "n" and c.get("s") in self.date_styles
                         cells[col] = ("d" if dated else "n", v.text)
-                yield int(elem.get("r") or 0), cells
+                yield number, cells
                 elem.clear()
 
 

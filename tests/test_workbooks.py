@@ -5,8 +5,11 @@ import os
 
 import pytest
 
+from starmart import schemas
+from starmart.plans import fact
 from starmart.plans.audits import MissingSheetsError
-from starmart.plans.landing import land_workbooks
+from starmart.plans.landing import land_workbooks, refresh_from_workbooks
+from starmart.plans.store import Warehouse
 from starmart.sources import workbooks
 from starmart.sources.workbooks import read_workbooks, scan_workbooks
 from starmart.session import fresh_dir
@@ -136,3 +139,29 @@ def test_landing_stops_on_workbooks_of_one_name_and_on_an_empty_folder(spark):
     os.makedirs(local(empty))
     with pytest.raises(FileNotFoundError):
         land_workbooks(spark, empty, fresh_dir(spark, "landed"))
+
+
+def test_rows_and_cells_without_a_place_follow_each_other():
+    book = workbooks.Workbook(workbook({"S": [["x", "y"], ["a", 1], ["b", 2]]}, placed=False))
+    assert list(book.rows("S")) == [(1, {0: ("s", "x"), 1: ("s", "y")}), (2, {0: ("s", "a"), 1: ("n", "1")}),
+                                    (3, {0: ("s", "b"), 1: ("n", "2")})]
+
+
+def test_reading_aids_are_no_text():
+    item = ("<si xmlns='%s'><r><t>東</t></r><r><t>京</t></r><rPh sb='0' eb='2'><t>トウキョウ</t></rPh></si>" % workbooks.MAIN_NS[1:-1])
+    assert workbooks._text(workbooks.ElementTree.fromstring(item)) == "東京"
+
+
+def test_warehouse_from_workbooks_stops_whole_and_names_missing_sheets(spark):
+    header = {name: [[f.name for f in schema.fields]] for name, (_, schema) in schemas.SHEETS.items()}
+    good = {**header, "Accidents": header["Accidents"] + [[1, dt.datetime(2025, 1, 21, 10, 30, 7), "A", "Severe", 2, None]]}
+    warehouse, folder = Warehouse(spark, fresh_dir(spark, "book-warehouse")), fresh_dir(spark, "xlsx")
+    write(local(folder), "a.xlsx", good)
+    built = refresh_from_workbooks(spark, folder, fresh_dir(spark, "landed"), warehouse)
+    assert [tuple(r)[:3] for r in fact.named_facts(built.tables).collect()] == [(1, dt.date(2025, 1, 21), "A")]
+    assert {r.TableName: r.RowCount for r in warehouse.table("table_row_counts").collect()}["Fact_Accidents"] == 1
+    version = warehouse.version()
+    write(local(folder), "b.xlsx", {"Vehicles": header["Vehicles"]})
+    with pytest.raises(MissingSheetsError, match="Accidents in b.xlsx, RoadConditions in b.xlsx"):
+        refresh_from_workbooks(spark, folder, fresh_dir(spark, "landed"), warehouse)
+    assert warehouse.version() == version

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -21,8 +22,9 @@ def _ref(col: int, row: int) -> str:
     return f"{letters}{row}"
 
 
-def workbook(sheets: dict[str, list[list]], date_format: str = "dd/mm/yyyy hh:mm") -> bytes:
-    """``{sheet name: rows}``; the first row is the header."""
+def workbook(sheets: dict[str, list[list]], date_format: str = "dd/mm/yyyy hh:mm",
+             placed: bool = True) -> bytes:
+    """``{sheet name: rows}``; the first row is the header. Rows and cells name their place only if ``placed``."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("xl/workbook.xml",
@@ -52,6 +54,6 @@ def workbook(sheets: dict[str, list[list]], date_format: str = "dd/mm/yyyy hh:mm
                         cells.append(f'<c r="{_ref(c, r)}" t="inlineStr"><is><t xml:space="preserve">'
                                      f'{escape(v)}</t></is></c>')
                 body.append(f'<row r="{r}">{"".join(cells)}</row>')
-            z.writestr(f"xl/worksheets/s{i + 1}.xml",
-                       f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(body)}</sheetData></worksheet>')
+            body = "".join(body) if placed else re.sub(' r="[A-Z]*[0-9]+"', "", "".join(body))
+            z.writestr(f"xl/worksheets/s{i + 1}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>')
     return buf.getvalue()
