@@ -11,13 +11,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A quote opens a value only right after an equals sign; elsewhere it is a stray and the next ``>`` ends the tag.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|title|textarea|svg|iframe|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
+    r"|<(?P<raw>script|style|noscript|template|title|textarea|svg|iframe|object)\b(?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')|=)*+>"
     r".*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')|=)*+)>"
     r"|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、؟]")
 
@@ -36,10 +37,16 @@ AROUND_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar widget".split())
 SITE_HEADER = frozenset("header masthead topbar".split())
 READERS = frozenset("comment comments replies reply disqus".split())
+#: Inside an article these words may as well tell what a passage is about, as in "market share".
+TOPICS = frozenset("login menu navigation search share social".split())
 HEADINGS = frozenset("h1 h2".split())
 ARTICLE_TAGS = frozenset("article main".split())
 #: Beside an article, a suspect element is content only with so many times its text, and that of a short one.
 OUTWEIGHS, SHORT = 20, 20
+#: Dense text, in characters, that makes a passage of an article out of an element named by a topic.
+PASSAGE = 40
+#: A suspect in so many others shares the verdict on the innermost of them.
+DEEP = 30
 
 
 @dataclass
@@ -55,71 +62,91 @@ class PathStats:
 class Page:
     """Text nodes of a page in order, as (path, block, text, marks).
 
+    Paths are numbered; ``tags`` and ``parents`` tell the last tag of each and the path before it, so that
+    deep nesting costs no more than flat pages. Path 0 is the page itself.
     The marks are the numbers of the elements around a node that are suspects or articles.
     ``suspects`` maps those that by their name surround an article, and ``articles`` the
-    article and main elements, to their own marks.
+    article and main elements, to their own marks. Suspects in ``topical`` are named by a word that may be a topic.
     """
 
-    nodes: list[tuple[tuple[str, ...], int, str, tuple[int, ...]]] = field(default_factory=list)
+    nodes: list[tuple[int, int, str, tuple[int, ...]]] = field(default_factory=list)
+    tags: list[str] = field(default_factory=lambda: [""])
+    parents: list[int] = field(default_factory=lambda: [0])
     suspects: dict[int, tuple[int, ...]] = field(default_factory=dict)
     articles: dict[int, tuple[int, ...]] = field(default_factory=dict)
+    topical: set[int] = field(default_factory=set)
 
 
-def suspect(tag: str, attrs: str, inside: bool) -> bool:
-    """Whether an element's name says that it holds notices, adverts, a form or reader comments.
+def suspicion(tag: str, attrs: str, inside: bool) -> set[str]:
+    """Names of an element that say that it holds notices, adverts, a form or reader comments.
 
-    ``inside`` an article a header belongs to the text; elsewhere it is the site's.
+    ``inside`` an article a header belongs to the text, and an id is often made from a heading; elsewhere a header
+    is the site's. Headings are never suspects.
     """
     if tag == "form" or tag == "header" and not inside:
-        return True
-    names = {w for m in NAMES.finditer(attrs) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())}
+        return {tag}
+    if re.fullmatch("h[1-6]", tag):
+        return set()
+    names = {w for m in NAMES.finditer(attrs) if not (inside and m[1].lower() == "id")
+             for w in WORD.findall((m[2] or m[3] or m[4] or "").lower())}
     if tag in ("html", "body", "main", "article"):
-        return bool(tag == "article" and names & READERS)
-    return bool(names & AROUND_NAMES or not inside and names & SITE_HEADER)
+        return names & READERS if tag == "article" else set()
+    return names & AROUND_NAMES or (set() if inside else names & SITE_HEADER)
 
 
 def parse(source: str) -> Page:
     """Read a page leniently; text in elements that never hold an article is left out."""
-    page, stack, block, shut = Page(), [], 0, 0  # stack of (tag, shuts, marks); shut counts what shuts text out
+    page, block, shut = Page(), 0, 0  # shut counts the open elements that shut text out
+    stack = [("", 0, ())]  # tag, path and marks of the open elements
+    places: dict[str, list[int]] = {}  # where in the stack each tag is open
+    known: dict[tuple[int, str], int] = {}
+
+    def last(tags: str) -> int:
+        return max((places[t][-1] for t in tags.split() if places.get(t)), default=0)
 
     def close(to: int) -> None:
         nonlocal shut
-        shut -= sum(shuts for _, shuts, _ in stack[to:])
+        for tag, _, _ in stack[to:]:
+            places[tag].pop()
+            shut -= tag in AROUND_TAGS
         del stack[to:]
 
     for token in TOKEN.finditer(source):
         tag = (token["tag"] or "").lower()
+        _, path, marks = stack[-1]
         if token["text"] or tag == "br":
             if shut == 0:
-                page.nodes.append((tuple(t for t, _, _ in stack if t not in INLINE), block,
-                                   html.unescape(token["text"] or " "), stack[-1][2] if stack else ()))
+                page.nodes.append((path, block, html.unescape(token["text"] or " "), marks))
             continue
         if not tag:
             continue
         block += tag not in INLINE
         if token["end"]:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if at is not None:
+            if at := last(tag):
                 close(at)
         elif tag not in VOID:
-            ends, within = CLOSES.get(tag, ("p", "article section div td th li blockquote"))
             if tag not in INLINE:
-                for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] in ends.split():
-                        close(i)
-                        break
-                    if stack[i][0] in within.split():
-                        break
-            marks = stack[-1][2] if stack else ()
+                ends, within = CLOSES.get(tag, ("p", "article section div td th li blockquote"))
+                if (at := last(ends)) > last(within) or at and tag in ends.split() and at == last(within):
+                    close(at)
+                _, path, marks = stack[-1]
+                if (path, tag) not in known:
+                    known[path, tag] = len(page.tags)
+                    page.tags.append(tag)
+                    page.parents.append(path)
+                path = known[path, tag]
             number = len(page.suspects) + len(page.articles)
-            if suspect(tag, token["attrs"], any(t in ARTICLE_TAGS for t, _, _ in stack)):
-                page.suspects[number] = marks
-                marks = (*marks, number)
-            elif tag in ARTICLE_TAGS and shut == 0:
+            if names := suspicion(tag, token["attrs"], any(map(places.get, ARTICLE_TAGS))):
+                if len(marks) < DEEP:
+                    page.suspects[number] = marks
+                    page.topical |= {number} if names <= TOPICS else set()
+                    marks = (*marks, number)
+            elif tag in ARTICLE_TAGS and shut == 0 and len(marks) < DEEP:
                 page.articles[number] = marks
                 marks = (*marks, number)
-            stack.append((tag, tag in AROUND_TAGS, marks))
-            shut += stack[-1][1]
+            places.setdefault(tag, []).append(len(stack))
+            stack.append((tag, path, marks))
+            shut += tag in AROUND_TAGS
     return page
 
 
@@ -127,9 +154,9 @@ def size(text: str) -> int:
     return len("".join(text.split()))
 
 
-def path_stats(nodes: list) -> dict[tuple[str, ...], PathStats]:
+def path_stats(nodes: list) -> dict[int, PathStats]:
     """The totals of every path, in page order."""
-    paths: dict[tuple[str, ...], PathStats] = {}
+    paths: dict[int, PathStats] = {}
     for path, _, text, _ in nodes:
         stats = paths.setdefault(path, PathStats())
         stats.length += size(text)
@@ -157,7 +184,7 @@ def content_nodes(page: Page) -> list:
             groups[marks] = groups.get(marks, 0) + length
         for mark in marks:
             held[mark] += length if path in dense or mark in page.articles else 0
-    out = set(page.suspects)
+    out = {n for n in page.suspects if n not in page.topical or held[n] < PASSAGE or not page.suspects[n]}
 
     def left(around: tuple[int, ...]) -> float:
         """Dense text not shut out; that of suspects let in elsewhere than ``around`` counts little."""
@@ -178,7 +205,7 @@ def content_nodes(page: Page) -> list:
     return [node for node in page.nodes if out.isdisjoint(node[3])]
 
 
-def content_paths(paths: dict[tuple[str, ...], PathStats]) -> list[tuple[str, ...]]:
+def content_paths(paths: dict[int, PathStats]) -> list[int]:
     """Paths whose text is dense: the mean text length and punctuation of a path's nodes,
     each smoothed over its neighbours in page order, fused as a product.
 
@@ -199,19 +226,19 @@ def content_paths(paths: dict[tuple[str, ...], PathStats]) -> list[tuple[str, ..
     return [p for p, score in zip(order, scores) if score >= least]
 
 
-def container(dense: dict[tuple[str, ...], int]) -> tuple[str, ...]:
+def container(page: Page, dense: dict[int, int]) -> int:
     """Path of the element around the ``dense`` paths, given with their lengths: the article or
     main part around most of their text, else the deepest element with nine tenths of it."""
-    within: dict[tuple[str, ...], int] = {}
-    for path, length in dense.items():
-        for depth in range(len(path) + 1):
-            within[path[:depth]] = within.get(path[:depth], 0) + length
-    total = sum(dense.values())
-    named = [p for p, n in within.items() if p and p[-1] in ARTICLE_TAGS and 2 * n >= total]
+    within, depth = [dense.get(p, 0) for p in range(len(page.tags))], [0] * len(page.tags)
+    for path in range(len(within) - 1, 0, -1):  # a path's number is higher than its parent's
+        within[page.parents[path]] += within[path]
+    for path in range(1, len(depth)):
+        depth[path] = depth[page.parents[path]] + 1
+    named = [p for p, tag in enumerate(page.tags) if tag in ARTICLE_TAGS and within[p] and 2 * within[p] >= within[0]]
     if named:
-        return max(named, key=lambda p: (p[-1] == "article", -len(p)))
-    held = [p for p, n in within.items() if 10 * n >= 9 * total and (not p or p[-1] not in ("p", "li", "td", *HEADINGS))]
-    return max(held, key=len, default=())
+        return max(named, key=lambda p: (page.tags[p] == "article", -depth[p]))
+    held = [p for p, tag in enumerate(page.tags) if 10 * within[p] >= 9 * within[0] and tag not in ("p", "li", "td", *HEADINGS)]
+    return max(held, key=lambda p: depth[p]) if within[0] else 0
 
 
 def main_text(source: str | None) -> str:
@@ -221,13 +248,18 @@ def main_text(source: str | None) -> str:
     between it are not lost, the element around most of it is kept whole, and so are first-
     and second-level headings before it.
     """
-    nodes = content_nodes(parse(source or ""))
+    page = parse(source or "")
+    nodes = content_nodes(page)
     paths = path_stats(nodes)
     dense = {p: paths[p].length for p in content_paths(paths)}
-    top = container(dense)
+    top = container(page, dense)
+    kept, in_article = [top == 0], [False]
+    for path in range(1, len(page.tags)):
+        kept.append(path == top or kept[page.parents[path]])
+        in_article.append(page.tags[path] == "article" or in_article[page.parents[path]])
     blocks: dict[int, list[str]] = {}
     for path, block, text, _ in nodes:
-        if path in dense or path[:len(top)] == top or path and path[-1] in HEADINGS and "article" not in top:
+        if path in dense or kept[path] or page.tags[path] in HEADINGS and not in_article[top]:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
@@ -237,11 +269,12 @@ def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` without its HTML column and with ``text``, the main text, and its length ``n_chars``.
 
     A null or empty page and one without an article have an empty text. Columns that are
-    already called ``text`` or ``n_chars`` are replaced.
+    already called ``text`` or ``n_chars``, in any case, are replaced. Rows are read one by one, so repeated
+    rows stay repeated; a page is held by one task as a whole, in time that grows with its length alone.
     """
     @F.pandas_udf("string")
     def extracted(sources: pd.Series) -> pd.Series:
         return sources.map(main_text)
-    kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
+    kept = [c for c in pages.columns if c.lower() not in (html_col.lower(), "text", "n_chars")]
     return pages.select(*kept, extracted(F.col(html_col)).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))
