@@ -26,6 +26,10 @@ NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 #: Words that insult a person.
 INSULTS = frozenset(w.encode() for w in (
     "clown creep disgusting dumb filth fool idiot jerk loser moron pathetic scum stupid trash vermin worthless").split())
+#: Words of a stretch. Harmless words may begin like insults, so those known by their stem count where two stand in one.
+STRETCH = 100
+#: Words of a text that the scorer is taught with at most, which bounds the sample that the driver holds.
+TAUGHT = 500
 GOOD, BAD, UNSURE = "+", "-", "0"
 
 
@@ -44,20 +48,21 @@ class Measures:
     shouted: float  # words without a small letter
     cries: float  # exclamation marks for each word
     insults: Counter
+    gathered: int  # most insults in one stretch
 
 
 def measure(text: str | None, stems: frozenset[bytes] = frozenset()) -> Measures:
-    """Measures of one text. Words with one of the ``stems`` count as insults if they are over 1% of
-    the text and more than one, since a harmless word may begin like an insult."""
+    """Measures of one text. Words with one of the ``stems`` count as insults too where they stand together;
+    every stretch of the text is looked at, so that a long text hides none."""
     raw = (text or "").encode("utf-8", "replace")
     low = raw.lower()
     words, size = low.split(), max(1, len(raw))
     n = max(1, len(words))
     plain = low.translate(None, MARKS).split()
-    insults = Counter(w for w in plain if w in INSULTS)
-    alike = [w for w in plain if w[:STEM] in stems] if stems else []
-    if len(alike) > max(1, 0.01 * n):
-        insults.update(alike)
+    known = [i for i, w in enumerate(plain) if w in INSULTS]
+    alike = [i for i, w in enumerate(plain) if w[:STEM] in stems] if stems else []
+    close = [b - a < STRETCH for a, b in zip(alike, alike[1:])]
+    hits = sorted({*known, *(i for i, before, after in zip(alike, [False, *close], [*close, False]) if before or after)})
     symbols = size - len(raw.translate(None, SYMBOLS)) if raw else 0
     return Measures(
         words, len(set(words)) / n ** 0.9, sum(map(eq, words, words[1:])) / n,
@@ -65,7 +70,17 @@ def measure(text: str | None, stems: frozenset[bytes] = frozenset()) -> Measures
         symbols / size, sum(w[-1] in SYMBOLS for w in words) / n if symbols else 0.0,
         len(raw.translate(None, NO_LETTERS)) / size, _changed(raw, low) / size,
         sum(w.isupper() and len(w) > 1 for w in raw.split()) / n, raw.count(b"!") / n,
-        insults)
+        Counter(plain[i] for i in hits), _gathered(hits))
+
+
+def _gathered(places: list[int]) -> int:
+    """The most of the sorted ``places`` that lie within one stretch."""
+    first, most = 0, 0
+    for n, place in enumerate(places, 1):
+        while place - places[first] >= STRETCH:
+            first += 1
+        most = max(most, n - first)
+    return most
 
 
 def _changed(a: bytes, b: bytes) -> int:
@@ -93,10 +108,10 @@ LABELLERS: dict[str, list[Callable[[Measures], str]]] = {
         lambda m: _vote(m.shouted > 0.4, m.shouted < 0.1),
         lambda m: _vote(m.cries > 0.3, m.cries < 0.05),
     ],
-    "tone": [
-        lambda m: _vote(bool(m.insults), not m.insults),
+    "tone": [  # how many insults, how many kinds, how close together; a single one is no sign of a bad text
+        lambda m: _vote(m.insults.total() > 1, m.insults.total() < 2),
         lambda m: _vote(len(m.insults) > 1, not m.insults),
-        lambda m: _vote(m.insults.total() > 0.002 * len(m.words), not m.insults),
+        lambda m: _vote(m.gathered > 1, m.gathered < 2),
     ],
 }
 
@@ -135,12 +150,16 @@ def estimate(patterns: dict[str, int], rounds: int = 100) -> dict[str, float]:
 
 
 def features(m: Measures) -> np.ndarray:
-    """Hashed features of a text: the coarse values of its measures, then its distinct words."""
+    """Hashed features of a text: the coarse values of its measures, then its distinct words.
+
+    Insults count among the measures alone, so that one of them does not speak against a text by itself.
+    """
     shape = [b"distinct %d" % (m.distinct * 5), b"repeats %d" % (m.repeats * 20), b"common %d" % (m.common * 10),
              b"symbols %d" % (m.symbols * 50), b"odd %d" % (m.odd_words * 10), b"letters %d" % (m.letters * 20),
              b"capitals %d" % (m.capitals * 10), b"cries %d" % (min(1, m.cries) * 10),
-             b"insults %d" % min(3, m.insults.total())]
-    return np.fromiter((zlib.crc32(x) % BUCKETS for x in [*shape, *set(m.words)]), np.int64)
+             b"insults %d" % (min(3, m.insults.total()) if m.insults.total() > 1 else 0)]
+    return np.fromiter((zlib.crc32(x) % BUCKETS for x in [
+        *shape, *(w for w in set(m.words) if w.translate(None, MARKS) not in m.insults)]), np.int64)
 
 
 def emphasis(x: np.ndarray) -> np.ndarray:
@@ -218,7 +237,7 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sa
     scorer over hashed features, which gives every text its ``score``; texts below
     ``threshold`` are not ``kept``. No text needs a label; ``stems`` adds insults learned by
     :func:`insulting_stems` to the English ones known here. Null and empty texts count as empty. Only the number of
-    texts per pattern of votes (a few thousand at most) and the sample reach the driver.
+    texts per pattern of votes (a few thousand at most) and the sample, with up to ``TAUGHT`` words a text, reach the driver.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -243,7 +262,7 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sa
     @F.pandas_udf("votes string, features array<bigint>")
     def described(texts: pd.Series) -> pd.DataFrame:
         found = [measure(t, stems) for t in texts]
-        return pd.DataFrame({"votes": [votes(m) for m in found], "features": [features(m) for m in found]})
+        return pd.DataFrame({"votes": [votes(m) for m in found], "features": [features(m)[:MEASURED + TAUGHT] for m in found]})
 
     taught = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).select(
         described("text").alias("d")).select("d.*").toPandas()
