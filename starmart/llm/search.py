@@ -143,11 +143,11 @@ COLUMNS = ["bits", "ids", "keys", "sizes", "slices", "held"]
 
 def weigh(blocks: DataFrame, items: Items) -> Weights:
     """Corpus figures from the index: every document counts."""
-    documents, length = blocks.select(F.sum(F.size("ids")), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()
+    documents, length = blocks.select(F.sum(F.size("ids")), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).na.fill(0).first()
     counts = {r.i: r.n for r in blocks.where("held is not null").select(F.posexplode("held").alias("i", "n"))
               .groupBy("i").agg(F.sum("n").alias("n")).collect()}
     weight = [floor(1000 * log((2 * documents + 2) / (2 * counts.get(i, 0) + 1))) for i in range(len(items.terms))]
-    return Weights(documents or 0, length or 0, np.array(weight, np.int64))
+    return Weights(documents, length, np.array(weight, np.int64))
 
 
 def bounds(block, items: Items, weights: Weights) -> Iterator[tuple[int, np.ndarray]]:
