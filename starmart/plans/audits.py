@@ -211,15 +211,18 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Non-null fact keys that equal no row of the referenced dimension."""
+    """Non-null fact keys that equal no row of the referenced dimension.
+
+    The fact's distinct keys are compared with the dimension's, so the fact itself meets only the few orphans.
+    """
     fact = tables["Fact_Accidents"]
     out = None
     for column, dim_name, dim_column in schemas.FOREIGN_KEYS:
-        keys = tables[dim_name].select(F.col(dim_column).alias("_k")).distinct()
-        part = (fact.select("AccidentID", F.col(column).alias("KeyValue"))
-                .where(F.col("KeyValue").isNotNull())
-                .join(keys, F.col("KeyValue") == F.col("_k"), "left_anti")
-                .select("AccidentID", F.lit(column).alias("KeyColumn"), "KeyValue"))
+        keys = tables[dim_name].select(F.col(dim_column).alias("KeyValue"))
+        rows = fact.select("AccidentID", F.col(column).alias("KeyValue")).where(F.col("KeyValue").isNotNull())
+        orphans = rows.select("KeyValue").distinct().join(keys, "KeyValue", "left_anti")
+        part = rows.join(orphans, "KeyValue", "left_semi").select(
+            "AccidentID", F.lit(column).alias("KeyColumn"), "KeyValue")
         out = part if out is None else out.unionByName(part)
     return out
 

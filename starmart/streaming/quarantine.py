@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.timestamps import parse_timestamp
+from starmart.plans.store import Warehouse
 from starmart.streaming.landing import LANDING_SCHEMA, split_landing
 
 REASONS = ["null AccidentID", "missing ReportedAt", "unparseable ReportedAt", "missing Location"]
 POSITION = ["src_file", "src_row"]
+ROWS, FILES = "quarantined_rows", "judged_files"
 QUARANTINE_SCHEMA = "src_file string, src_row int, AccidentID bigint, Reasons array<string>"
 
 
@@ -27,10 +29,17 @@ def row_reasons(accidents: DataFrame) -> DataFrame:
             .where(F.size("Reasons") > 0))
 
 
-def _apply_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
-    failing = row_reasons(split_landing(batch)["accidents"]).dropDuplicates(POSITION)
-    held = spark.read.schema(QUARANTINE_SCHEMA).parquet(root).select(POSITION)
-    failing.join(held, POSITION, "left_anti").write.mode("append").parquet(root)
+def _apply_batch(spark: SparkSession, store: Warehouse, batch: DataFrame) -> None:
+    run = store.begin()
+    accidents = split_landing(batch)["accidents"]
+    if FILES in run.base:
+        accidents = accidents.join(run.table(FILES), "src_file", "left_anti")
+    fresh = run.stage("landed", accidents)
+    if fresh.isEmpty():
+        return
+    run.append(ROWS, row_reasons(fresh).dropDuplicates(POSITION))
+    run.append(FILES, fresh.select("src_file").distinct())
+    run.commit(carry_over=True)
 
 
 def start_quarantine_stream(spark: SparkSession, landing_dir: str, quarantine_dir: str,
@@ -38,15 +47,16 @@ def start_quarantine_stream(spark: SparkSession, landing_dir: str, quarantine_di
                             available_now: bool = False) -> StreamingQuery:
     """Start the stream that appends failing accident rows, with every reason, to ``quarantine_dir``.
 
-    Each batch adds only the positions that the quarantine does not hold yet.
-    A replayed batch, or a stream with a new checkpoint that reads old files
-    again, therefore repeats no row, and rows once quarantined stay.
+    Each batch publishes its rows together with the names of the workbooks it has judged, and
+    leaves out workbooks judged before.  A replayed batch, or a stream with a new checkpoint that reads old files
+    again, therefore repeats no row, and a batch costs as much as it holds, however
+    large the quarantine is.  A workbook must land whole in one file.
     """
-    spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("append").parquet(quarantine_dir)
+    store = Warehouse(spark, quarantine_dir)
     stream = (spark.readStream.schema(LANDING_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: _apply_batch(spark, quarantine_dir, df))
+              .foreachBatch(lambda df, batch_id: _apply_batch(spark, store, df))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -54,4 +64,6 @@ def start_quarantine_stream(spark: SparkSession, landing_dir: str, quarantine_di
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_dir)
+    store = Warehouse(spark, quarantine_dir)
+    tables = store.manifest()
+    return store.table(ROWS, tables) if ROWS in tables else spark.createDataFrame([], QUARANTINE_SCHEMA)
