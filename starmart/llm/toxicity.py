@@ -35,7 +35,7 @@ SECOND_PERSON = frozenset(w.encode() for w in """
 """.split())
 #: Signs that stand for letters in disguised words: 1d10t, $tup!d.
 DISGUISE = bytes.maketrans(b"01345@$!|", b"oieasasil")
-INSIDE = re.compile(rb"[a-z][0-9@$!|*#]+[a-z][a-z0-9@$!|*#]*")
+INSIDE = re.compile(rb"(?<![a-z0-9])[0-9@$!|]?[a-z]++[0-9@$!|*#]+[a-z][a-z0-9@$!|*#]*")
 SPACED = re.compile(rb"(?<![a-z\x80-\xff])(?:[a-z][ .\-_*]){3,}[a-z](?![a-z\x80-\xff])")
 TO_SPACE = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 CAPITALS = bytes(range(65, 91))

@@ -45,7 +45,7 @@ def test_disguised_insults_are_seen():
     plain = dict(zip(toxicity.FEATURES, toxicity.features("You are an idiot.", toxicity.KNOWN)))
     assert plain["hits"] > 0 and plain["aimed"] > 0 and plain["disguised_hits"] == 0
     for text in ("what an 1d1ot", "what an id1ot", "what an i-d-i-o-t"):
-        assert dict(zip(toxicity.FEATURES, toxicity.features(text, toxicity.KNOWN)))["disguised_hits"] == 1 or text == "what an 1d1ot"
+        assert dict(zip(toxicity.FEATURES, toxicity.features(text, toxicity.KNOWN)))["disguised_hits"] == 1
 
 
 def test_one_insulting_word_does_not_condemn_a_text(spark):
