@@ -59,17 +59,19 @@ def judge(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url_
     and time. Other columns are not read.
 
     Captures of one URL key and one slice of time meet only the entries active in that
-    slice, so a key with a long history does not multiply them.
+    slice, so a key with a long history does not multiply them. Entries are posted only to slices that hold
+    captures, so a capture with a date far off costs no more than any other.
     """
     seen = staged(captures.select(
         F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(time_col).cast("timestamp").alias("at"),
         host_of(F.col(url_col)).alias("host")), "captures")
     asked = seen.where("host is not null and at is not null").select("url", "at").distinct()
     slice_of = lambda time: F.floor(F.unix_seconds(time) / (SLICE_DAYS * 86400))  # epoch slices
-    last = asked.agg(F.max("at")).first()[0]
-    posted = intervals(entries.select("key", "action", F.col("dated").cast("timestamp").alias("dated"))).where(
-        F.col("since") <= F.lit(last)).withColumn(
-        "slice", F.explode(F.sequence(slice_of(F.col("since")), slice_of(F.least("until", F.lit(last))))))
+    slices = sorted(r.slice for r in asked.select(slice_of(F.col("at")).alias("slice")).distinct().collect())  # one in 64 days
+    held = F.array(*map(F.lit, slices)).cast("array<bigint>")
+    posted = intervals(entries.select("key", "action", F.col("dated").cast("timestamp").alias("dated"))).withColumn(
+        "slice", F.explode(F.filter(held, lambda s: (s >= slice_of(F.col("since"))) & (
+            F.col("until").isNull() | (s <= slice_of(F.col("until")))))))
     named = asked.select("url", "at", slice_of(F.col("at")).alias("slice"), F.explode(list_keys(F.col("url"))).alias("key"))
     hits = named.join(staged(posted, "intervals"), ["key", "slice"]).where(
         (F.col("at") >= F.col("since")) & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
