@@ -45,7 +45,7 @@ def rules() -> list[Rule]:
     """All rules, highest priority first: identifiers, grants, licence texts, then bare names.
 
     Each licence name gives three rules: its machine-readable identifier, a sentence that
-    grants under it, and the name alone.
+    grants under it, and the name alone. A short name needs the word licence beside it, or a grant.
     """
     out = []
     for label, keyword, pattern in _entries("license_texts.txt"):
@@ -55,6 +55,9 @@ def rules() -> list[Rule]:
         out += [(label, "spdx", f"{TAG}{tag}(?: only| or later)?", 4, 1.0, "tag"),
                 (label, keyword, f"{GRANT}(?:{pattern})(?: or later| or any later version)?", 3, 0.9, "grant"),
                 (label, keyword, pattern, 1, 0.7, "name")]
+    for label, keyword, pattern in _entries("license_short_names.txt"):
+        out += [(label, keyword, f"{GRANT}(?:{pattern})(?: licen[cs]e)?", 3, 0.9, "grant"),
+                (label, keyword, f"(?:{pattern}) licen[cs]ed?", 1, 0.7, "name")]
     out.sort(key=lambda r: -r[3])
     return [Rule(label, keyword, regex.compile(rf"(?<= )(?:{pattern})(?= )"), *rest)
             for label, keyword, pattern, *rest in out]

@@ -185,7 +185,7 @@ def spellings(parsed):
 
 
 def test_keywords_let_every_spelling_of_their_licence_pass():
-    for file in ("license_rules.txt", "license_texts.txt"):
+    for file in ("license_rules.txt", "license_texts.txt", "license_short_names.txt"):
         for label, keyword, pattern in licenses._entries(file):
             assert all(keyword in s for s in spellings(re._parser.parse(pattern))), (label, keyword)
     assert licenses.scan("Weights under CreativeML Open RAIL-M.")[5] == "openrail"
@@ -264,3 +264,11 @@ def test_url_lists_by_time(spark):
     assert {r.id: r.blocked for r in got.collect()} == {1: False, 2: True, 3: False, 4: False, 5: True, 6: False, 7: False, 8: False, 9: False,
                                                             10: True, 11: False}
     assert url_filter.judge(spark.createDataFrame([], "page_id bigint, url string, fetched_at string"), entries).count() == 0
+
+
+@pytest.mark.parametrize("text,label", [
+    ("Licensed under the GPL.", "gpl"), ("It is MIT licensed.", "mit"), ("Licensed under MIT", "mit"), ("License: Apache-2.0", "apache-2.0"),
+    ("MPL-2.0", "mpl-2.0"), ("an LGPL library", "lgpl"), ("under the BSD licence", "bsd"), ("released under CC BY", "cc-by"),
+    ("photo: CC BY 4.0", "cc-by"), ("Sent cc by mail to MIT and Apache tribes", ""), ("a boost of zlib speed at MIT", "")])
+def test_short_names_of_licences(text, label):
+    assert licenses.scan(text)[5] == label
