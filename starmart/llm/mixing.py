@@ -42,7 +42,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float,
     round scales the cells to one column's shares of ``budget`` after the other; no cell
     gives more than it holds, so the others make up for a scarce one where they can. Values
     without a target keep their scaled weight. Rounds end when no cell moves by more than
-    ``tolerance`` of itself.
+    ``tolerance`` of itself. ``gap`` tells what is still missing then, or after ``max_rounds``: how far the worst of a
+    cell's columns is from its target, as a share of that target. It stays above zero where
+    a value holds too few tokens or where targets contradict each other.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     fitted = cells.withColumn("weight", F.col("tokens") * F.lit(min(1.0, budget / total)))
@@ -62,17 +64,23 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], budget: float,
         fitted = moved.drop("was")
         if (change or 0) <= tolerance:
             break
-    return fitted
+    gaps = []
+    for column in targets:
+        held = fitted.groupBy(column).agg(F.sum("weight").alias(f"held of {column}"))
+        fitted = fitted.join(held, column)
+        wanted = F.col(f"share of {column}") * F.lit(float(budget))
+        gaps.append(F.coalesce(F.abs(F.col(f"held of {column}") / F.nullif(wanted, F.lit(0.0)) - 1), F.lit(0.0)))
+    return fitted.withColumn("gap", F.greatest(*gaps, F.lit(0.0), F.lit(0.0)))
 
 
 def mix(docs: DataFrame, columns: dict[str, Column], targets: dict[str, DataFrame] | None = None,
         keep: float = 0.7, seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
         drawn: Column | None = None) -> DataFrame:
-    """``id``, the mixing ``columns``, ``tokens``, ``probability`` and ``sampled`` for every row.
+    """``id``, the mixing ``columns``, ``tokens``, ``probability``, ``gap`` and ``sampled`` for every row.
 
     Token weights are raked to the ``targets`` (value and share per column; by default
     :func:`tempered` shares), for a sample of ``keep`` of all tokens. A document's
-    probability is the share of its cell's tokens that is wanted; a hash of its id decides, or
+    probability is the share of its cell's tokens that is wanted, and ``gap`` what :func:`rake` left open there; a hash of its id decides, or
     of ``drawn`` where ids change from run to run, so a rerun takes the same documents. Tokens are runs of anything but white
     space, one at least. A null in a column is a value of its own, ``(none)``; a null text
     counts as one token. Rows that repeat an id share one decision where their columns agree.
@@ -87,7 +95,7 @@ def mix(docs: DataFrame, columns: dict[str, Column], targets: dict[str, DataFram
     cells = staged(measured.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "cells")
     budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     fitted = rake(cells, targets or {n: tempered(cells, n) for n in names}, budget)
-    chance = fitted.select(*names, (F.col("weight") / F.col("tokens")).alias("probability"))
+    chance = fitted.select(*names, (F.col("weight") / F.col("tokens")).alias("probability"), "gap")
     draw = F.pmod("draw", F.lit(SCALE)) / SCALE
     return measured.join(chance, names).select(
-        "id", *names, "tokens", "probability", (draw < F.col("probability")).alias("sampled"))
+        "id", *names, "tokens", "probability", "gap", (draw < F.col("probability")).alias("sampled"))

@@ -132,6 +132,9 @@ def test_raking_meets_targets(spark):
     fitted = mixing.rake(cells, {"source": half("a", "b"), "lang": half("x", "y")}, 200).toPandas()
     for column in ("source", "lang"):
         assert fitted.groupby(column)["weight"].sum().tolist() == pytest.approx([100, 100], rel=1e-2)
+    assert fitted["gap"].max() < 1e-2
+    scarce = mixing.rake(cells, {"source": half("a", "b")}, 500).toPandas()  # a holds 200 of the 250 tokens it should give
+    assert dict(zip(scarce["source"], scarce["gap"])) == pytest.approx({"a": 0.2, "b": 0.0}, abs=1e-2)
 
 
 def test_mixing_gives_every_row_a_chance(docs, texts, empty):
@@ -259,10 +262,11 @@ def test_url_lists_by_time(spark):
     captures = [(1, "http://www.bad.org/x", "2024-01-09"), (2, "http://WWW.bad.org:80/x", "2024-01-10"),
                 (3, "http://bad.org", "2024-03-01"), (4, "https://ok.bad.org/", "2024-02-01"), (5, "http://fine.org/ads/1?q", "2025-06-01"),
                 (6, "http://fine.org/adsx", "2025-06-01"), (7, None, "2024-02-01"), (8, "not a url", "2024-02-01"), (9, "http://bad.org", None),
-                (10, "http://CASE.org/News/1", "2024-02-01"), (11, "http://case.org/news/1", "2024-02-01")]
+                (10, "http://CASE.org/News/1", "2024-02-01"), (11, "http://case.org/news/1", "2024-02-01"),
+                (12, "http://fine.org/ads", "9999-12-31"), (13, "http://fine.org/ads", "0001-01-01")]
     got = url_filter.judge(spark.createDataFrame(captures, "page_id bigint, url string, fetched_at string"), entries)
     assert {r.id: r.blocked for r in got.collect()} == {1: False, 2: True, 3: False, 4: False, 5: True, 6: False, 7: False, 8: False, 9: False,
-                                                            10: True, 11: False}
+                                                            10: True, 11: False, 12: True, 13: False}
     assert url_filter.judge(spark.createDataFrame([], "page_id bigint, url string, fetched_at string"), entries).count() == 0
 
 
