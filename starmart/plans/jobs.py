@@ -16,8 +16,8 @@ from starmart.functions.scoring import severity_score
 from starmart.functions.timestamps import FURTHER_LAYOUTS, parse_timestamp
 from starmart.operators.keys import lookup_key
 from starmart.operators.ordering import source_order
-from starmart.plans import (audits, dimensions, fact, incremental, late_reports, links, model, places, reports, safety,
-                            staging, withdrawal)
+from starmart.plans import (audits, dimensions, fact, history, incremental, late_reports, links, model, places, reports,
+                            safety, staging, withdrawal)
 from starmart.plans.refresh import RefreshOutput, warehouse_refresh as run_refresh
 from starmart.plans.store import Warehouse
 from starmart.session import fresh_dir
@@ -367,3 +367,7 @@ def vehicle_type_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = _linked(spark, source_dir).tables
     vehicles = read_landed(spark, source_dir, "vehicles").withColumn(staging.ORDER, source_order())
     return safety.vehicle_type_collisions(tables["Fact_Accidents"], tables[links.LINKS], vehicles)
+
+
+def fact_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.fact_history(spark, read_landed(spark, source_dir, "accidents"), read_landed(spark, source_dir, "road_conditions"))

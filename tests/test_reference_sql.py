@@ -94,7 +94,7 @@ def jobs_under_test(spark, b):
         "late_report_impact": lambda: late_reports.late_report_impact(b.parsed, staging.parse_readings(s["road_conditions"])),
         **{name: (lambda fn=getattr(jobs, name): fn(spark, b.folder)) for name in [
             "recovered_accidents", "conformed_warehouse", "withdraw_workbooks", "overlapping_merges",
-            "linked_vehicle_warehouse", "vehicle_type_collisions"]},
+            "linked_vehicle_warehouse", "vehicle_type_collisions", "fact_history"]},
         **{name: (lambda fn=getattr(reports, name): fn(t)) for name in [
             "accident_prone_locations", "severity_by_road_condition", "monthly_accident_frequency",
             "accident_star_view", "severity_by_surface_visibility", "vehicle_type_severity_mix",
