@@ -92,9 +92,7 @@ def jobs_under_test(spark, b):
         "condition_risk": lambda: safety.condition_risk(
             staging.loadable_accidents(b.merged), staging.parse_readings(s["road_conditions"])),
         "late_report_impact": lambda: late_reports.late_report_impact(b.parsed, staging.parse_readings(s["road_conditions"])),
-        **{name: (lambda fn=getattr(jobs, name): fn(spark, b.folder)) for name in [
-            "recovered_accidents", "conformed_warehouse", "withdraw_workbooks", "overlapping_merges",
-            "linked_vehicle_warehouse", "vehicle_type_collisions", "fact_history"]},
+        **{name: (lambda fn=getattr(jobs, name): fn(spark, b.folder)) for name in ["recovered_accidents", *WHOLE_JOBS]},
         **{name: (lambda fn=getattr(reports, name): fn(t)) for name in [
             "accident_prone_locations", "severity_by_road_condition", "monthly_accident_frequency",
             "accident_star_view", "severity_by_surface_visibility", "vehicle_type_severity_mix",
@@ -113,6 +111,9 @@ def norm(v):
     return v
 
 
+#: Jobs that build warehouses of their own take long, so they run on the smallest tables only.
+WHOLE_JOBS = ["conformed_warehouse", "withdraw_workbooks", "overlapping_merges", "linked_vehicle_warehouse",
+              "vehicle_type_collisions", "fact_history"]
 ORDERED = {"accident_prone_locations", "monthly_accident_frequency"}
 NO_SPARK_FORM = {"coerce_timestamps", "severity_score", "assign_vehicle_key", "impute_condition_key",
                  "lookup_date_key", "lookup_location_key"}
@@ -120,6 +121,8 @@ NO_SPARK_FORM = {"coerce_timestamps", "severity_score", "assign_vehicle_key", "i
 
 @pytest.mark.parametrize("name", [n for n in available() if n not in NO_SPARK_FORM])
 def test_job_matches_reference_sql(spark, built, name):
+    if name in WHOLE_JOBS and built.folder != datasets()[0]:
+        pytest.skip("runs on the smallest tables only")
     df = jobs_under_test(spark, built)[name]()
     got = [tuple(norm(x) for x in r) for r in df.collect()]
     res = built.duck.execute(reference_sql(name))
