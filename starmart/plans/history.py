@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from starmart.operators.nearest import nearest_in_time
 from starmart.plans import fact, staging
 from starmart.session import fresh_dir
 
+# Readings that a stretch of a street's timeline holds on average, from one search to the next.
+STRETCHES = (16, 128)
 VERSION = ["Date", "Location", "RoadConditionID", "VehiclesInvolved", "SeverityScore"]
 
 
@@ -31,19 +34,19 @@ def _blocks(number: Column, levels: int, whole_number: Callable[[Column], Column
 
 
 def nearest_as_of(probes: DataFrame, readings: DataFrame, landings: int) -> DataFrame:
-    """For every ``Location, ReportedAt, landing`` the nearest of the readings that had landed by then.
+    """For every ``Location, ReportedAt, number`` the nearest of the readings whose landing has that number or a lower one.
 
     ``landings`` is the highest number of a landing. They are grouped in blocks of 1, 2, 4, ... so that all up to any number are a few whole
     blocks. A reading stands in each block that holds it, and a probe asks each of its blocks; the best answer counts.
     """
     levels = landings.bit_length()
-    asked, events = (df.select("*", F.explode(_blocks(F.col("landing"), levels, whole)).alias("_block")).withColumn(
+    asked, events = (df.select("*", F.explode(_blocks(F.col("number"), levels, whole)).alias("_block")).withColumn(
         "_by", F.struct("Location", "_block")) for df, whole in ((probes, F.floor), (readings, F.ceil)))
     found = nearest_in_time(asked, events, by="_by", probe_time="ReportedAt", event_time="RecordedAt",
                             event_order=staging.ORDER, payload=["ConditionID", staging.ORDER])
     best = F.struct("GapMicros", staging.ORDER, "ConditionID")
     return asked.join(found.where("GapMicros is not null"), ["_by", "ReportedAt"]).groupBy(
-        "Location", "ReportedAt", "landing").agg(F.min(best).alias("best"))
+        "Location", "ReportedAt", "number").agg(F.min(best).alias("best"))
 
 
 def nearer_later(spans: DataFrame, readings: DataFrame) -> DataFrame:
@@ -71,47 +74,109 @@ def nearer_later(spans: DataFrame, readings: DataFrame) -> DataFrame:
             .groupBy("AccidentID", "landing", "_landed").agg(F.min("new").alias("new")))
 
 
+def matches_nearby(spans: DataFrame, readings: DataFrame, per_stretch: int) -> DataFrame:
+    """``spans`` with the ``steps`` of their match: the nearest reading landed by then, and each nearer one that landed within the span.
+
+    Every street's timeline is cut into equal stretches that hold ``per_stretch`` readings on average. An accident meets those
+    of its own stretch and the two beside it. Where that cannot settle the match, ``steps`` is null: no reading had landed yet that
+    is nearer than the edge, or a stretch holds over eight times its share.
+    """
+    at = epoch_micros("ReportedAt")
+    streets = readings.groupBy("Location").agg(F.count(F.lit(1)).alias("_n"), F.min("_us").alias("_from"), F.max("_us").alias("_to")).select(
+        "Location", "_from", "_to", F.ceil((F.col("_to") - F.col("_from") + 1) * F.lit(float(per_stretch)) / F.col("_n")).alias("_width"))
+    placed = readings.join(streets, "Location").withColumn("_stretch", F.expr("(_us - _from) div _width"))
+    around = F.explode(F.sequence(F.col("_stretch") - 1, F.col("_stretch") + 1)).alias("_stretch")
+    crowded = placed.groupBy("Location", "_stretch").count().where(F.col("count") > 8 * per_stretch).select("Location", around)
+    near = placed.select("Location", around, F.struct("_us", staging.ORDER, "ConditionID", "landing").alias("_r")).join(
+        crowded, ["Location", "_stretch"], "left_anti").groupBy("Location", "_stretch").agg(F.collect_list("_r").alias("_near"))
+
+    asked = spans.join(streets, "Location", "left").withColumn("_at", at).withColumn(
+        "_stretch", F.expr("greatest(0L, least((_to - _from) div _width, (_at - _from) div _width))"))
+    room = F.least(F.when(F.col("_stretch") > 1, F.expr("_at - _from - (_stretch - 1) * _width")),
+                   F.when(F.expr("_from + (_stretch + 2) * _width <= _to"), F.expr("_from + (_stretch + 2) * _width - _at")))
+
+    def step(landed: Column, gap: Column, order: Column, condition: Column) -> Column:
+        return F.struct(landed.alias("landed"), gap.alias("gap"), order.alias("order"), condition.alias("ConditionID"))
+
+    def nearer(steps: Column, new: Column) -> Column:
+        last = F.element_at(steps, -1)
+        better = last["gap"].isNull() | (F.struct(new["gap"], new["order"]) < F.struct(last["gap"], last["order"]))
+        return F.when(better, F.concat(steps, F.array(new))).otherwise(steps)
+
+    found = (asked.join(near, ["Location", "_stretch"], "left")
+             .withColumn("_first", F.array_min(F.transform(F.filter("_near", lambda r: r["landing"] <= F.col("landing")), lambda r: F.struct(
+                 F.abs(r["_us"] - F.col("_at")).alias("gap"), r[staging.ORDER].alias("order"), r["ConditionID"].alias("ConditionID")))))
+             .withColumn("_later", F.array_sort(F.transform(F.filter("_near", lambda r: (r["landing"] > F.col("landing")) & (
+                 F.col("until").isNull() | (r["landing"] < F.col("until"))) & (F.col("_first").isNull() | (
+                     F.abs(r["_us"] - F.col("_at")) <= F.col("_first.gap")))), lambda r: step(
+                         r["landing"], F.abs(r["_us"] - F.col("_at")), r[staging.ORDER], r["ConditionID"])))))
+    first = step(F.col("landing"), F.col("_first.gap"), F.col("_first.order"), F.col("_first.ConditionID"))
+    settled = F.col("_width").isNull() | (F.col("_near").isNotNull() & (room.isNull() | F.coalesce(F.col("_first.gap") < room, F.lit(False))))
+    steps = F.aggregate(F.coalesce("_later", F.array().cast(found.schema["_later"].dataType)), F.array(first), nearer)
+    return found.select(*spans.columns, F.when(settled, F.transform(steps, lambda s: F.struct(
+        s["landed"].alias("landed"), s["gap"].isNotNull().alias("Matched"), s["ConditionID"].alias("ConditionID")))).alias("steps"))
+
+
+def matches_anywhere(spans: DataFrame, readings: DataFrame, folder: str) -> DataFrame:
+    """The ``steps`` of :func:`matches_nearby` one by one, each with its accident, found however far the readings lie."""
+    readings = readings.join(spans.select("Location").distinct(), "Location", "left_semi")
+    landings = spans.select("landing").unionByName(readings.select("landing")).withColumn("_o", F.col("landing"))
+    numbers = _staged(first_seen_keys(landings, "landing", "_o", "number").select("number", "landing"), folder, "landings")
+    last = numbers.agg(F.max("number")).first()[0]
+    readings, spans = (df.join(numbers, "landing") for df in (readings, spans))
+    first = nearest_as_of(spans.select("Location", "ReportedAt", "number").distinct(), readings, last)
+    matched = _staged(spans.join(first, ["Location", "ReportedAt", "number"], "left"), folder, "matched")
+    moments = matched.select("AccidentID", "landing", F.col("landing").alias("_landed"), F.col("best").alias("new")).unionByName(
+        nearer_later(matched, readings))
+    so_far = Window.partitionBy("AccidentID", "landing").orderBy("_landed").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moments = moments.withColumn("new", F.min("new").over(so_far))
+    return moments.join(matched.drop("best", "number"), ["AccidentID", "landing"]).withColumn("step", F.struct(
+        F.col("_landed").alias("landed"), F.col("new").isNotNull().alias("Matched"), F.col("new.ConditionID").alias("ConditionID")))
+
+
+def merged_as_landed(accidents: DataFrame) -> DataFrame:
+    """Each accident merged again for every ``landing`` that reports it, from the reports up to then, with the next one in ``until``."""
+    reports = staging.parse_accidents(accidents).where("AccidentID is not null and landed_at is not null")
+    by_landing = Window.partitionBy("AccidentID").orderBy("landed_at")
+    known = by_landing.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    first = {c: F.min(F.when(F.col(c).isNotNull(), F.struct(F.col(staging.ORDER).alias("o"), F.col(c).alias("v")))).over(known)["v"]
+             for c in staging.MERGED_COLUMNS}
+    merged = reports.select("AccidentID", F.col("landed_at").alias("landing"), F.lead("landed_at").over(by_landing).alias("until"),
+                            *[column.alias(c) for c, column in first.items()])
+    return merged.where("until is null or until > landing")
+
+
 def fact_history(spark: SparkSession, accidents: DataFrame, road_conditions: DataFrame,
-                 policy: fact.KeyPolicy = fact.KeyPolicy()) -> DataFrame:
+                 policy: fact.KeyPolicy = fact.KeyPolicy(), stretches: Sequence[int] = STRETCHES) -> DataFrame:
     """One row for each accident and unbroken time with the same fact, from ``ValidFrom`` up to ``ValidTo``.
 
     The rows valid at a moment are the facts that a refresh would have built from the rows landed by then. A fact
     changes when a report of its accident lands, or a reading nearer than the one it was matched to. Each accident is merged
     again for every landing that reports it, matched to the readings of that time, and followed by the nearer ones that landed
-    until the next report. A last null ``ValidTo`` marks the fact of today.
+    until the next report. Readings close in time settle nearly all matches; wider ``stretches`` are searched for the
+    rest, and at last the whole street. A last null ``ValidTo`` marks the fact of today.
     """
     folder = fresh_dir(spark, "history")
-    landings = accidents.select("landed_at").unionByName(road_conditions.select("landed_at"))
-    numbers = _staged(first_seen_keys(landings.withColumn("_o", F.col("landed_at")), "landed_at", "_o", "landing")
-                      .select("landing", "landed_at"), folder, "landings")
-    last = numbers.agg(F.max("landing")).first()[0] or 0
-    reports = staging.parse_accidents(accidents).where("AccidentID is not null").join(numbers, "landed_at").select(
-        "AccidentID", *staging.MERGED_COLUMNS, staging.ORDER, "landing")
-    readings = _staged(staging.parse_readings(road_conditions).where("Location is not null and RecordedAt is not null").join(
-        numbers, "landed_at").groupBy("Location", "RecordedAt", "landing").agg(
-        F.min_by("ConditionID", staging.ORDER).alias("ConditionID"), F.min(staging.ORDER).alias(staging.ORDER)), folder, "readings")
-
-    times = reports.select("AccidentID", F.col("landing").alias("as_of")).distinct()
-    known = reports.join(times, "AccidentID").where("landing <= as_of").withColumn("_key", F.struct("AccidentID", "as_of"))
-    merged = first_non_null(known, "_key", staging.MERGED_COLUMNS, staging.ORDER).select(
-        "_key.AccidentID", F.col("_key.as_of").alias("landing"), *staging.MERGED_COLUMNS)
-    spans = _staged(staging.loadable_accidents(merged).withColumn(
-        "until", F.lead("landing").over(Window.partitionBy("AccidentID").orderBy("landing"))), folder, "spans")
-    first = nearest_as_of(spans.select("Location", "ReportedAt", "landing").distinct(), readings, last)
-    spans = _staged(spans.join(first, ["Location", "ReportedAt", "landing"], "left"), folder, "matched")
-    later = nearer_later(spans, readings)
-
-    moments = spans.select("AccidentID", "landing", F.col("landing").alias("_landed"), F.col("best").alias("new")).unionByName(later)
-    so_far = Window.partitionBy("AccidentID", "landing").orderBy("_landed").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    moments = moments.withColumn("new", F.min("new").over(so_far))
-    matched = moments.join(spans.drop("best", "until"), ["AccidentID", "landing"]).select(
-        "AccidentID", "_landed", F.to_date("ReportedAt").alias("Date"), "Location", F.col("new").isNotNull().alias("Matched"),
-        F.col("new.ConditionID").alias("ConditionID"), "VehiclesInvolved",
-        severity_score("Severity", default=policy.default_score).alias("SeverityScore"))
-    versions = matched.withColumn("RoadConditionID", fact.condition_key(policy)).withColumn("_version", F.struct(*VERSION))
-    order = Window.partitionBy("AccidentID").orderBy("_landed")
-    changes = (versions.withColumn("_before", F.lag("_version").over(order))
-               .where(F.col("_before").isNull() | ~F.col("_version").eqNullSafe(F.col("_before")))
-               .join(numbers.withColumnRenamed("landing", "_landed"), "_landed"))
-    begun = Window.partitionBy("AccidentID").orderBy("landed_at")
-    return changes.select("AccidentID", F.col("landed_at").alias("ValidFrom"), F.lead("landed_at").over(begun).alias("ValidTo"), *VERSION)
+    files = first_seen_keys(road_conditions.select("src_file", F.col("src_file").alias("_o")), "src_file", "_o", "_file").select("src_file", "_file")
+    usable = staging.parse_readings(road_conditions).where("Location is not null and RecordedAt is not null and landed_at is not null")
+    order = F.struct("_file", "src_row")  # as in the source, but short
+    readings = _staged(usable.join(files, "src_file").groupBy("Location", "RecordedAt", F.col("landed_at").alias("landing")).agg(
+        F.min_by("ConditionID", order).alias("ConditionID"), F.min(order).alias(staging.ORDER)).withColumn(
+        "_us", epoch_micros("RecordedAt")), folder, "readings")
+
+    left, found = _staged(staging.loadable_accidents(merged_as_landed(accidents)), folder, "spans"), []
+    for per_stretch in stretches:
+        tried = _staged(matches_nearby(left, readings, per_stretch), folder, f"near_{per_stretch}")
+        found.append(tried.where("steps is not null").withColumn("step", F.explode("steps")))
+        left = tried.where("steps is null").drop("steps")
+    if not left.isEmpty():
+        found.append(matches_anywhere(left, readings, folder))
+
+    facts = reduce(DataFrame.unionByName, [df.select("AccidentID", "step.*", "ReportedAt", "Location", "VehiclesInvolved", "Severity") for df in found])
+    versions = facts.select("AccidentID", "landed", F.struct(
+        F.to_date("ReportedAt").alias("Date"), "Location", fact.condition_key(policy).alias("RoadConditionID"), "VehiclesInvolved",
+        severity_score("Severity", default=policy.default_score).alias("SeverityScore")).alias("_version"))
+    by_landing = Window.partitionBy("AccidentID").orderBy("landed")
+    changes = (versions.withColumn("_before", F.lag("_version").over(by_landing))
+               .where(F.col("_before").isNull() | ~F.col("_version").eqNullSafe(F.col("_before"))))
+    return changes.select("AccidentID", F.col("landed").alias("ValidFrom"), F.lead("landed").over(by_landing).alias("ValidTo"), "_version.*")

@@ -37,4 +37,7 @@ def test_versions_are_the_facts_of_their_time(spark):
         valid = found.where((F.col("ValidFrom") <= at) & (F.col("ValidTo").isNull() | (F.col("ValidTo") > at)))
         assert rows_of(valid, *columns) == rows_of(then, *columns)
     assert found.count() > found.where("ValidTo is null").count() > 5
+    # stretches too short for most matches leave them to the wider searches
+    again = history.fact_history(spark, acc, rc, stretches=[1])
+    assert rows_of(again, *found.columns) == rows_of(found, *found.columns)
     assert history.fact_history(spark, acc.limit(0), rc).collect() == []
