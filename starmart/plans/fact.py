@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.hashing import (CONDITION_RANGE, CONDITION_SALT, DEFAULT_SEED,
                                         VEHICLE_RANGE, VEHICLE_SALT, seeded_key)
 from starmart.functions.scoring import DEFAULT_SCORE, severity_score
-from starmart.operators.nearest import DEFAULT_BUCKET_SECONDS, nearest_in_time
+from starmart.operators.nearest import DEFAULT_BUCKET_SECONDS, with_nearest
 from starmart.plans.staging import ORDER
 
 
@@ -32,16 +32,11 @@ def attach_nearest(loadable: DataFrame, parsed_readings: DataFrame,
     """Loadable accidents with ``RecordedAt``, ``Matched``, ``GapMicros`` and the ``payload`` of the nearest reading.
 
     Readings with null surface, visibility or id still count; ties in time go
-    to the reading earliest in source order.  The match is computed once per
-    distinct (location, time) and joined back.
+    to the reading earliest in source order.
     """
-    matches = nearest_in_time(loadable.select("Location", "ReportedAt"),
-                              parsed_readings.select("Location", "RecordedAt", ORDER, *payload),
-                              by="Location", probe_time="ReportedAt", event_time="RecordedAt",
-                              event_order=ORDER, payload=list(payload),
-                              bucket_seconds=bucket_seconds)
-    return (loadable.join(matches, ["Location", "ReportedAt"], "left")
-            .withColumn("Matched", F.col("GapMicros").isNotNull()))
+    return with_nearest(loadable, parsed_readings, by="Location", probe_time="ReportedAt", event_time="RecordedAt",
+                        event_order=ORDER, payload=list(payload), bucket_seconds=bucket_seconds).withColumn(
+        "Matched", F.col("GapMicros").isNotNull())
 
 
 def nearest_condition(loadable: DataFrame, parsed_readings: DataFrame,

@@ -60,11 +60,14 @@ def warehouse_refresh(spark: SparkSession, sources: dict[str, DataFrame], wareho
     parsed = staging.parse_accidents(accidents, layouts)
     readings = staging.parse_readings(road_conditions, layouts)
 
-    merged = run.stage("merged_accidents", staging.merge_accidents(parsed))
+    # what costs least comes first, so that a refresh that fails early has lost little
     dim_location = store("Dim_Location", dimensions.dim_location(parsed))
     dim_vehicle = store("Dim_Vehicle", dimensions.dim_vehicle(sources["vehicles"]))
     store("Dim_RoadCondition", dimensions.dim_road_condition(road_conditions))
     dim_date = store("Dim_Date", dimensions.dim_date(parsed))
+    store("unmatched_locations", audits.unmatched_locations(accidents, road_conditions))
+    merged = run.stage("merged_accidents", staging.merge_accidents(parsed))
+    store("rejected_accidents", staging.rejected_accidents(merged), per_accident=True)
 
     keyed = run.stage("keyed_accidents", fact.keyed_accidents(
         staging.loadable_accidents(merged), readings, dim_location, dim_date, policy, bucket_seconds))
@@ -77,8 +80,6 @@ def warehouse_refresh(spark: SparkSession, sources: dict[str, DataFrame], wareho
     if accident_vehicles is not None:
         store(links.LINKS, usable.select("AccidentID", "VehicleID"))
         store(links.REJECTED_LINKS, judged.where("Reason is not null").select("AccidentID", "VehicleID", "Reason"))
-    store("unmatched_locations", audits.unmatched_locations(accidents, road_conditions))
-    store("rejected_accidents", staging.rejected_accidents(merged), per_accident=True)
     store("imputed_conditions", audits.imputed_conditions(keyed), per_accident=True)
     for name, df in (further or {}).items():
         store(name, df)

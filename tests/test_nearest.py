@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from starmart.operators.nearest import nearest_in_time
+from starmart.operators.nearest import nearest_in_time, with_nearest
 
 BASE = dt.datetime(2024, 1, 1)
 groups = st.sampled_from(["A", "B", "C", None])
@@ -67,3 +67,15 @@ def test_hot_group_with_repeated_rows_matches_brute_force(spark):
     probes = [("HOT", 600)] * 40 + [("HOT", m) for m in range(0, 3000, 41)] + [("COLD", 2999)]
     assert run(spark, probes, events, 3600) == brute_force(probes, events)
     assert run(spark, probes, events, 60) == brute_force(probes, events)
+
+
+def test_rows_keep_their_columns_whether_or_not_their_group_is_split(spark):
+    events = [("A", 120, 1), ("A", 0, 2), ("A", 120, 3), ("B", 5, 4), (None, 7, 5), ("A", None, 6)]
+    rows = [("A", 60), ("A", 60), ("A", 119), ("B", 9), ("C", 1), (None, 7), ("A", None)]
+    time = lambda m: None if m is None else BASE + dt.timedelta(minutes=m)
+    ev = spark.createDataFrame([(g, time(m), i, p) for i, (g, m, p) in enumerate(events)], "g string, et timestamp_ntz, o long, p int")
+    asked = spark.createDataFrame([(i, g, time(m)) for i, (g, m) in enumerate(rows)], "id int, g string, pt timestamp_ntz")
+    expected = {0: 1, 1: 1, 2: 1, 3: 4, 4: None, 5: None, 6: None}
+    for busy_rows in (0, 4, 100):
+        found = with_nearest(asked, ev, "g", "pt", "et", "o", ["p"], busy_rows=busy_rows)
+        assert {r.id: r.p for r in found.collect()} == expected and found.count() == len(rows)
