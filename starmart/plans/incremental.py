@@ -60,9 +60,13 @@ def reading_state(parsed_readings: DataFrame) -> DataFrame:
             .select("Location", "RecordedAt", F.col("_m.o").alias(staging.ORDER), F.col("_m.ConditionID")))
 
 
-def write_state(run: Run, parsed_accidents: DataFrame, parsed_readings: DataFrame) -> None:
-    """Write the tables later merges start from, including the maintained daily counts."""
-    run.write_slices(ACCIDENT_STATE, accident_state(parsed_accidents), "AccidentID")
+def merged_state(run: Run, parsed_accidents: DataFrame) -> DataFrame:
+    """Write the accident state that later merges start from; returns the merged accidents that it holds."""
+    return merged_from_state(run.write_slices(ACCIDENT_STATE, accident_state(parsed_accidents), "AccidentID"))
+
+
+def write_state(run: Run, parsed_readings: DataFrame) -> None:
+    """Write the other tables that later merges start from, including the maintained daily counts."""
     run.write("daily_counts", daily_counts(run.table("Fact_Accidents").join(run.table("Dim_Date"), "DateID")))
     run.write(READING_STATE, reading_state(parsed_readings))
     run.write(PLACE_STATE, parsed_readings.select("Location").distinct())

@@ -66,7 +66,11 @@ def warehouse_refresh(spark: SparkSession, sources: dict[str, DataFrame], wareho
     store("Dim_RoadCondition", dimensions.dim_road_condition(road_conditions))
     dim_date = store("Dim_Date", dimensions.dim_date(parsed))
     store("unmatched_locations", audits.unmatched_locations(accidents, road_conditions))
-    merged = run.stage("merged_accidents", staging.merge_accidents(parsed))
+    if keep_state:
+        from starmart.plans.incremental import FILE_STATE, merged_state, write_state
+        merged = merged_state(run, parsed)
+    else:
+        merged = run.stage("merged_accidents", staging.merge_accidents(parsed))
     store("rejected_accidents", staging.rejected_accidents(merged), per_accident=True)
 
     keyed = run.stage("keyed_accidents", fact.keyed_accidents(
@@ -85,8 +89,7 @@ def warehouse_refresh(spark: SparkSession, sources: dict[str, DataFrame], wareho
         store(name, df)
 
     if keep_state:
-        from starmart.plans.incremental import FILE_STATE, write_state
-        write_state(run, parsed, readings)
+        write_state(run, readings)
         if landed_files is not None:
             run.write(FILE_STATE, landed_files)
     manifest = run.commit()
