@@ -6,11 +6,15 @@ sparse vector (``FeatureHasher``), which needs no dictionary of values on the
 driver however many streets there are, and a multinomial logistic regression
 is trained with Spark ML.  Accidents are split into training and held-out sets
 by a hash of their id, so the split is reproducible and covers every row.
+
+Every training step moves one gradient, as wide as the hashed vector, for each
+part of the rows.  So the rows are stored once and read in no more parts than
+the session has cores, however many there are.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.plans.reports import accident_star_view
+from starmart.session import fresh_dir
 
 FEATURES = ["Surface", "Visibility", "VehicleType", "MonthName", "LocationName"]
 HELD_OUT_SHARE = 5  # one accident in five, by id hash
@@ -61,8 +66,12 @@ def train(rows: DataFrame, num_features: int = 1 << 18, reg_grid: list[float] |
     grid = ParamGridBuilder().addGrid(lr.regParam, reg_grid or REG_GRID).build()
     search = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, trainRatio=0.75, seed=seed,
                                   evaluator=MulticlassClassificationEvaluator(metricName="logLoss"))
-    chosen = Pipeline(stages=[hasher, search]).fit(filled)
-    return PipelineModel(stages=[chosen.stages[0], chosen.stages[1].bestModel])
+    return PipelineModel(stages=[hasher, search.fit(in_few_parts(hasher.transform(filled).select("features", "label"))).bestModel])
+
+
+def in_few_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` in at most one part for each core of the session."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def rank_situations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -75,7 +84,10 @@ def rank_situations(tables: dict[str, DataFrame]) -> DataFrame:
     says how far the ranking can be trusted: the chance that a severe held-out
     accident is scored above another one (0.5 is no better than chance).
     """
-    rows = situations(tables)
+    found = situations(tables)
+    path = fresh_dir(found.sparkSession, "situations")
+    found.write.parquet(path)
+    rows = found.sparkSession.read.schema(found.schema).parquet(path)
     scored = train(split(rows)[0]).transform(rows.fillna("none", subset=FEATURES)).select(
         "AccidentID", *FEATURES, severe_probability().alias("p"), (F.col("label") == SEVERE_LABEL).cast("double").alias("severe"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="severe").evaluate(split(scored)[1])

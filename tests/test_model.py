@@ -16,3 +16,15 @@ def test_dangerous_situations_rank_first(spark, monkeypatch):
     assert ranked[0].HeldOutAuc > 0.8
     assert ranked[0].ObservedSevereShare > 0.7 > 0.4 > ranked[1].ObservedSevereShare
     assert sum(r.Accidents for r in ranked) == 600  # those of the training split too
+
+
+def test_training_rows_come_in_no_more_parts_than_cores(spark, monkeypatch):
+    fitted = []
+    fit = model.TrainValidationSplit.fit
+    monkeypatch.setattr(model.TrainValidationSplit, "fit", lambda self, rows: fitted.append(rows) or fit(self, rows))
+    # made-up accidents in many parts
+    rows = spark.range(400).repartition(40).selectExpr(
+        "id AccidentID", "if(id % 2 = 0, 'Ice', 'Dry') Surface", "'Clear' Visibility", "'Car' VehicleType", "'1' MonthName",
+        "concat('Street ', id % 7) LocationName", "double(id % 3) label")
+    model.train(rows, num_features=64, reg_grid=[0.1], iters=2)
+    assert fitted[0].rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
