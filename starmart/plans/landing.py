@@ -19,7 +19,7 @@ def land_workbooks(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
     before any sheet table is written when a workbook lacks a required sheet.
     A folder without a workbook, and two workbooks of one file name (rows are
     known by file name and position), stop the load before anything is written.
-    Then the workbooks are decoded once into a staged wide table, which is
+    The workbooks are decoded once, into a staged wide table that gives the manifest and is then
     split into ``accidents``, ``vehicles`` and ``road_conditions``, each row
     carrying its file's landing time.  Returns the landed tables read back.
     """
@@ -29,7 +29,10 @@ def land_workbooks(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
     if clashes:
         raise FileExistsError("workbooks share a file name: " + "; ".join(clashes))
     manifest_path = f"{out}/sheet_manifest.parquet"
-    workbooks.scan_workbooks(spark, folder).write.mode("overwrite").parquet(manifest_path)
+    staged = f"{out}/_staged/workbook_rows"
+    workbooks.decode_workbooks(spark, folder).write.mode("overwrite").parquet(staged)
+    decoded = spark.read.schema(workbooks.DECODED_SCHEMA).parquet(staged)
+    workbooks.sheet_manifest(decoded).write.mode("overwrite").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     if manifest.isEmpty():
         raise FileNotFoundError(f"no workbook below {folder}")
@@ -37,11 +40,9 @@ def land_workbooks(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
     missing_path = f"{out}/missing_sheets"
     audits.missing_sheets(manifest).write.mode("overwrite").parquet(missing_path)
     audits.raise_if_missing(spark.read.parquet(missing_path), missing_path)
-    staged = f"{out}/_staged/workbook_rows"
-    workbooks.read_workbook_rows(spark, folder).write.mode("overwrite").parquet(staged)
     landed_at = manifest.groupBy(F.col("file_name").alias("src_file")).agg(F.max("landed_at").alias("landed_at"))
     tables = {}
-    for table, df in workbooks.split_sheets(spark.read.parquet(staged)).items():
+    for table, df in workbooks.split_sheets(workbooks.workbook_rows(decoded)).items():
         path = f"{out}/{table}.parquet"
         df.join(landed_at, "src_file", "left").write.mode("overwrite").parquet(path)
         tables[table] = spark.read.parquet(path)

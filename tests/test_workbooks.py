@@ -165,3 +165,20 @@ def test_warehouse_from_workbooks_stops_whole_and_names_missing_sheets(spark):
     with pytest.raises(MissingSheetsError, match="Accidents in b.xlsx, RoadConditions in b.xlsx"):
         refresh_from_workbooks(spark, folder, fresh_dir(spark, "landed"), warehouse)
     assert warehouse.version() == version
+
+
+def test_landing_decodes_each_workbook_once(spark, monkeypatch):
+    decoded = []
+    decode = workbooks.decode_workbooks
+    monkeypatch.setattr(workbooks, "decode_workbooks", lambda *args: decoded.append(args) or decode(*args))
+    folder = fresh_dir(spark, "xlsx")
+    write(local(folder), "a.xlsx", {name: [[f.name for f in schema.fields]] for name, (_, schema) in schemas.SHEETS.items()})
+    landed = land_workbooks(spark, folder, fresh_dir(spark, "landed"))
+    assert len(decoded) == 1 and all(df.isEmpty() for df in landed.values())
+
+
+def test_sheets_read_whole_and_row_by_row_are_equal(monkeypatch):
+    content = workbook({"S": [["x", "y"], ["a", 1], [None, 2], [dt.datetime(2025, 1, 21), "b"]]})
+    whole = list(workbooks.Workbook(content).rows("S"))
+    monkeypatch.setattr(workbooks, "WHOLE_SHEET_BYTES", 0)
+    assert len(whole) == 4 and list(workbooks.Workbook(content).rows("S")) == whole
