@@ -103,11 +103,13 @@ def nearest_in_time(probes: DataFrame, events: DataFrame, by: str, probe_time: s
 
 
 def with_nearest(rows: DataFrame, events: DataFrame, by: str, probe_time: str, event_time: str, event_order: str,
-                 payload: list[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS, busy_rows: int = BUSY_ROWS) -> DataFrame:
+                 payload: list[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS, busy_rows: int = BUSY_ROWS,
+                 groups: DataFrame | None = None) -> DataFrame:
     """All ``rows`` with the ``event_time``, ``payload`` and ``GapMicros`` of their match in :func:`nearest_in_time`.
 
     Most groups are small: their rows and events are sorted together in one task, which moves both only once.
     Only groups in slots of over ``busy_rows`` rows and events have their timelines split over many tasks.
+    ``groups`` holds one row per group, whose columns are added to the group's rows where these lie together anyway.
     """
     slot = F.pmod(F.xxhash64(by), F.lit(SLOTS))
     counts = rows.select(slot.alias("_slot")).unionByName(events.select(slot.alias("_slot"))).groupBy("_slot").count()
@@ -116,25 +118,28 @@ def with_nearest(rows: DataFrame, events: DataFrame, by: str, probe_time: str, e
     quiet = ~slot.isin(busy) if busy else F.lit(True)
 
     known = events.where(quiet & F.col(by).isNotNull() & F.col(event_time).isNotNull()).select(
-        F.col(by).alias("_by"), epoch_micros(event_time).alias("_us"), F.lit(0).alias("_k"),
-        F.struct(F.col(event_order).alias("o"), F.col(event_time).alias("t"), *payload).alias("_e"))
+        F.col(by).alias("_by"), F.col(event_time).alias("_t"), F.lit(0).alias("_k"), F.struct(F.col(event_order).alias("o"), *payload).alias("_e"))
+    beside = [c for c in rows.columns if c not in (by, probe_time)]
     asked = rows.where(quiet & placed).select(
-        F.col(by).alias("_by"), epoch_micros(probe_time).alias("_us"), F.lit(1).alias("_k"), F.struct(*rows.columns).alias("_row"))
-    event = F.when(F.col("_k") == 0, F.struct("_us", "_e"))
+        F.col(by).alias("_by"), F.col(probe_time).alias("_t"), F.lit(1).alias("_k"), F.struct(*beside).alias("_row"))
+    event = F.when(F.col("_k") == 0, F.struct("_t", "_e"))
     # of events at one time the first in order comes last, next to the rows that look for it
     up, down = (Window.partitionBy("_by").orderBy(time, "_k", F.desc("_e")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-                for time in (F.asc("_us"), F.desc("_us")))
+                for time in (F.asc("_t"), F.desc("_t")))
     sided = known.unionByName(asked, allowMissingColumns=True).select(
-        "_us", "_k", "_row", F.last(event, ignorenulls=True).over(up).alias("_pred"),
+        "_by", "_t", "_k", "_row", F.last(event, ignorenulls=True).over(up).alias("_pred"),
         F.last(event, ignorenulls=True).over(down).alias("_succ")).where("_k = 1")
-    sides = [F.when(F.col(side).isNotNull(), F.struct(F.abs(F.col("_us") - F.col(f"{side}._us")).alias("gap"), F.col(f"{side}._e").alias("e")))
-             for side in ("_pred", "_succ")]
-    found = sided.select("_row", F.least(*sides).alias("_m")).select(
-        "_row.*", F.col("_m.e.t").alias(event_time), *[F.col(f"_m.e.{c}").alias(c) for c in payload], F.col("_m.gap").alias("GapMicros"))
+    sides = [F.when(F.col(side).isNotNull(), F.struct(
+        F.abs(epoch_micros("_t") - epoch_micros(f"{side}._t")).alias("gap"), F.col(f"{side}._e").alias("e"), F.col(f"{side}._t").alias("t")))
+        for side in ("_pred", "_succ")]
+    found = sided.select("_by", "_t", "_row", F.least(*sides).alias("_m")).select(
+        F.col("_by").alias(by), F.col("_t").alias(probe_time), *[F.col(f"_row.{c}").alias(c) for c in beside], F.col("_m.t").alias(event_time), *[F.col(f"_m.e.{c}").alias(c) for c in payload], F.col("_m.gap").alias("GapMicros"))
 
     others = rows.where(~(quiet & placed))
     if busy:
         matches = nearest_in_time(rows.where(~quiet).select(by, probe_time), events.where(~quiet), by, probe_time, event_time,
                                   event_order, payload, bucket_seconds)
         others = others.join(matches, [by, probe_time], "left").select(found.columns)
+    if groups is not None:
+        found, others = found.join(groups, by, "left"), others.join(groups, by, "left")
     return found.unionByName(others, allowMissingColumns=True)

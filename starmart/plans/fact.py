@@ -28,14 +28,15 @@ class KeyPolicy:
 
 
 def attach_nearest(loadable: DataFrame, parsed_readings: DataFrame,
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS, payload: Sequence[str] = ("ConditionID",)) -> DataFrame:
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS, payload: Sequence[str] = ("ConditionID",),
+                   places: DataFrame | None = None) -> DataFrame:
     """Loadable accidents with ``RecordedAt``, ``Matched``, ``GapMicros`` and the ``payload`` of the nearest reading.
 
     Readings with null surface, visibility or id still count; ties in time go
-    to the reading earliest in source order.
+    to the reading earliest in source order.  ``places`` holds one row per ``Location`` with columns to add.
     """
     return with_nearest(loadable, parsed_readings, by="Location", probe_time="ReportedAt", event_time="RecordedAt",
-                        event_order=ORDER, payload=list(payload), bucket_seconds=bucket_seconds).withColumn(
+                        event_order=ORDER, payload=list(payload), bucket_seconds=bucket_seconds, groups=places).withColumn(
         "Matched", F.col("GapMicros").isNotNull())
 
 
@@ -60,21 +61,20 @@ def condition_key(policy: KeyPolicy = KeyPolicy()) -> F.Column:
 
 def keyed_accidents(loadable: DataFrame, parsed_readings: DataFrame, dim_location: DataFrame,
                     dim_date: DataFrame, policy: KeyPolicy = KeyPolicy(),
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Loadable accidents with every fact column plus ``Date``, ``Location`` and ``Imputed``."""
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS, also: Sequence[str] = ()) -> DataFrame:
+    """Loadable accidents with every fact column plus ``Date``, ``Location``, ``Imputed`` and the columns ``also``."""
     dates = dim_date.select("Date", "DateID")
     places = dim_location.select(F.col("LocationName").alias("Location"), "LocationID")
-    base = (attach_nearest(loadable, parsed_readings, bucket_seconds)
+    base = (attach_nearest(loadable, parsed_readings, bucket_seconds, places=places)
             .withColumn("Date", F.to_date("ReportedAt"))
-            .join(dates, "Date", "left")
-            .join(places, "Location", "left"))
+            .join(dates, "Date", "left"))
     return base.select(
         "AccidentID", "DateID", "LocationID",
         vehicle_key(policy).alias("VehicleID"),
         condition_key(policy).alias("RoadConditionID"),
         "VehiclesInvolved",
         severity_score("Severity", default=policy.default_score).alias("SeverityScore"),
-        "Date", "Location", (~F.col("Matched")).alias("Imputed"))
+        "Date", "Location", (~F.col("Matched")).alias("Imputed"), *also)
 
 
 FACT_COLUMNS = ["AccidentID", "DateID", "LocationID", "VehicleID", "RoadConditionID",

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import first_seen_keys
@@ -36,6 +36,10 @@ ACCIDENT_STATE = "_state_accidents"
 READING_STATE = "_state_readings"
 PLACE_STATE = "_state_reading_locations"
 FILE_STATE = "_state_landed_files"
+# In the accident state: the run in which reports last changed the accident.
+CHANGED_BY = "_changed_by"
+# So few street names are sent to every task to leave out readings elsewhere; for more, the match takes all readings.
+FEW_STREETS = 100_000
 
 
 def accident_state(parsed: DataFrame) -> DataFrame:
@@ -43,13 +47,15 @@ def accident_state(parsed: DataFrame) -> DataFrame:
     return first_non_null_with_order(parsed, "AccidentID", staging.MERGED_COLUMNS, staging.ORDER)
 
 
-def combine_accident_state(old: DataFrame, new: DataFrame) -> DataFrame:
-    return (old.unionByName(new).groupBy("AccidentID")
-            .agg(*[F.min(c).alias(c) for c in staging.MERGED_COLUMNS]))
+def combine_accident_state(old: DataFrame, new: DataFrame, run_id: str) -> DataFrame:
+    """Both states folded into one in a single aggregation; accidents of ``new`` are marked as changed by ``run_id``."""
+    marked = new.withColumn(CHANGED_BY, F.lit(run_id))
+    return (old.drop(CHANGED_BY).unionByName(marked, allowMissingColumns=True).groupBy("AccidentID")
+            .agg(*[F.min(c).alias(c) for c in staging.MERGED_COLUMNS], F.max(CHANGED_BY).alias(CHANGED_BY)))
 
 
-def merged_from_state(state: DataFrame) -> DataFrame:
-    return state.select("AccidentID", *[F.col(f"{c}.v").alias(c) for c in staging.MERGED_COLUMNS])
+def merged_from_state(state: DataFrame, *also: Column) -> DataFrame:
+    return state.select("AccidentID", *[F.col(f"{c}.v").alias(c) for c in staging.MERGED_COLUMNS], *also)
 
 
 def reading_state(parsed_readings: DataFrame) -> DataFrame:
@@ -88,50 +94,63 @@ def daily_counts(facts_with_dates: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("SeverityScore") == 3, 1)).alias("SevereAccidents")))
 
 
+def _slices_with(run: Run, name: str, ids: DataFrame) -> list[int]:
+    """The slices of a table that hold, or would hold, the accidents ``ids``."""
+    return [r.s for r in ids.select(slice_of("AccidentID", run.base[name]["slices"]).alias("s")).distinct().collect()]
+
+
+def fold_reports(run: Run, reported: DataFrame) -> None:
+    """Fold the state of newly reported accidents into the stored one."""
+    changed = _slices_with(run, ACCIDENT_STATE, reported)
+    if changed:
+        run.write_slices(ACCIDENT_STATE, combine_accident_state(run.table(ACCIDENT_STATE, changed), reported, run.run_id),
+                         "AccidentID", changed)
+
+
+def replace_reports(run: Run, ids: DataFrame, state: DataFrame) -> None:
+    """Put ``state`` in place of what is stored of the accidents ``ids``; those without a row there are gone."""
+    _upsert(run, ACCIDENT_STATE, ids, state.withColumn(CHANGED_BY, F.lit(run.run_id)))
+
+
 def _upsert(run: Run, name: str, ids: DataFrame, fresh: DataFrame) -> DataFrame:
     """Replace the rows of the accidents ``ids`` by ``fresh`` ones; slices that hold none of them keep their files."""
-    slices = run.base[name]["slices"]
-    changed = [r.s for r in ids.select(slice_of("AccidentID", slices).alias("s")).distinct().collect()]
+    changed = _slices_with(run, name, ids)
     if not changed:
         return run.table(name)
     kept = run.table(name, changed).join(ids, "AccidentID", "left_anti")
-    return run.write_slices(name, kept.unionByName(fresh), "AccidentID", changed)
+    return run.write_slices(name, kept.unionByName(fresh, allowMissingColumns=True), "AccidentID", changed)
 
 
-def revise(run: Run, ids: DataFrame, state: DataFrame, places: DataFrame, events: DataFrame,
-           policy: fact.KeyPolicy) -> None:
+def revise(run: Run, ids: DataFrame, places: DataFrame, events: DataFrame, policy: fact.KeyPolicy) -> None:
     """Bring all tables with one row per accident in line with changed reports and readings.
 
-    ``ids`` names the accidents whose reports changed and ``state`` holds their merged values; an accident
-    without a row there is gone.  At the streets ``places`` readings came or went, ``events`` are all readings there are now.
+    ``ids`` names the accidents whose reports changed; the accident state of ``run`` already holds what is now known of them.
+    At the streets ``places`` readings came or went, ``events`` are all readings there are now.
     The dimensions of ``run`` must be complete.
     """
-    state = run.stage("changed_state", state)
-    merged = merged_from_state(_upsert(run, ACCIDENT_STATE, ids, state))
-    reported = merged_from_state(state)
-    beside = merged.join(places, "Location", "left_semi").join(ids, "AccidentID", "left_anti")
-    again = run.stage("accidents_to_match", staging.loadable_accidents(reported.unionByName(beside)))
-    near = events.join(again.select("Location").distinct(), "Location", "left_semi")
+    changed_now = F.col(CHANGED_BY).eqNullSafe(F.lit(run.run_id)) if CHANGED_BY in run.table(ACCIDENT_STATE).columns else F.lit(False)
+    merged = merged_from_state(run.table(ACCIDENT_STATE), changed_now.alias("Reported"))
+    loadable = staging.loadable_accidents(merged)
+    again = run.stage("accidents_to_match", loadable.where("Reported").unionByName(
+        loadable.where("not Reported").join(places, "Location", "left_semi")))
+    streets = again.select("Location").distinct()
+    if streets.limit(FEW_STREETS + 1).count() <= FEW_STREETS:
+        events = events.join(F.broadcast(streets), "Location", "left_semi")
     keyed = run.stage("keyed_accidents", fact.keyed_accidents(
-        again, near, run.table("Dim_Location"), run.table("Dim_Date"), policy))
+        again, events, run.table("Dim_Location"), run.table("Dim_Date"), policy, also=["Reported"]))
 
     before = run.table("Fact_Accidents").select("AccidentID", F.col("RoadConditionID").alias("_key")).join(
         run.table("imputed_conditions").select("AccidentID", F.lit(True).alias("_imputed")), "AccidentID", "left")
     same = F.col("RoadConditionID").eqNullSafe(F.col("_key")) & (F.col("Imputed") == F.coalesce("_imputed", F.lit(False)))
-    moved = keyed.join(ids, "AccidentID", "left_anti").join(before, "AccidentID").where(~same).select("AccidentID")
-    changed = run.stage("changed_ids", ids.unionByName(moved))
-    now = keyed.join(changed, "AccidentID", "left_semi")
+    moved = keyed.where("not Reported").join(before, "AccidentID").where(~same).select(keyed.columns)
+    now = run.stage("changed_accidents", keyed.where("Reported").unionByName(moved))
+    changed = ids.unionByName(now.where("not Reported").select("AccidentID"))
 
-    if "daily_counts" in run.base:
-        dates = run.warehouse.table("Dim_Date", run.base)
-        old_days = run.table("Fact_Accidents").join(ids, "AccidentID", "left_semi").join(dates, "DateID").select("Date")
-        days = run.stage("changed_days", old_days.unionByName(keyed.join(ids, "AccidentID", "left_semi").select("Date")).distinct())
     facts = _upsert(run, "Fact_Accidents", changed, fact.fact_accidents(now))
-    _upsert(run, "rejected_accidents", ids, staging.rejected_accidents(reported))
+    _upsert(run, "rejected_accidents", ids, staging.rejected_accidents(merged.where("Reported")))
     _upsert(run, "imputed_conditions", changed, audits.imputed_conditions(now))
     if "daily_counts" in run.base:
-        recount = daily_counts(facts.join(run.table("Dim_Date").join(days, "Date", "left_semi"), "DateID"))
-        run.write("daily_counts", run.table("daily_counts").join(days, "Date", "left_anti").unionByName(recount))
+        run.write("daily_counts", daily_counts(facts.join(run.table("Dim_Date"), "DateID")))
 
 
 def apply_increment(spark: SparkSession, warehouse: Warehouse, sources: dict[str, DataFrame],
@@ -171,10 +190,10 @@ def _merge(run: Run, sources: dict[str, DataFrame], policy: fact.KeyPolicy, land
 
     new_state = run.stage("reported_state", accident_state(parsed))
     ids = new_state.select("AccidentID")
-    known = run.table(ACCIDENT_STATE).join(ids, "AccidentID", "left_semi")
+    fold_reports(run, new_state)
     new_readings = run.stage("new_readings", reading_state(readings))
     events = run.append(READING_STATE, new_readings)
-    revise(run, ids, combine_accident_state(known, new_state), new_readings.select("Location").distinct(), events, policy)
+    revise(run, ids, new_readings.select("Location").distinct(), events, policy)
 
     places = run.append(PLACE_STATE, sources["road_conditions"].select("Location").distinct())
     run.write("unmatched_locations", run.table("unmatched_locations").unionByName(

@@ -37,6 +37,8 @@ COMMITS = "_commits"
 DATA = "data"
 SLICE = "_slice"
 DEFAULT_SLICES = 16
+# Names of source files and streets fill most of the tables and repeat, which this packs much closer than Parquet's default.
+COMPRESSION = "zstd"
 _PUBLISHING = threading.Lock()
 
 
@@ -189,7 +191,7 @@ class Run:
         run's own write (for instance after a retried step).
         """
         path = self.path(name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
         self.written[name] = {"folders": {"": path}, "schema": df.schema.jsonValue()}
         return self.table(name)
 
@@ -197,7 +199,7 @@ class Run:
         """Add the rows of ``df`` to table ``name`` in a folder of their own; returns the whole table."""
         entry = self.written.get(name) or self.base.get(name) or {"folders": {}, "schema": df.schema.jsonValue()}
         path = self.path(name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
         self.written[name] = {**entry, "folders": {**entry["folders"], self.run_id: path}}
         return self.table(name)
 
@@ -205,11 +207,13 @@ class Run:
         """Write ``df`` as a table sliced by ``key``; returns the whole table.
 
         With ``changed``, ``df`` holds all rows of these slices, and the published files of the others stay as they are.
+        Each task writes the rows it has into their slices, so writing moves nothing between tasks.
+        Rows lie in order of the key, which puts reports of one time and file side by side.
         """
         entry = self.base[name] if changed is not None else {"slices": self.warehouse.slices, "folders": {}}
         path = self.path(name)
-        (df.withColumn(SLICE, slice_of(key, entry["slices"])).hint("rebalance", SLICE)
-         .write.mode("overwrite").partitionBy(SLICE).parquet(path))
+        (df.withColumn(SLICE, slice_of(key, entry["slices"])).sortWithinPartitions(SLICE, key)
+         .write.mode("overwrite").option("compression", COMPRESSION).partitionBy(SLICE).parquet(path))
         replaced = {str(s) for s in changed or ()}
         folders = {part: folder for part, folder in entry["folders"].items() if part not in replaced}
         filled = [n.split("=")[1] for n in self.warehouse._fs.list_names(path) if n.startswith(f"{SLICE}=")]
@@ -220,7 +224,7 @@ class Run:
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate of this run, not published, and return it read back."""
         path = f"{self.warehouse.root}/{DATA}/{self.run_id}/_staged/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
         return self.warehouse.spark.read.schema(df.schema).parquet(path)
 
     def commit(self, carry_over: bool = False, on_base: bool = False) -> dict[str, dict]:

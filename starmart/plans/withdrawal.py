@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import audits, dimensions, fact, staging
 from starmart.plans.incremental import (ACCIDENT_STATE, PLACE_STATE, READING_STATE, accident_state, reading_state,
-                                        revise)
+                                        replace_reports, revise)
 from starmart.plans.store import VersionTaken, Warehouse
 
 WITHDRAWN = "_state_withdrawn_files"
@@ -47,10 +47,10 @@ def withdraw_workbooks(spark: SparkSession, warehouse: Warehouse, sources: dict[
 
         ids = run.stage("reported_ids", taken["accidents"].select("AccidentID").where("AccidentID is not null").distinct())
         streets = run.stage("streets", taken["road_conditions"].select("Location").where("Location is not null").distinct())
-        state = accident_state(parsed.join(ids, "AccidentID", "left_semi"))
+        replace_reports(run, ids, accident_state(parsed.join(ids, "AccidentID", "left_semi")))
         events = run.write(READING_STATE, run.table(READING_STATE).join(streets, "Location", "left_anti").unionByName(
             reading_state(readings.join(streets, "Location", "left_semi"))))
-        revise(run, ids, state, streets, events, policy)
+        revise(run, ids, streets, events, policy)
         run.write(PLACE_STATE, left["road_conditions"].select("Location").distinct())
         run.write("unmatched_locations", audits.unmatched_locations(left["accidents"], left["road_conditions"]))
         try:

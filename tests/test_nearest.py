@@ -79,3 +79,12 @@ def test_rows_keep_their_columns_whether_or_not_their_group_is_split(spark):
     for busy_rows in (0, 4, 100):
         found = with_nearest(asked, ev, "g", "pt", "et", "o", ["p"], busy_rows=busy_rows)
         assert {r.id: r.p for r in found.collect()} == expected and found.count() == len(rows)
+
+
+def test_columns_of_groups_are_added_to_every_row(spark):
+    ev = spark.createDataFrame([("A", BASE, 1, 5)], "g string, et timestamp_ntz, o long, p int")
+    asked = spark.createDataFrame([(i, g, BASE) for i, g in enumerate("AABC")] + [(4, None, BASE)], "id int, g string, pt timestamp_ntz")
+    keys = spark.createDataFrame([("A", 10), ("B", 20), (None, 30)], "g string, key int")
+    for busy_rows in (0, 100):
+        found = with_nearest(asked, ev, "g", "pt", "et", "o", ["p"], busy_rows=busy_rows, groups=keys)
+        assert {r.id: (r.p, r.key) for r in found.collect()} == {0: (5, 10), 1: (5, 10), 2: (None, 20), 3: (None, None), 4: (None, None)}

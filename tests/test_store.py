@@ -90,3 +90,11 @@ def test_versions_follow_commits(spark):
     second.commit()
     first.commit(carry_over=True)
     assert warehouse.table("t").first()["a"] == 1
+
+
+def test_writing_slices_moves_no_rows_between_tasks(spark):
+    run = Warehouse(spark, fresh_dir(spark, "store"), slices=4).begin()
+    rows = spark.range(0, 4000, 1, 3).withColumn("task", F.spark_partition_id())
+    stored = run.write_slices("T", rows, "id")
+    tasks_of_files = stored.groupBy(F.input_file_name().alias("f")).agg(F.count_distinct("task").alias("n")).collect()
+    assert len(tasks_of_files) == 12 and {r.n for r in tasks_of_files} == {1} and stored.count() == 4000
