@@ -16,6 +16,7 @@ final tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart import schemas
@@ -29,7 +30,8 @@ def _apply_batch(spark: SparkSession, warehouse: Warehouse, batch: DataFrame, po
     current = warehouse.manifest()
     if incremental.FILE_STATE in current:
         batch = batch.join(warehouse.table(incremental.FILE_STATE, current), "file_path", "left_anti")
-    staged = warehouse.begin().stage("landing_batch", batch)
+    # no table of the warehouse holds the free text of the notes, which is most of a batch
+    staged = warehouse.begin().stage("landing_batch", batch.withColumn("Notes", F.lit(None).cast("string")))
     if staged.isEmpty():
         return
     sources, files = split_landing(staged), staged.select("file_path").distinct()

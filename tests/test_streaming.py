@@ -107,3 +107,14 @@ def test_appended_rows_are_neither_lost_nor_repeated(streamed):
     warehouse, _, _ = streamed
     assert sorted(r.VehicleID for r in warehouse.table("Dim_Vehicle").collect()) == [1, 2, 3]
     assert sorted(r.ConditionID for r in warehouse.table("Dim_RoadCondition").collect()) == [10, 11]
+
+
+def test_notes_are_left_out_of_the_copy_of_a_batch(spark):
+    rows = {"accidents": accidents(spark, [(1, "2025-01-10 10:00:00", "B", "Minor", 2, "a made-up note")], file_name="n.xlsx"),
+            "road_conditions": readings(spark, [], file_name="n.xlsx"), "vehicles": vehicles(spark, [(1, "Car")], file_name="n.xlsx")}
+    landing, warehouse = fresh_dir(spark, "landing"), Warehouse(spark, fresh_dir(spark, "stream-wh"))
+    land(spark, rows, landing, "n.xlsx")
+    start_warehouse_stream(spark, landing, warehouse, fresh_dir(spark, "stream-ck"), available_now=True).awaitTermination()
+    copied = spark.read.parquet(f"{warehouse.root}/data/*/_staged/landing_batch")
+    assert copied.count() == 2 and copied.where("Notes is not null").isEmpty()
+    assert [r.AccidentID for r in current_facts(warehouse).collect()] == [1]
