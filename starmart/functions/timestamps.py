@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts: YYYY-MM-DD, optionally followed by a space or an upper-case 'T'
-# and HH:MM:SS with an optional fraction of 1 to 6 digits.
-ISO_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+# and HH:MM:SS with an optional fraction of 1 to 6 digits, with any white space around.
+ISO_LAYOUT = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\s*$"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
@@ -44,8 +44,9 @@ def parse_timestamp(col: Column | str, layouts: Sequence[str] = ()) -> Column:
     accept where the text is in no ISO layout.
     """
     c = F.col(col) if isinstance(col, str) else col
+    # the cast ignores white space around the text by itself
+    iso = F.when(c.rlike(ISO_LAYOUT), c.try_cast("timestamp_ntz"))
     text = F.regexp_replace(c, _EDGE_SPACE, "")
-    iso = F.when(text.rlike(ISO_LAYOUT), text.try_cast("timestamp_ntz"))
     return F.coalesce(iso, *[FURTHER_LAYOUTS[name](text) for name in layouts]) if layouts else iso
 
 

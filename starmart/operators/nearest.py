@@ -122,18 +122,21 @@ def with_nearest(rows: DataFrame, events: DataFrame, by: str, probe_time: str, e
     beside = [c for c in rows.columns if c not in (by, probe_time)]
     asked = rows.where(quiet & placed).select(
         F.col(by).alias("_by"), F.col(probe_time).alias("_t"), F.lit(1).alias("_k"), F.struct(*beside).alias("_row"))
-    event = F.when(F.col("_k") == 0, F.struct("_t", "_e"))
-    # of events at one time the first in order comes last, next to the rows that look for it
-    up, down = (Window.partitionBy("_by").orderBy(time, "_k", F.desc("_e")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-                for time in (F.asc("_t"), F.desc("_t")))
-    sided = known.unionByName(asked, allowMissingColumns=True).select(
-        "_by", "_t", "_k", "_row", F.last(event, ignorenulls=True).over(up).alias("_pred"),
-        F.last(event, ignorenulls=True).over(down).alias("_succ")).where("_k = 1")
+    # One order serves both directions. Of events at one time only the first in source order counts; all come before the rows that look for them.
+    in_time = Window.partitionBy("_by").orderBy("_t", "_k", "_e")
+    first = ~F.col("_t").eqNullSafe(F.lag("_t").over(in_time))
+    event = F.when((F.col("_k") == 0) & first, F.struct("_t", "_e"))
+    sided = known.unionByName(asked, allowMissingColumns=True).withColumn("_event", event).select(
+        "_by", "_t", "_k", "_row",
+        F.last("_event", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_pred"),
+        F.expr("lead(_event) ignore nulls over (partition by _by order by _t, _k, _e)").alias("_succ")).where("_k = 1")
     sides = [F.when(F.col(side).isNotNull(), F.struct(
-        F.abs(epoch_micros("_t") - epoch_micros(f"{side}._t")).alias("gap"), F.col(f"{side}._e").alias("e"), F.col(f"{side}._t").alias("t")))
+        F.abs(F.col("_t") - F.col(f"{side}._t")).alias("gap"), F.col(f"{side}._e").alias("e"), F.col(f"{side}._t").alias("t")))
         for side in ("_pred", "_succ")]
     found = sided.select("_by", "_t", "_row", F.least(*sides).alias("_m")).select(
-        F.col("_by").alias(by), F.col("_t").alias(probe_time), *[F.col(f"_row.{c}").alias(c) for c in beside], F.col("_m.t").alias(event_time), *[F.col(f"_m.e.{c}").alias(c) for c in payload], F.col("_m.gap").alias("GapMicros"))
+        F.col("_by").alias(by), F.col("_t").alias(probe_time), *[F.col(f"_row.{c}").alias(c) for c in beside],
+        F.col("_m.t").alias(event_time), *[F.col(f"_m.e.{c}").alias(c) for c in payload],
+        F.abs(epoch_micros("_t") - epoch_micros("_m.t")).alias("GapMicros"))
 
     others = rows.where(~(quiet & placed))
     if busy:

@@ -37,7 +37,7 @@ def attach_nearest(loadable: DataFrame, parsed_readings: DataFrame,
     """
     return with_nearest(loadable, parsed_readings, by="Location", probe_time="ReportedAt", event_time="RecordedAt",
                         event_order=ORDER, payload=list(payload), bucket_seconds=bucket_seconds, groups=places).withColumn(
-        "Matched", F.col("GapMicros").isNotNull())
+        "Matched", F.col("RecordedAt").isNotNull())
 
 
 def nearest_condition(loadable: DataFrame, parsed_readings: DataFrame,

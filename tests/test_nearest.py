@@ -88,3 +88,17 @@ def test_columns_of_groups_are_added_to_every_row(spark):
     for busy_rows in (0, 100):
         found = with_nearest(asked, ev, "g", "pt", "et", "o", ["p"], busy_rows=busy_rows, groups=keys)
         assert {r.id: (r.p, r.key) for r in found.collect()} == {0: (5, 10), 1: (5, 10), 2: (None, 20), 3: (None, None), 4: (None, None)}
+
+
+def test_small_groups_are_sorted_once_for_both_directions(spark):
+    """Of the readings before and after, each at one time twice, the first in source order counts."""
+    at = [BASE + dt.timedelta(minutes=m) for m in (0, 60, 100)]
+    events = spark.createDataFrame([("A", at[0], 3, 30), ("A", at[0], 1, 10), ("A", at[2], 4, 40), ("A", at[2], 2, 20)],
+                                   "g string, et timestamp_ntz, o long, p int")
+    rows = spark.createDataFrame([(1, "A", at[1]), (2, "A", BASE + dt.timedelta(minutes=20)), (3, "A", at[2]), (4, "B", at[0])],
+                                 "id int, g string, pt timestamp_ntz")
+    found = with_nearest(rows, events, "g", "pt", "et", "o", ["p"])
+    assert {r.id: (r.p, r.GapMicros) for r in found.collect()} == {
+        1: (20, 40 * 60_000_000), 2: (10, 20 * 60_000_000), 3: (20, 0), 4: (None, None)}
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert sum("Sort [_by" in line for line in plan.split("== Initial Plan ==")[-1].splitlines()) == 1
