@@ -44,13 +44,18 @@ def _apply_batch(spark: SparkSession, warehouse: Warehouse, batch: DataFrame, po
 
 
 def start_warehouse_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
-                           checkpoint_dir: str, files_per_batch: int = 50,
+                           checkpoint_dir: str, files_per_batch: int | None = None,
                            policy: fact.KeyPolicy = fact.KeyPolicy(),
                            available_now: bool = False) -> StreamingQuery:
-    """Start the stream that folds landed workbooks into ``warehouse``."""
-    stream = (spark.readStream.schema(LANDING_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_dir).select("*", "_metadata.file_path"))
+    """Start the stream that folds landed workbooks into ``warehouse``.
+
+    A batch takes every file that waits, or ``files_per_batch`` at most.  Each merge also rewrites stored
+    accidents, so a stream that has fallen behind catches up with the least work in one batch.
+    """
+    reader = spark.readStream.schema(LANDING_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing_dir).select("*", "_metadata.file_path")
     writer = (stream.writeStream
               .foreachBatch(lambda df, batch_id: _apply_batch(spark, warehouse, df, policy))
               .option("checkpointLocation", checkpoint_dir))

@@ -118,3 +118,15 @@ def test_notes_are_left_out_of_the_copy_of_a_batch(spark):
     copied = spark.read.parquet(f"{warehouse.root}/data/*/_staged/landing_batch")
     assert copied.count() == 2 and copied.where("Notes is not null").isEmpty()
     assert [r.AccidentID for r in current_facts(warehouse).collect()] == [1]
+
+
+def test_all_waiting_files_are_merged_at_once(spark):
+    landing, warehouse = fresh_dir(spark, "many-files"), Warehouse(spark, fresh_dir(spark, "caught-up"))
+    rows = spark.range(60).select(*[
+        {"src_file": F.format_string("w%02d.xlsx", "id"), "sheet": F.lit("Accidents"), "src_row": F.lit(1), "AccidentID": F.col("id"),
+         "ReportedAt": F.lit("2025-01-10"), "Location": F.lit("A")}.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in LANDING_SCHEMA.fields])
+    rows.repartition(60).write.option("maxRecordsPerFile", 1).parquet(landing)
+    start_warehouse_stream(spark, landing, warehouse, fresh_dir(spark, "many-ck"), available_now=True).awaitTermination()
+    assert warehouse.version() == 1
+    assert current_facts(warehouse).count() == 60
